@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import customers, forecast, kpis, segments, text
+from .operators.assembly import scratch_path
+from .plans import calendar, customers, forecast, kpis, report, segments, text
 from .plans import products as products_plan
 from .plans.sales import known_customer_lines as _known, paid_lines as _paid, sales_fact
 from .session import prepare
 from .sources.landing import land_order_lines as _land_lines, land_users as _land_users
+from .sources import feed, views
 from .sources.tables import read_table
 
 
@@ -344,3 +346,64 @@ def lemmatize_terms(spark, data_dir, as_of=None):
 
 def word_cloud(spark, data_dir, as_of=None):
     return text.word_cloud(lemmatize_terms(spark, data_dir, as_of), table(spark, data_dir, "stop_words"))
+
+
+# --- ingest, views and calendars -----------------------------------------------------
+
+
+def conform_order_feed(spark, data_dir):
+    return feed.conform_order_feed(table(spark, data_dir, "order_feed"))
+
+
+def order_feed_rejects(spark, data_dir):
+    return feed.order_feed_rejects(table(spark, data_dir, "order_feed"))
+
+
+def order_feed_profile(spark, data_dir):
+    return feed.order_feed_profile(table(spark, data_dir, "order_feed"))
+
+
+def shop_sql_views(spark, data_dir, sql: str = views.CATEGORY_WEEKLY_SQL):
+    tables = {name: table(spark, data_dir, name) for name in ("order_lines", "users", "products")}
+    return views.query_tables(spark, tables, sql)
+
+
+def localize_orders(spark, data_dir, as_of=None):
+    s = sales(spark, data_dir, as_of, extra_columns=("billing_address_country",))
+    return calendar.localize_orders(s, table(spark, data_dir, "country_zones"), as_of)
+
+
+def hourly_sales_calendar(spark, data_dir, as_of=None, periods: int = 24):
+    return calendar.hourly_sales_calendar(sales(spark, data_dir, as_of), as_of, periods)
+
+
+def daily_sales_calendar(spark, data_dir, as_of=None, periods: int = 30):
+    return calendar.daily_sales_calendar(sales(spark, data_dir, as_of), as_of, periods)
+
+
+# --- report ---------------------------------------------------------------------------
+
+
+def sales_kpi_section(spark, data_dir, as_of=None):
+    return report.sales_kpi_section(sales(spark, data_dir, as_of), as_of)
+
+
+def segment_report(spark, data_dir, as_of=None):
+    return report.segment_report(sales(spark, data_dir, as_of), table(spark, data_dir, "products"), as_of)
+
+
+def shop_report_snapshot(spark, data_dir, as_of=None, target: str | None = None):
+    """Compute the report for ``T``, append it to ``target`` and return the stored row.
+
+    Without ``target`` the snapshot table lives under the session's checkpoint
+    directory.
+    """
+    snapshot = report.shop_report(
+        sales(spark, data_dir, as_of),
+        table(spark, data_dir, "products"),
+        table(spark, data_dir, "lexicon"),
+        table(spark, data_dir, "stop_words"),
+        as_of,
+    )
+    target = target or scratch_path(spark, "snapshots")
+    return report.append_snapshot(snapshot, target)
