@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.assembly import scratch_path
-from .plans import calendar, customers, forecast, kpis, report, segments, text
+from .plans import approx, backfill, calendar, customers, forecast, kpis, report, segments, text
 from .plans import products as products_plan
 from .plans.sales import known_customer_lines as _known, paid_lines as _paid, sales_fact
 from .session import prepare
 from .sources.landing import land_order_lines as _land_lines, land_users as _land_users
 from .sources import feed, views
-from .sources.tables import read_table
+from .sources.tables import read_table, table_path as table_source
+from .streaming import refresh
+from .streaming.landing import LineLanding
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -407,3 +409,59 @@ def shop_report_snapshot(spark, data_dir, as_of=None, target: str | None = None)
     )
     target = target or scratch_path(spark, "snapshots")
     return report.append_snapshot(snapshot, target)
+
+
+# --- approximate aggregates and backfill -------------------------------------------------
+
+
+def weekly_sales_approx(spark, data_dir, as_of=None):
+    return approx.weekly_sales_approx(sales(spark, data_dir, as_of))
+
+
+def customer_spend_quantiles_approx(spark, data_dir, as_of=None):
+    return approx.spend_quantiles(customers.customer_spend(sales(spark, data_dir, as_of), as_of))
+
+
+def weekly_kpi_backfill(spark, data_dir, first=backfill.DEFAULT_FIRST, last=backfill.DEFAULT_LAST):
+    return backfill.weekly_kpi_backfill(sales(spark, data_dir, backfill.backfill_as_of(last)), first, last)
+
+
+# --- streams ----------------------------------------------------------------------------
+
+
+def land_order_lines_stream(spark, data_dir, root: str | None = None, files_per_batch: int | None = None):
+    """Stream ``order_lines`` into the keyed line table and return the table."""
+    root = root or scratch_path(prepare(spark), "land_order_lines_stream")
+    landing = LineLanding(spark, root)
+    landing.run(table_source(data_dir, "order_lines"), files_per_batch)
+    return landing.lines()
+
+
+def weekly_sales_stream(spark, data_dir, as_of=None, root: str | None = None, files_per_batch: int | None = None):
+    root = root or scratch_path(prepare(spark), "weekly_sales_stream")
+    landing = refresh.weekly_sales_stream(
+        spark, table_source(data_dir, "order_lines"), table(spark, data_dir, "users"), root, as_of, files_per_batch
+    )
+    return landing.result()
+
+
+def customer_spend_stream(spark, data_dir, as_of=None, root: str | None = None, files_per_batch: int | None = None):
+    root = root or scratch_path(prepare(spark), "customer_spend_stream")
+    landing = refresh.customer_spend_stream(
+        spark, table_source(data_dir, "order_lines"), table(spark, data_dir, "users"), root, as_of, files_per_batch
+    )
+    return landing.result()
+
+
+def report_refresh_stream(spark, data_dir, root: str | None = None, files_per_batch: int | None = None):
+    root = root or scratch_path(prepare(spark), "report_refresh_stream")
+    job = refresh.ReportRefresh(
+        spark,
+        root,
+        table(spark, data_dir, "users"),
+        table(spark, data_dir, "products"),
+        table(spark, data_dir, "lexicon"),
+        table(spark, data_dir, "stop_words"),
+    )
+    job.run(table_source(data_dir, "order_lines"), files_per_batch)
+    return job.latest()

@@ -43,12 +43,27 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root or None
 
 
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    On a cluster it must be configured (a shared folder).  A single-machine
+    session (``local`` master) without one gets a fresh folder of its own,
+    since all its tasks share the machine's disk.
+    """
+    root = checkpoint_root(spark)
+    if root is not None:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder to stage intermediate tables")
+    import tempfile
+
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint directory for this run."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) to stage intermediate tables")
-    return os.path.join(root, "tillwise", f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(ensure_checkpoint_root(spark), "tillwise", f"{name}-{uuid.uuid4().hex}")
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

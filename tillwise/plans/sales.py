@@ -75,3 +75,12 @@ def sales_fact(
     """The full sales fact for ``T``: known customers, paid, before ``T``, with revenue."""
     lines = known_customer_lines(order_lines, users, extra_columns)
     return line_revenue(paid_lines(lines, as_of), extra_columns)
+
+
+def sales_from_current(
+    lines: DataFrame, users: DataFrame, as_of: datetime | str | None = None, extra_columns: tuple[str, ...] = ()
+) -> DataFrame:
+    """The sales fact from lines that already hold one current version per id."""
+    known = users.select(F.col("user_id").alias("_user_id")).where(F.col("_user_id").isNotNull())
+    kept = lines.join(known, lines["customer_id"] == known["_user_id"], "left_semi")
+    return line_revenue(paid_lines(kept, as_of), extra_columns)
