@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators.assembly import scratch_path
+from .operators.assembly import scratch_path, stage
 from .plans import approx, backfill, calendar, customers, forecast, kpis, report, segments, text
 from .plans import products as products_plan
 from .plans.sales import known_customer_lines as _known, paid_lines as _paid, sales_fact
@@ -101,7 +101,7 @@ def recent_week_ranking(spark, data_dir, as_of=None):
 
 def _fit(spark, data_dir, as_of=None, by=(), sales_df=None):
     s = sales_df if sales_df is not None else sales(spark, data_dir, as_of)
-    weeks = kpis.dense_weeks(s, as_of, by=by)
+    weeks = stage(kpis.dense_weeks(s, as_of, by=by), "dense_weeks")
     return s, weeks, forecast.Fit(weeks, by)
 
 
@@ -199,20 +199,11 @@ def product_weekly_forecast(spark, data_dir, as_of=None):
 # --- customers and segments ------------------------------------------------------------
 
 
-class _Customers:
-    """The customer tables of one run, built once from one sales fact."""
-
-    def __init__(self, spark, data_dir, as_of=None, sales_df=None):
-        self.as_of = as_of
-        self.sales = sales_df if sales_df is not None else sales(spark, data_dir, as_of)
-        self.spend = customers.customer_spend(self.sales, as_of)
-        self.status = customers.customer_status(self.spend)
-        self.frame = self.spend.join(self.status, "customer_id")
-        self.tenure = customers.customer_tenure(self.sales, as_of)
-        self.loyalty = customers.customer_loyalty(self.sales, self.tenure, as_of)
-        self.health = customers.customer_health(self.spend, self.loyalty)
-        self.segments = segments.value_segments(self.spend)
-        self.profile = segments.segment_profile(self.segments, self.frame)
+def _facts(spark, data_dir, as_of=None):
+    """Staged sales fact and per-customer facts with value segments."""
+    s = stage(sales(spark, data_dir, as_of), "sales")
+    facts = stage(segments.with_segments(customers.customer_facts(s, as_of)), "customer_facts")
+    return s, facts
 
 
 def customer_tenure(spark, data_dir, as_of=None):
@@ -228,58 +219,56 @@ def customer_spend(spark, data_dir, as_of=None):
 
 
 def customer_loyalty(spark, data_dir, as_of=None):
-    c = _Customers(spark, data_dir, as_of)
-    return c.loyalty
+    s = sales(spark, data_dir, as_of)
+    return customers.customer_loyalty(s, customers.customer_tenure(s, as_of), as_of)
 
 
 def customer_status(spark, data_dir, as_of=None):
-    return _Customers(spark, data_dir, as_of).status
+    return customers.customer_status(customer_spend(spark, data_dir, as_of))
 
 
 def customer_health(spark, data_dir, as_of=None):
-    return _Customers(spark, data_dir, as_of).health
+    return customers.customer_health(customers.customer_facts(sales(spark, data_dir, as_of), as_of))
 
 
 def value_segments(spark, data_dir, as_of=None):
-    return _Customers(spark, data_dir, as_of).segments
+    return segments.value_segments(customer_spend(spark, data_dir, as_of))
 
 
 def segment_profile(spark, data_dir, as_of=None):
-    return _Customers(spark, data_dir, as_of).profile
+    return segments.segment_profile(_facts(spark, data_dir, as_of)[1])
 
 
 def segment_shares(spark, data_dir, as_of=None):
-    c = _Customers(spark, data_dir, as_of)
-    return segments.segment_shares(c.profile, c.health)
+    _, facts = _facts(spark, data_dir, as_of)
+    return segments.segment_shares(segments.segment_profile(facts), customers.customer_health(facts))
 
 
 def purchase_cadence(spark, data_dir, as_of=None):
-    c = _Customers(spark, data_dir, as_of)
-    return segments.purchase_cadence(c.segments, c.frame, c.tenure, as_of)
+    return segments.purchase_cadence(_facts(spark, data_dir, as_of)[1], as_of)
 
 
 def segment_product_reach(spark, data_dir, as_of=None):
-    c = _Customers(spark, data_dir, as_of)
-    return segments.segment_product_reach(c.sales, table(spark, data_dir, "products"), c.segments, c.frame)
+    s, facts = _facts(spark, data_dir, as_of)
+    return segments.segment_product_reach(s, table(spark, data_dir, "products"), facts)
 
 
 def segment_top_products(spark, data_dir, as_of=None):
-    c = _Customers(spark, data_dir, as_of)
-    reach = segments.segment_product_reach(c.sales, table(spark, data_dir, "products"), c.segments, c.frame)
-    return segments.segment_top_products(reach, c.profile)
+    s, facts = _facts(spark, data_dir, as_of)
+    reach = segments.segment_product_reach(s, table(spark, data_dir, "products"), facts)
+    return segments.segment_top_products(reach, segments.segment_profile(facts))
 
 
 def segment_leading_purchase(spark, data_dir, as_of=None):
-    c = _Customers(spark, data_dir, as_of)
-    firsts = customers.first_order(c.sales)
+    s, facts = _facts(spark, data_dir, as_of)
     return segments.segment_leading_purchase(
-        c.sales, table(spark, data_dir, "products"), c.segments, c.frame, firsts, c.profile
+        s, table(spark, data_dir, "products"), facts, segments.segment_profile(facts)
     )
 
 
 def segment_history(spark, data_dir, as_of=None):
-    c = _Customers(spark, data_dir, as_of)
-    return segments.segment_history(c.sales, c.frame, c.profile, as_of)
+    s, facts = _facts(spark, data_dir, as_of)
+    return segments.segment_history(s, facts, segments.segment_profile(facts), as_of)
 
 
 # --- products and words ------------------------------------------------------------------

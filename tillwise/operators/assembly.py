@@ -69,7 +69,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` once and return a frame that reads the stored copy."""
     spark = df.sparkSession
-    if checkpoint_root(spark) is None:
+    if checkpoint_root(spark) is None and not spark.sparkContext.master.startswith("local"):
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = scratch_path(spark, name)
     df.write.parquet(path)

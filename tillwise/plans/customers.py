@@ -101,13 +101,13 @@ def customer_status(spend: DataFrame) -> DataFrame:
     return spend.select("customer_id", active.alias("active"), at_risk.alias("at_risk"))
 
 
-def customer_health(spend: DataFrame, loyalty: DataFrame) -> DataFrame:
-    """Active and at-risk counts and year spend, and the loyal share of those at risk."""
-    status = customer_status(spend)
-    rows = spend.select("customer_id", "spend_1y").join(status, "customer_id").join(
-        loyalty.select("customer_id", "loyal"), "customer_id", "left"
-    )
-    totals = rows.agg(
+def customer_health(facts: DataFrame) -> DataFrame:
+    """Active and at-risk counts and year spend, and the loyal share of those at risk.
+
+    ``facts`` holds one row per customer with ``spend_1y``, ``active``,
+    ``at_risk`` and ``loyal`` (see ``customer_facts``).
+    """
+    totals = facts.agg(
         F.count_if("active").cast("long").alias("active_customers"),
         F.count_if("at_risk").cast("long").alias("at_risk_customers"),
         money_sum(F.when(F.col("active"), F.col("spend_1y"))).alias("active_spend_1y"),
@@ -136,3 +136,50 @@ def customer_frame(sales: DataFrame, as_of=None) -> DataFrame:
     spend = customer_spend(sales, as_of)
     return spend.join(customer_status(spend), "customer_id")
 
+
+def customer_facts(sales: DataFrame, as_of=None, cap_years: int = 5) -> DataFrame:
+    """Everything the report knows about a customer, one row each.
+
+    Spend windows, order count, first order and first purchase come from one
+    two-level aggregation; tenure cut points follow from the first purchase;
+    the loyalty slices need a second pass over the sales joined to those cut
+    points.  Columns: those of ``customer_spend``, ``customer_status``,
+    ``customer_tenure`` and ``customer_loyalty``, plus ``first_order_id``.
+    """
+    t = as_instant(as_of)
+    bounds = {"spend_1y": minus_years(t, 1)}
+    bounds.update({name: t - timedelta(days=days) for name, days in SPEND_WINDOWS_DAYS.items()})
+    ts, v = F.col("timestamp"), F.col("total_value")
+    per_order = sales.groupBy("customer_id", "order_id").agg(
+        money_sum(v).alias("lifetime"),
+        *[money_sum(F.when(ts >= lit_ts(bound), v)).alias(name) for name, bound in bounds.items()],
+        F.min(F.struct("timestamp", "id")).alias("_first_line"),
+    )
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        money_sum("lifetime").alias("lifetime"),
+        *[money_sum(name).alias(name) for name in bounds],
+        F.min(F.struct(F.col("_first_line.timestamp"), F.col("_first_line.id"), F.col("order_id"))).alias("_first"),
+    )
+    cap = minus_years(t, cap_years)
+    t_date = F.lit(t.date()).cast("date")
+    start = F.greatest(F.col("_first.timestamp"), lit_ts(cap))
+
+    def cut(k: int):
+        days = F.floor(F.col("span_days") * F.lit(4 - k) / F.lit(4)).cast("int")
+        return F.date_sub(t_date, days).cast("timestamp")
+
+    facts = per_customer.select(
+        "customer_id",
+        "orders",
+        "lifetime",
+        *bounds,
+        F.col("_first.order_id").alias("first_order_id"),
+        F.col("_first.timestamp").alias("first_purchase"),
+        start.alias("tenure_start"),
+        F.datediff(t_date, F.to_date(start)).cast("int").alias("span_days"),
+    ).select("*", cut(1).alias("cut_1"), cut(2).alias("cut_2"), cut(3).alias("cut_3"))
+    facts = facts.join(customer_status(facts), "customer_id")
+    loyalty = customer_loyalty(sales, facts, as_of)
+    return facts.join(loyalty, "customer_id")
+

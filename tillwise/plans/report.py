@@ -63,24 +63,22 @@ def sales_kpi_section(sales: DataFrame, as_of=None, weeks: DataFrame | None = No
 
 
 class CustomerSection:
-    """Customer tables of one report, built from one sales fact."""
+    """Customer tables of one report.
+
+    The per-customer facts with their value segment are staged once; the
+    profile, shares, cadence and health are small aggregates over them.
+    """
 
     def __init__(self, sales: DataFrame, products: DataFrame, as_of=None):
         self.sales = sales
-        self.spend = cust.customer_spend(sales, as_of)
-        self.frame = self.spend.join(cust.customer_status(self.spend), "customer_id")
-        self.tenure = cust.customer_tenure(sales, as_of)
-        self.loyalty = cust.customer_loyalty(sales, self.tenure, as_of)
-        self.health = cust.customer_health(self.spend, self.loyalty)
-        self.segments = seg.value_segments(self.spend)
-        self.profile = seg.segment_profile(self.segments, self.frame)
+        self.facts = stage(seg.with_segments(cust.customer_facts(sales, as_of)), "customer_facts")
+        self.health = cust.customer_health(self.facts)
+        self.profile = seg.segment_profile(self.facts)
         self.shares = seg.segment_shares(self.profile, self.health)
-        self.cadence = seg.purchase_cadence(self.segments, self.frame, self.tenure, as_of)
-        reach = seg.segment_product_reach(sales, products, self.segments, self.frame)
+        self.cadence = seg.purchase_cadence(self.facts, as_of)
+        reach = seg.segment_product_reach(sales, products, self.facts)
         self.top = seg.segment_top_products(reach, self.profile)
-        self.leading = seg.segment_leading_purchase(
-            sales, products, self.segments, self.frame, cust.first_order(sales), self.profile
-        )
+        self.leading = seg.segment_leading_purchase(sales, products, self.facts, self.profile)
 
     def report(self) -> DataFrame:
         tops = self.top.groupBy("segment").agg(
@@ -112,7 +110,7 @@ class CustomerSection:
 
 def segment_report(sales: DataFrame, products: DataFrame, as_of=None) -> DataFrame:
     """One row per value segment with its profile, shares, cadence and products."""
-    return CustomerSection(sales, products, as_of).report()
+    return CustomerSection(stage(sales, "sales"), products, as_of).report()
 
 
 def _row(df: DataFrame, name: str) -> DataFrame:
@@ -131,7 +129,7 @@ def report_document(
     sales: DataFrame, products: DataFrame, lexicon: DataFrame, stop_words: DataFrame, as_of=None
 ) -> DataFrame:
     """One row, one column per report member."""
-    weeks = kpis.dense_weeks(sales, as_of)
+    weeks = stage(kpis.dense_weeks(sales, as_of), "dense_weeks")
     fit = fc.Fit(weeks)
     forecast = fc.weekly_forecast(weeks, as_of, fit=fit)
     bands = fc.prediction_intervals(weeks, as_of, fit=fit)
