@@ -292,6 +292,223 @@ FROM lemmas WHERE lemma NOT IN (SELECT w FROM stops)
 GROUP BY lemma
 """
 
+
+RANKING_CTE = SALES_CTE + """
+, this_week AS (
+    SELECT a.product_ex_id, p.name, a.quantity, a.revenue,
+           row_number() OVER (ORDER BY a.quantity DESC NULLS LAST, a.revenue DESC, a.product_ex_id ASC NULLS LAST)
+               AS position
+    FROM (SELECT product_ex_id, CAST(sum(qty) AS BIGINT) AS quantity, CAST(sum(total_value) AS DECIMAL(38,2)) AS revenue
+          FROM sales WHERE "timestamp" >= TIMESTAMP '2024-12-23' AND "timestamp" < TIMESTAMP '2024-12-30'
+          GROUP BY product_ex_id) a
+    LEFT JOIN products p ON a.product_ex_id = p.product_id
+), week_before AS (
+    SELECT a.product_ex_id,
+           row_number() OVER (ORDER BY a.quantity DESC NULLS LAST, a.revenue DESC, a.product_ex_id ASC NULLS LAST)
+               AS position
+    FROM (SELECT product_ex_id, sum(qty) AS quantity, sum(total_value) AS revenue
+          FROM sales WHERE "timestamp" >= TIMESTAMP '2024-12-16' AND "timestamp" < TIMESTAMP '2024-12-23'
+          GROUP BY product_ex_id) a
+), movers AS (
+    SELECT CAST(t.position AS INTEGER) AS position, t.product_ex_id, coalesce(t.name, 'Unknown') AS name,
+           t.quantity, t.revenue, CAST(coalesce(b.position, 0) AS INTEGER) AS previous_position,
+           CAST(b.position - t.position AS INTEGER) AS change,
+           CASE WHEN b.position IS NULL THEN 'New'
+                WHEN b.position - t.position > 0 THEN '+' || CAST(b.position - t.position AS VARCHAR)
+                ELSE CAST(b.position - t.position AS VARCHAR) END AS change_label
+    FROM this_week t LEFT JOIN week_before b ON t.product_ex_id IS NOT DISTINCT FROM b.product_ex_id
+    WHERE t.position <= 10
+)
+"""
+
+TOP_MOVERS_SQL = RANKING_CTE + "SELECT * FROM movers"
+
+MOVERS_TABLE_SQL = RANKING_CTE + """
+SELECT 'TOP' AS kind, * FROM movers
+UNION ALL
+SELECT 'OTHER', 0, NULL, 'Other', CAST(coalesce(sum(quantity) FILTER (WHERE position > 10), 0) AS BIGINT),
+       CAST(coalesce(sum(revenue) FILTER (WHERE position > 10), 0) AS DECIMAL(38,2)), 0, NULL, NULL
+FROM this_week
+UNION ALL
+SELECT 'TOTAL', 0, NULL, 'Total', CAST(coalesce(sum(quantity), 0) AS BIGINT),
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)), 0, NULL, NULL
+FROM this_week
+"""
+
+
+def _repeat_cte(name: str, start: str, end: str, source: str) -> str:
+    return f"""
+, {name}_pairs AS (
+    SELECT product_ex_id, customer_id, arg_min(total_value, ("timestamp", id)) AS first_value,
+           sum(total_value) AS revenue
+    FROM {source} WHERE "timestamp" >= TIMESTAMP '{start}' AND "timestamp" < TIMESTAMP '{end}'
+    GROUP BY product_ex_id, customer_id
+), {name}_orders AS (
+    SELECT product_ex_id, count(DISTINCT order_id) AS orders
+    FROM {source} WHERE "timestamp" >= TIMESTAMP '{start}' AND "timestamp" < TIMESTAMP '{end}'
+    GROUP BY product_ex_id
+), {name}_agg AS (
+    SELECT p.product_ex_id, o.orders, count(*) AS customers, CAST(sum(p.revenue) AS DECIMAL(38,2)) AS revenue,
+           sum(p.first_value) AS fpv
+    FROM {name}_pairs p JOIN {name}_orders o ON p.product_ex_id IS NOT DISTINCT FROM o.product_ex_id
+    GROUP BY p.product_ex_id, o.orders
+), {name} AS (
+    SELECT a.product_ex_id, pr.name, a.orders, a.customers, a.orders - a.customers AS repeats,
+           (a.orders - a.customers) * (100.0 / a.orders) AS repeat_percent, a.revenue,
+           CAST(a.revenue - a.fpv AS DECIMAL(38,2)) AS repeat_value
+    FROM {name}_agg a LEFT JOIN products pr ON a.product_ex_id = pr.product_id
+), {name}_ranked AS (
+    SELECT *, CAST(row_number() OVER (ORDER BY repeat_percent DESC, repeat_value DESC,
+                                      product_ex_id ASC NULLS LAST) AS INTEGER) AS position
+    FROM {name}
+)
+"""
+
+
+REPEAT_PURCHASES_SQL = (
+    SALES_CTE
+    + _repeat_cte("rp", "2024-12-23 00:00:00", "2024-12-30 00:00:00", "sales")
+    + "SELECT * FROM rp_ranked"
+)
+
+SUBSCRIPTION_OPPORTUNITIES_SQL = (
+    SALES_CTE
+    + ", known_sales AS (SELECT * FROM sales WHERE product_ex_id IN (SELECT product_id FROM products))"
+    + _repeat_cte("cur", "2024-09-30 00:00:00", "2024-12-30 00:00:00", "known_sales")
+    + _repeat_cte("prev", "2024-09-23 00:00:00", "2024-12-23 00:00:00", "sales")
+    + """
+, top AS (
+    SELECT c.position, c.product_ex_id AS product_id, c.name, c.repeat_percent, c.repeat_value,
+           CAST(coalesce(p.position, 0) AS INTEGER) AS previous_position,
+           CAST(p.position - c.position AS INTEGER) AS change,
+           CASE WHEN p.position IS NULL THEN 'New'
+                WHEN p.position - c.position > 0 THEN '+' || CAST(p.position - c.position AS VARCHAR)
+                ELSE CAST(p.position - c.position AS VARCHAR) END AS change_label
+    FROM cur_ranked c LEFT JOIN prev_ranked p ON c.product_ex_id IS NOT DISTINCT FROM p.product_ex_id
+    WHERE c.position <= 10
+)
+SELECT *, CAST(sum(repeat_value) OVER () AS DECIMAL(38,2)) AS total_repeat_value FROM top
+"""
+)
+
+CUSTOMER_HEALTH_SQL = CUSTOMER_TENURE_CTE.replace(", tenure0 AS (", CUSTOMER_SPEND_CTE.split("FROM paid\n)\n", 1)[1] + ", tenure0 AS (", 1) + f"""
+, loyalty AS (
+    SELECT s.customer_id,
+           (count(DISTINCT order_id) FILTER (WHERE "timestamp" >= tenure_start AND "timestamp" < cut_1)
+            + count(DISTINCT order_id) FILTER (WHERE "timestamp" >= cut_2 AND "timestamp" < cut_3) > 0)
+           AND (count(DISTINCT order_id) FILTER (WHERE "timestamp" >= cut_1 AND "timestamp" < cut_2)
+            + count(DISTINCT order_id) FILTER (WHERE "timestamp" >= cut_3 AND "timestamp" < {T}) > 0) AS loyal
+    FROM sales s JOIN cuts c USING (customer_id) GROUP BY s.customer_id
+), joined AS (
+    SELECT * FROM spend JOIN status USING (customer_id) JOIN loyalty USING (customer_id)
+)
+SELECT count(*) FILTER (WHERE active) AS active_customers,
+       count(*) FILTER (WHERE at_risk) AS at_risk_customers,
+       CAST(coalesce(sum(spend_1y) FILTER (WHERE active), 0) AS DECIMAL(38,2)) AS active_spend_1y,
+       CAST(coalesce(sum(spend_1y) FILTER (WHERE at_risk), 0) AS DECIMAL(38,2)) AS at_risk_spend_1y,
+       CAST(coalesce(sum(spend_1y), 0) AS DECIMAL(38,2)) AS all_spend_1y,
+       CAST(round(100.0 * count(*) FILTER (WHERE at_risk AND loyal) / nullif(count(*) FILTER (WHERE at_risk), 0))
+            AS INTEGER) AS loyal_at_risk_percent
+FROM joined
+"""
+
+WEEKLY_SALES_BY_CATEGORY_SQL = SALES_CTE + """
+SELECT p.category, s.week_date,
+       count(DISTINCT s.order_id) AS orders,
+       count(DISTINCT s.customer_id) AS customers,
+       CAST(coalesce(sum(s.qty), 0) AS BIGINT) AS items,
+       CAST(sum(s.total_value) AS DECIMAL(38,2)) AS revenue,
+       count(DISTINCT s.product_ex_id) AS products
+FROM sales s LEFT JOIN products p ON s.product_ex_id = p.product_id
+GROUP BY p.category, s.week_date
+"""
+
+PRODUCT_TERMS_SQL = PRODUCT_RANKING_SQL.replace("\nSELECT a.product_ex_id, p.name", "\n, ranking AS (\nSELECT a.product_ex_id, p.name", 1) + r"""
+), pieces AS (
+    SELECT product_ex_id, revenue, unnest(string_split(name, ' ')) AS piece,
+           unnest(generate_series(1, len(string_split(name, ' ')))) AS part
+    FROM ranking WHERE name IS NOT NULL
+)
+SELECT product_ex_id, CAST(part AS INTEGER) AS part, lower(regexp_replace(piece, '[^\pL]', '', 'g')) AS term, revenue
+FROM pieces WHERE length(lower(regexp_replace(piece, '[^\pL]', '', 'g'))) >= 4
+"""
+
+DAILY_SALES_CALENDAR_SQL = SALES_CTE + """
+, spine AS (
+    SELECT CAST(unnest(generate_series(TIMESTAMP '2024-11-30', TIMESTAMP '2024-12-30', INTERVAL 1 DAY)) AS TIMESTAMP)
+           AS bucket_start
+), agg AS (
+    SELECT date_trunc('day', "timestamp") AS bucket_start, count(*) AS lines, count(DISTINCT order_id) AS orders,
+           CAST(sum(total_value) AS DECIMAL(38,2)) AS revenue
+    FROM sales WHERE "timestamp" >= TIMESTAMP '2024-11-30' GROUP BY 1
+)
+SELECT strftime(s.bucket_start, '%Y-%m-%d') AS bucket, s.bucket_start,
+       CAST(date_diff('day', DATE '1970-01-01', CAST(s.bucket_start AS DATE)) AS INTEGER) AS epoch_day,
+       CAST(day(s.bucket_start) AS VARCHAR)
+         || CASE WHEN day(s.bucket_start) % 100 BETWEEN 11 AND 13 THEN 'th'
+                 WHEN day(s.bucket_start) % 10 = 1 THEN 'st' WHEN day(s.bucket_start) % 10 = 2 THEN 'nd'
+                 WHEN day(s.bucket_start) % 10 = 3 THEN 'rd' ELSE 'th' END
+         || ' ' || strftime(s.bucket_start, '%B') AS day_label,
+       CAST(1 + ceil(date_diff('day', make_date(year(s.bucket_start), 1, 1), CAST(s.bucket_start AS DATE)) / 7.0)
+            AS INTEGER) AS fiscal_week,
+       CAST(coalesce(a.lines, 0) AS BIGINT) AS lines, CAST(coalesce(a.orders, 0) AS BIGINT) AS orders,
+       CAST(coalesce(a.revenue, 0) AS DECIMAL(38,2)) AS revenue
+FROM spine s LEFT JOIN agg a USING (bucket_start)
+"""
+
+HOURLY_SALES_CALENDAR_SQL = SALES_CTE + """
+, spine AS (
+    SELECT CAST(unnest(generate_series(TIMESTAMP '2024-12-29 00:00:00', TIMESTAMP '2024-12-30 00:00:00', INTERVAL 1 HOUR))
+                AS TIMESTAMP) AS bucket_start
+), agg AS (
+    SELECT date_trunc('hour', "timestamp") AS bucket_start, count(*) AS lines, count(DISTINCT order_id) AS orders,
+           CAST(sum(total_value) AS DECIMAL(38,2)) AS revenue
+    FROM sales WHERE "timestamp" >= TIMESTAMP '2024-12-29 00:00:00' GROUP BY 1
+)
+SELECT strftime(s.bucket_start, '%Y-%m-%d-%H') AS bucket, s.bucket_start,
+       CAST(date_diff('day', DATE '1970-01-01', CAST(s.bucket_start AS DATE)) AS INTEGER) AS epoch_day,
+       CAST(day(s.bucket_start) AS VARCHAR)
+         || CASE WHEN day(s.bucket_start) % 100 BETWEEN 11 AND 13 THEN 'th'
+                 WHEN day(s.bucket_start) % 10 = 1 THEN 'st' WHEN day(s.bucket_start) % 10 = 2 THEN 'nd'
+                 WHEN day(s.bucket_start) % 10 = 3 THEN 'rd' ELSE 'th' END
+         || ' ' || strftime(s.bucket_start, '%B') AS day_label,
+       CAST(1 + ceil(date_diff('day', make_date(year(s.bucket_start), 1, 1), CAST(s.bucket_start AS DATE)) / 7.0)
+            AS INTEGER) AS fiscal_week,
+       CAST(coalesce(a.lines, 0) AS BIGINT) AS lines, CAST(coalesce(a.orders, 0) AS BIGINT) AS orders,
+       CAST(coalesce(a.revenue, 0) AS DECIMAL(38,2)) AS revenue
+FROM spine s LEFT JOIN agg a USING (bucket_start)
+"""
+
+CENTRED_MOVING_AVERAGE_CTE = DENSE_WEEKS_CTE + """
+, series AS (
+    SELECT week_date, CAST(row_number() OVER (ORDER BY week_date) AS INTEGER) AS x, CAST(revenue AS DOUBLE) AS y
+    FROM dense
+), rolled AS (
+    SELECT *, avg(y) OVER (ORDER BY x ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING) AS rolling FROM series
+), smoothed AS (
+    SELECT *, avg(rolling) OVER (ORDER BY x ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING) AS centred FROM rolled
+), sums AS (
+    SELECT count(*) AS n, sum(x) AS sx, sum(centred) AS sc, sum(x * centred) AS sxc, sum(x * x) AS sxx FROM smoothed
+), line AS (
+    SELECT n,
+           CASE WHEN n >= 2 AND n * sxx - sx * sx <> 0 THEN (n * sxc - sx * sc) / (n * sxx - sx * sx) ELSE 0.0 END AS m,
+           CASE WHEN n >= 2 AND n * sxx - sx * sx <> 0
+                THEN (sc - (n * sxc - sx * sc) / (n * sxx - sx * sx) * sx) / n ELSE 0.0 END AS b
+    FROM sums
+)
+"""
+
+CENTRED_MOVING_AVERAGE_SQL = CENTRED_MOVING_AVERAGE_CTE + "SELECT week_date, x, y, rolling, centred FROM smoothed"
+
+LINEAR_TREND_SQL = CENTRED_MOVING_AVERAGE_CTE + "SELECT CAST(n AS BIGINT) AS n, m, b FROM line"
+
+DETREND_SQL = CENTRED_MOVING_AVERAGE_CTE + """
+, d AS (SELECT s.week_date, s.x, s.y, l.m * s.x + l.b AS trend FROM series s, line l)
+SELECT week_date, x, y, trend, y - trend AS residual, CASE WHEN trend <> 0 THEN y / trend END AS ratio,
+       coalesce(stddev_samp(y - trend) OVER (), 0.0) AS sigma
+FROM d
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "land_order_lines": LAND_ORDER_LINES_SQL,
     "land_users": LAND_USERS_SQL,
@@ -317,4 +534,16 @@ REFERENCE_SQL: dict[str, str] = {
     "product_ranking": PRODUCT_RANKING_SQL,
     "first_purchase_value": FIRST_PURCHASE_VALUE_SQL,
     "word_cloud": WORD_CLOUD_SQL,
+    "top_movers": TOP_MOVERS_SQL,
+    "movers_table": MOVERS_TABLE_SQL,
+    "repeat_purchases": REPEAT_PURCHASES_SQL,
+    "subscription_opportunities": SUBSCRIPTION_OPPORTUNITIES_SQL,
+    "customer_health": CUSTOMER_HEALTH_SQL,
+    "weekly_sales_by_category": WEEKLY_SALES_BY_CATEGORY_SQL,
+    "product_terms": PRODUCT_TERMS_SQL,
+    "daily_sales_calendar": DAILY_SALES_CALENDAR_SQL,
+    "hourly_sales_calendar": HOURLY_SALES_CALENDAR_SQL,
+    "centred_moving_average": CENTRED_MOVING_AVERAGE_SQL,
+    "linear_trend": LINEAR_TREND_SQL,
+    "detrend": DETREND_SQL,
 }
