@@ -26,6 +26,10 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_value_segments_rank_uses_value_ranges(spark, small_dir):
-    plan = _plan(jobs.value_segments(spark, small_dir))
+    spark.conf.set("tillwise.rank.singleTaskBytes", "0")
+    try:
+        plan = _plan(jobs.value_segments(spark, small_dir))
+    finally:
+        spark.conf.unset("tillwise.rank.singleTaskBytes")
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert any("_range" in line.split("]")[-2] for line in windows if line.count("]") >= 2)

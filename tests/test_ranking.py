@@ -30,27 +30,31 @@ def test_row_number_matches_window(ties, ranges):
     assert got == want
 
 
-def test_rank_with_groups_matches_window(ties):
-    got = {r.key: r.position for r in exact_rank(ties, [asc("q", nulls_last=False)], method="rank", partition_by=["g"]).collect()}
+@pytest.mark.parametrize("ranges", [None, 3])
+def test_rank_with_groups_matches_window(ties, ranges):
+    ranked = exact_rank(ties, [asc("q", nulls_last=False)], method="rank", partition_by=["g"], ranges=ranges)
+    got = {r.key: r.position for r in ranked.collect()}
     w = Window.partitionBy("g").orderBy(F.col("q").asc_nulls_first())
     want = {r.key: r.p for r in ties.select("key", F.rank().over(w).alias("p")).collect()}
     assert got == want
 
 
-def test_percent_rank_matches_window(ties):
+@pytest.mark.parametrize("ranges", [None, 4])
+def test_percent_rank_matches_window(ties, ranges):
     data = ties.where("q IS NOT NULL")
-    got = {r.key: r.pr for r in percent_rank_exact(data, "q", "pr").collect()}
+    got = {r.key: r.pr for r in percent_rank_exact(data, "q", "pr", ranges=ranges).collect()}
     want = {r.key: r.p for r in data.select("key", F.percent_rank().over(Window.orderBy("q")).alias("p")).collect()}
     assert got == pytest.approx(want)
 
 
-def test_percent_rank_of_one_row_is_zero(spark):
+@pytest.mark.parametrize("ranges", [None, 4])
+def test_percent_rank_of_one_row_is_zero(spark, ranges):
     one = spark.createDataFrame([("a", 5)], "key string, v int")
-    assert percent_rank_exact(one, "v", "pr").first().pr == 0.0
+    assert percent_rank_exact(one, "v", "pr", ranges=ranges).first().pr == 0.0
 
 
 def test_result_does_not_depend_on_partitioning(ties):
     order = [desc("q"), desc("r"), asc("key")]
-    a = {r.key: r.position for r in exact_rank(ties.repartition(7), order).collect()}
-    b = {r.key: r.position for r in exact_rank(ties.coalesce(1), order).collect()}
+    a = {r.key: r.position for r in exact_rank(ties.repartition(7), order, ranges=5).collect()}
+    b = {r.key: r.position for r in exact_rank(ties.coalesce(1), order, ranges=3).collect()}
     assert a == b

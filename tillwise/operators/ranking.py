@@ -9,7 +9,9 @@ leading keys always land in the same range, so the approximate edges affect
 only the balance of the work, never the result.
 
 The number of ranges defaults to ``spark.sql.shuffle.partitions``, which a
-cluster sizes for its data.
+cluster sizes for its data.  When Catalyst's size estimate of the input is
+below ``SINGLE_TASK_BYTES`` (configurable as ``tillwise.rank.singleTaskBytes``)
+one window task is cheaper than the extra stages, and a plain window is used.
 """
 
 from __future__ import annotations
@@ -43,6 +45,22 @@ def desc(column: str, nulls_last: bool = True) -> Key:
     return Key(column, False, nulls_last)
 
 
+# Inputs estimated below this size are ranked by a single window task.
+SINGLE_TASK_BYTES = 16 * 1024 * 1024
+
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return None
+
+
+def _single_task_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("tillwise.rank.singleTaskBytes", None)
+    return int(value) if value is not None else SINGLE_TASK_BYTES
+
+
 def _attach(df: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join a bounded per-group frame (one row per group or range) to ``df``."""
     if keys:
@@ -72,6 +90,11 @@ def exact_rank(
     """
     if method not in ("row_number", "rank"):
         raise ValueError(f"unknown rank method {method}")
+    keys = list(partition_by)
+    if ranges is None:
+        size = _estimated_bytes(df)
+        if size is not None and size <= _single_task_limit(df):
+            return _window_rank(df, order, out, method, keys, count_col, weight)
     spark = df.sparkSession
     n_ranges = ranges or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = list(partition_by)
@@ -116,11 +139,29 @@ def exact_rank(
     return ranked.drop("_range", "_offset", "_total")
 
 
+def _window_rank(df, order, out, method, keys, count_col, weight) -> DataFrame:
+    """The same positions from one window per group, for inputs known to be small."""
+    w = Window.partitionBy(*keys).orderBy(*[k.sort() for k in order])
+    if weight:
+        pos = F.coalesce(F.sum(F.col(weight)).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
+        out_col = pos.cast("long")
+    elif method == "row_number":
+        out_col = F.row_number().over(w).cast("int")
+    else:
+        out_col = F.rank().over(w).cast("int")
+    ranked = df.withColumn(out, out_col)
+    if count_col:
+        total = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
+        ranked = ranked.withColumn(count_col, total.over(Window.partitionBy(*keys)).cast("long"))
+    return ranked
+
+
 def percent_rank_exact(
     df: DataFrame,
     column: str,
     out: str = "spend_rank",
     partition_by: tuple[str, ...] | list[str] = (),
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out = (rank - 1) / (N - 1)`` of ``column`` ascending; 0 when ``N = 1``.
 
@@ -131,7 +172,9 @@ def percent_rank_exact(
     """
     keys = list(partition_by)
     values = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_ties"))
-    ranked = exact_rank(values, [asc(column)], out="_rank", partition_by=keys, count_col="_n", weight="_ties")
+    ranked = exact_rank(
+        values, [asc(column)], out="_rank", partition_by=keys, count_col="_n", weight="_ties", ranges=ranges
+    )
     pr = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (F.col("_n") - 1))
     ranked = ranked.select(*keys, column, pr.cast("double").alias(out))
     return df.join(ranked, [*keys, column], "left")
