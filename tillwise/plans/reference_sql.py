@@ -509,6 +509,303 @@ SELECT week_date, x, y, trend, y - trend AS residual, CASE WHEN trend <> 0 THEN
 FROM d
 """
 
+
+SEASONAL_CTE = CENTRED_MOVING_AVERAGE_CTE + """
+, d AS (SELECT s.week_date, s.x, s.y, l.m * s.x + l.b AS trend, s.y - (l.m * s.x + l.b) AS residual FROM series s, line l)
+, fitted AS (
+    SELECT *, CAST(weekofyear(week_date) AS INTEGER) AS iso_week,
+           avg(residual) OVER (PARTITION BY weekofyear(week_date)) AS season,
+           coalesce(stddev_samp(residual) OVER (), 0.0) AS sigma
+    FROM d
+), seasons AS (SELECT DISTINCT iso_week, season FROM fitted)
+, sig AS (SELECT DISTINCT sigma FROM fitted)
+, steps AS (
+    SELECT h, CAST(DATE '2024-12-30' + INTERVAL (7 * (h - 1)) DAY AS DATE) AS week_date
+    FROM (SELECT unnest(generate_series(1, 52)) AS h)
+), fc AS (
+    SELECT CAST(st.h AS INTEGER) AS h, st.week_date,
+           round(greatest(l.m * (l.n + st.h) + l.b + coalesce(se.season, 0.0), 0.0), 2) AS forecast
+    FROM steps st CROSS JOIN line l
+    LEFT JOIN seasons se ON se.iso_week = weekofyear(st.week_date)
+), bands AS (
+    SELECT fc.h, fc.week_date, fc.forecast,
+           round(greatest(fc.forecast - 1.28 * sig.sigma * sqrt(fc.h * (1 + fc.h / l.n)), 0.0), 2) AS lower,
+           round(fc.forecast + 1.28 * sig.sigma * sqrt(fc.h * (1 + fc.h / l.n)), 2) AS upper
+    FROM fc CROSS JOIN sig CROSS JOIN line l
+), shares AS (
+    SELECT isodow("timestamp") AS weekday, sum(total_value) AS rev
+    FROM sales WHERE "timestamp" >= TIMESTAMP '2024-12-30' - INTERVAL 42 DAY GROUP BY 1
+), wd0 AS (
+    SELECT CAST(d.weekday AS INTEGER) AS weekday, CAST(DATE '2024-12-30' + INTERVAL (d.weekday - 1) DAY AS DATE) AS day_date,
+           CAST(coalesce(s.rev, 0) AS DECIMAL(38,2)) AS share_revenue
+    FROM (SELECT unnest(generate_series(1, 7)) AS weekday) d LEFT JOIN shares s USING (weekday)
+), wd1 AS (
+    SELECT *, CASE WHEN sum(share_revenue) OVER () = 0 THEN 0.0
+                   ELSE round(CAST(share_revenue AS DOUBLE) * (SELECT forecast FROM fc WHERE h = 1)
+                              / CAST(sum(share_revenue) OVER () AS DOUBLE), 2) END AS day_forecast
+    FROM wd0
+), weekday AS (SELECT *, sum(day_forecast) OVER () AS week_forecast FROM wd1)
+"""
+
+SEASONAL_FIT_SQL = SEASONAL_CTE + "SELECT week_date, iso_week, season, trend + season AS fitted FROM fitted"
+
+WEEKLY_FORECAST_SQL = SEASONAL_CTE + "SELECT * FROM fc"
+
+PREDICTION_INTERVALS_SQL = SEASONAL_CTE + "SELECT * FROM bands"
+
+WEEKDAY_FORECAST_SQL = SEASONAL_CTE + "SELECT * FROM weekday"
+
+FORECAST_RANK_SQL = SEASONAL_CTE + """
+, recent AS (SELECT * FROM dense ORDER BY week_date DESC LIMIT 20)
+SELECT (SELECT max(week_forecast) FROM weekday) AS week_forecast,
+       CAST(least(1 + count(*) FILTER (WHERE CAST(revenue AS DOUBLE) > (SELECT max(week_forecast) FROM weekday)), 20)
+            AS INTEGER) AS position
+FROM recent
+"""
+
+YEAR_OVER_YEAR_SQL = SEASONAL_CTE + """
+, base AS (
+    SELECT DATE '2024-01-01' AS last_year_week,
+           (SELECT CAST(revenue AS DOUBLE) FROM dense WHERE week_date = DATE '2024-01-01') AS last_year_sales,
+           (SELECT trend + season FROM fitted WHERE week_date = DATE '2024-01-01') AS last_year_fitted,
+           (SELECT max(week_forecast) FROM weekday) AS week_forecast
+)
+SELECT *,
+       CASE WHEN last_year_sales <> 0 THEN round((week_forecast - last_year_sales) / last_year_sales, 2) * 100 END
+           AS sales_growth_percent,
+       CASE WHEN last_year_fitted <> 0 THEN round(100.0 * week_forecast / last_year_fitted, 2) END
+           AS forecast_growth_percent
+FROM base
+"""
+
+QUARTER_OUTLOOK_SQL = SEASONAL_CTE + """
+, quarters AS (
+    SELECT * FROM (VALUES (1, DATE '2024-01-01', DATE '2024-04-01'), (2, DATE '2024-04-01', DATE '2024-07-01'),
+                          (3, DATE '2024-07-01', DATE '2024-10-01'), (4, DATE '2024-10-01', DATE '2025-01-01'))
+             q(quarter, quarter_start, quarter_end)
+), points AS (
+    SELECT week_date, CAST(revenue AS DOUBLE) AS value FROM dense
+    UNION ALL SELECT week_date, forecast FROM fc
+), quarter_sums AS (
+    SELECT q.quarter, q.quarter_start, q.quarter_end, coalesce(sum(p.value), 0.0) AS value
+    FROM quarters q LEFT JOIN points p ON p.week_date >= q.quarter_start AND p.week_date < q.quarter_end
+    GROUP BY q.quarter, q.quarter_start, q.quarter_end
+)
+SELECT CAST(quarter AS INTEGER) AS quarter,
+       '2024/2025 - Q' || CAST(quarter AS VARCHAR) || ' (' || strftime(quarter_start, '%b') || ')' AS name,
+       quarter_start, value,
+       CASE WHEN CAST(quarter_end AS TIMESTAMP) < TIMESTAMP '2024-12-30' THEN 'ACTUAL' ELSE 'FORECAST' END AS status,
+       sum(value) OVER () AS year_total
+FROM quarter_sums
+"""
+
+SEGMENT_CTE = VALUE_SEGMENTS_CTE + f"""
+, tenure_start AS (
+    SELECT customer_id, greatest(min("timestamp"), {T} - INTERVAL 5 YEAR) AS tenure_start FROM sales GROUP BY 1
+), spine AS (SELECT unnest(['HIGH_VALUE', 'AVERAGE_VALUE', 'LOW_VALUE']) AS segment)
+, profile AS (
+    SELECT spine.segment, count(m.customer_id) AS members,
+           count(m.customer_id) FILTER (WHERE m.orders = 1) AS one_order_members,
+           CAST(coalesce(sum(m.spend_1y), 0) AS DECIMAL(38,2)) AS year_spend
+    FROM spine LEFT JOIN members m USING (segment) GROUP BY spine.segment
+), health AS (
+    SELECT count(*) FILTER (WHERE active) AS active_customers, sum(spend_1y) AS all_spend_1y
+    FROM spend JOIN status USING (customer_id)
+), reach AS (
+    SELECT m.segment, s.product_ex_id AS product_id, p.name, count(*) AS lines,
+           CAST(sum(s.total_value) AS DECIMAL(38,2)) AS revenue, count(DISTINCT s.customer_id) AS buyers
+    FROM sales s JOIN members m USING (customer_id) JOIN products p ON s.product_ex_id = p.product_id
+    GROUP BY m.segment, s.product_ex_id, p.name
+), firsts AS (
+    SELECT customer_id, arg_min(order_id, ("timestamp", id)) AS first_order_id FROM sales GROUP BY customer_id
+), first_reach AS (
+    SELECT m.segment, s.product_ex_id AS product_id, p.name,
+           CAST(sum(s.total_value) AS DECIMAL(38,2)) AS revenue, count(DISTINCT s.customer_id) AS buyers
+    FROM sales s JOIN firsts f ON s.customer_id = f.customer_id AND s.order_id = f.first_order_id
+    JOIN members m ON s.customer_id = m.customer_id JOIN products p ON s.product_ex_id = p.product_id
+    GROUP BY m.segment, s.product_ex_id, p.name
+)
+"""
+
+SEGMENT_SHARES_SQL = SEGMENT_CTE + """
+SELECT p.segment,
+       CAST(CASE WHEN p.members = 0 OR h.active_customers = 0 THEN 0
+                 ELSE round(CAST(p.members AS DECIMAL(38,10)) * 100 / h.active_customers, 2) END AS DECIMAL(10,2))
+           AS active_percent,
+       CAST(CASE WHEN p.members = 0 THEN 0
+                 ELSE round(CAST(p.one_order_members AS DECIMAL(38,10)) * 100 / p.members, 2) END AS DECIMAL(10,2))
+           AS one_order_percent,
+       CAST(100 - CASE WHEN p.members = 0 THEN 0
+                 ELSE round(CAST(p.one_order_members AS DECIMAL(38,10)) * 100 / p.members, 2) END AS DECIMAL(10,2))
+           AS multi_order_percent,
+       CAST(CASE WHEN p.year_spend = 0 OR h.all_spend_1y = 0 THEN 0
+                 ELSE round(CAST(p.year_spend AS DECIMAL(38,10)) / h.all_spend_1y, 2) * 100 END AS DECIMAL(10,2))
+           AS year_spend_percent
+FROM profile p CROSS JOIN health h
+"""
+
+PURCHASE_CADENCE_SQL = SEGMENT_CTE + f"""
+, c AS (
+    SELECT spine.segment,
+           coalesce(avg(date_diff('microsecond', t.tenure_start, {T}) / 1000000.0 / m.orders), 0.0) AS cadence_seconds
+    FROM spine LEFT JOIN members m USING (segment) LEFT JOIN tenure_start t ON m.customer_id = t.customer_id
+    GROUP BY spine.segment
+), s AS (SELECT *, CAST(floor(cadence_seconds) AS BIGINT) AS secs FROM c)
+SELECT segment, cadence_seconds,
+       CASE WHEN secs <= 0 THEN ''
+            WHEN secs < 60 THEN printf('%d seconds', secs)
+            WHEN secs < 3600 THEN printf('%d minutes and %d seconds', secs // 60, secs % 60)
+            WHEN secs < 86400 THEN printf('%d hours and %d minutes', secs // 3600, (secs % 3600) // 60)
+            ELSE printf('%d days and %d hours', secs // 86400, (secs % 86400) // 3600) END AS label
+FROM s
+"""
+
+SEGMENT_PRODUCT_REACH_SQL = SEGMENT_CTE + "SELECT segment, product_id, name, lines, revenue, buyers FROM reach"
+
+SEGMENT_TOP_PRODUCTS_SQL = SEGMENT_CTE + """
+, top_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY segment ORDER BY buyers DESC, revenue DESC, product_id) AS position
+    FROM reach
+)
+SELECT r.segment, CAST(r.position AS INTEGER) AS position, r.product_id, r.name, r.buyers, r.revenue,
+       CAST(round(CAST(r.buyers AS DECIMAL(38,10)) * 100 / p.members, 2) AS DECIMAL(10,2)) AS purchased_percent
+FROM top_ranked r JOIN profile p USING (segment) WHERE r.position <= 5
+"""
+
+SEGMENT_LEADING_PURCHASE_SQL = SEGMENT_CTE + """
+, top_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY segment ORDER BY buyers DESC, revenue DESC, product_id) AS position
+    FROM first_reach
+)
+SELECT r.segment, r.product_id, r.name, r.buyers, r.revenue,
+       CAST(round(CAST(r.buyers AS DECIMAL(38,10)) * 100 / p.members, 2) AS DECIMAL(10,2)) AS purchased_percent
+FROM top_ranked r JOIN profile p USING (segment) WHERE r.position = 1
+"""
+
+CLIMBER_AND_FALLER_SQL = RANKING_CTE + """
+, c AS (SELECT * FROM movers ORDER BY change DESC NULLS LAST, revenue DESC, product_ex_id LIMIT 1)
+, f AS (SELECT * FROM movers ORDER BY change ASC NULLS LAST, revenue ASC, product_ex_id LIMIT 1)
+SELECT 'CLIMBER' AS role, product_ex_id, name, position, change, revenue FROM c
+UNION ALL
+SELECT 'FALLER', product_ex_id, name, position, change, revenue FROM f
+"""
+
+LEMMATIZE_TERMS_SQL = PRODUCT_TERMS_SQL.replace(
+    "\nSELECT product_ex_id, CAST(part AS INTEGER) AS part,", "\n, terms AS (\nSELECT product_ex_id, CAST(part AS INTEGER) AS part,", 1
+) + """
+), lex AS (SELECT form, min(lemma) AS lemma FROM lexicon GROUP BY form)
+SELECT t.product_ex_id, t.part, t.term, coalesce(l.lemma, t.term) AS lemma, t.revenue
+FROM terms t LEFT JOIN lex l ON t.term = l.form
+"""
+
+LOCALIZE_ORDERS_SQL = SALES_CTE + r"""
+, z AS (
+    SELECT p.id, timezone('UTC', p."timestamp") AS ts,
+           CASE WHEN cz.zone_label IS NULL
+                  OR regexp_replace(regexp_extract(cz.zone_label, '\(([^)]*)\)', 1), '\s', '', 'g') = '' THEN 'UTC'
+                ELSE regexp_replace(regexp_extract(cz.zone_label, '\(([^)]*)\)', 1), '\s', '', 'g') END AS zone
+    FROM paid p LEFT JOIN country_zones cz ON p.billing_address_country = cz.country
+), o AS (
+    SELECT *,
+           coalesce(TRY_CAST(nullif(regexp_extract(zone, '([+-])(\d{1,2})(?::?(\d{2}))?$', 2), '') AS INTEGER), 0) * 3600
+           + coalesce(TRY_CAST(nullif(regexp_extract(zone, '([+-])(\d{1,2})(?::?(\d{2}))?$', 3), '') AS INTEGER), 0) * 60
+             AS magnitude,
+           regexp_extract(zone, '([+-])(\d{1,2})(?::?(\d{2}))?$', 1) AS sign
+    FROM z
+)
+SELECT id, ts AS "timestamp", zone,
+       ts + to_seconds(CASE WHEN sign = '-' THEN -magnitude ELSE magnitude END) AS local_time,
+       CAST(greatest(floor(date_diff('microsecond', ts, TIMESTAMP '2024-12-30') / 3600000000.0), 0) AS BIGINT)
+           AS age_hours
+FROM o
+"""
+
+FEED_CTE = r"""
+WITH rows AS (
+    SELECT DISTINCT ON (feed_row) * FROM order_feed ORDER BY feed_row
+), t AS (
+    SELECT feed_row,
+           "timestamp" AS raw_timestamp, qty AS raw_qty,
+           line_value_excluding_tax AS raw_excl, line_value_including_tax AS raw_incl,
+           nullif(trim(id, ' ' || chr(9)), '') AS id,
+           nullif(trim(order_id, ' ' || chr(9)), '') AS order_id,
+           nullif(trim(customer_id, ' ' || chr(9)), '') AS customer_id,
+           nullif(trim(product_ex_id, ' ' || chr(9)), '') AS product_ex_id,
+           nullif(trim(qty, ' ' || chr(9)), '') AS qty_t,
+           nullif(trim("timestamp", ' ' || chr(9)), '') AS ts_t,
+           upper(nullif(trim(status, ' ' || chr(9)), '')) AS status,
+           nullif(trim(line_value_excluding_tax, ' ' || chr(9)), '') AS excl_t,
+           nullif(trim(line_value_including_tax, ' ' || chr(9)), '') AS incl_t,
+           upper(nullif(trim(currency, ' ' || chr(9)), '')) AS currency,
+           lower(nullif(trim(customer_email_address, ' ' || chr(9)), '')) AS customer_email_address,
+           upper(nullif(trim(billing_address_country, ' ' || chr(9)), '')) AS billing_address_country
+    FROM rows
+), p AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(qty_t, '-?[0-9]+') THEN TRY_CAST(qty_t AS BIGINT) END AS qty_v,
+           CASE WHEN regexp_full_match(ts_t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                     THEN try_strptime(ts_t, '%Y-%m-%d %H:%M:%S')
+                WHEN regexp_full_match(ts_t, '[0-9]+') AND TRY_CAST(ts_t AS BIGINT) <= 9223372036854775
+                     THEN epoch_ms(TRY_CAST(ts_t AS BIGINT)) END AS ts_v,
+           CASE WHEN regexp_full_match(excl_t, '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(excl_t AS DECIMAL(18,2)) END
+               AS excl_v,
+           CASE WHEN regexp_full_match(incl_t, '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(incl_t AS DECIMAL(18,2)) END
+               AS incl_v
+    FROM t
+), checked AS (
+    SELECT *,
+           id IS NULL AS bad_id,
+           ts_v IS NULL AS bad_ts,
+           qty_t IS NOT NULL AND (qty_v IS NULL OR qty_v < 1) AS bad_qty,
+           excl_t IS NOT NULL AND (excl_v IS NULL OR excl_v < 0) AS bad_excl,
+           incl_t IS NOT NULL AND (incl_v IS NULL OR incl_v < 0) AS bad_incl
+    FROM p
+)
+"""
+
+CONFORM_ORDER_FEED_SQL = FEED_CTE + """
+SELECT feed_row, id, order_id, customer_id, product_ex_id, qty_v AS qty, ts_v AS "timestamp", status,
+       excl_v AS line_value_excluding_tax, incl_v AS line_value_including_tax,
+       currency, customer_email_address, billing_address_country
+FROM checked WHERE NOT (bad_id OR bad_ts OR bad_qty OR bad_excl OR bad_incl)
+"""
+
+ORDER_FEED_REJECTS_SQL = FEED_CTE + """
+SELECT feed_row,
+       list_filter([CASE WHEN bad_id THEN 'id' END, CASE WHEN bad_ts THEN 'timestamp' END,
+                    CASE WHEN bad_qty THEN 'qty' END, CASE WHEN bad_excl THEN 'line_value_excluding_tax' END,
+                    CASE WHEN bad_incl THEN 'line_value_including_tax' END], lambda x: x IS NOT NULL) AS reasons,
+       raw_timestamp, raw_qty, raw_excl, raw_incl
+FROM checked WHERE bad_id OR bad_ts OR bad_qty OR bad_excl OR bad_incl
+"""
+
+ORDER_FEED_PROFILE_SQL = FEED_CTE + """
+, counts AS (
+    SELECT count(*) AS n,
+           count(id) AS p_id, count(order_id) AS p_order_id, count(customer_id) AS p_customer_id,
+           count(product_ex_id) AS p_product_ex_id, count(qty_t) AS p_qty, count(ts_t) AS p_ts,
+           count(status) AS p_status, count(excl_t) AS p_excl, count(incl_t) AS p_incl, count(currency) AS p_currency,
+           count(customer_email_address) AS p_email, count(billing_address_country) AS p_country,
+           count(*) FILTER (WHERE qty_v >= 1) AS k_qty, count(ts_v) AS k_ts,
+           count(*) FILTER (WHERE excl_v >= 0) AS k_excl, count(*) FILTER (WHERE incl_v >= 0) AS k_incl
+    FROM checked
+), fields AS (
+    SELECT 'id' AS field, n, p_id AS present, p_id AS parsed FROM counts
+    UNION ALL SELECT 'order_id', n, p_order_id, p_order_id FROM counts
+    UNION ALL SELECT 'customer_id', n, p_customer_id, p_customer_id FROM counts
+    UNION ALL SELECT 'product_ex_id', n, p_product_ex_id, p_product_ex_id FROM counts
+    UNION ALL SELECT 'qty', n, p_qty, k_qty FROM counts
+    UNION ALL SELECT 'timestamp', n, p_ts, k_ts FROM counts
+    UNION ALL SELECT 'status', n, p_status, p_status FROM counts
+    UNION ALL SELECT 'line_value_excluding_tax', n, p_excl, k_excl FROM counts
+    UNION ALL SELECT 'line_value_including_tax', n, p_incl, k_incl FROM counts
+    UNION ALL SELECT 'currency', n, p_currency, p_currency FROM counts
+    UNION ALL SELECT 'customer_email_address', n, p_email, p_email FROM counts
+    UNION ALL SELECT 'billing_address_country', n, p_country, p_country FROM counts
+)
+SELECT field, n AS rows, present, parsed, present - parsed AS failed FROM fields
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "land_order_lines": LAND_ORDER_LINES_SQL,
     "land_users": LAND_USERS_SQL,
@@ -546,4 +843,25 @@ REFERENCE_SQL: dict[str, str] = {
     "centred_moving_average": CENTRED_MOVING_AVERAGE_SQL,
     "linear_trend": LINEAR_TREND_SQL,
     "detrend": DETREND_SQL,
+    "seasonal_fit": SEASONAL_FIT_SQL,
+    "weekly_forecast": WEEKLY_FORECAST_SQL,
+    "prediction_intervals": PREDICTION_INTERVALS_SQL,
+    "weekday_forecast": WEEKDAY_FORECAST_SQL,
+    "forecast_rank": FORECAST_RANK_SQL,
+    "year_over_year": YEAR_OVER_YEAR_SQL,
+    "quarter_outlook": QUARTER_OUTLOOK_SQL,
+    "segment_shares": SEGMENT_SHARES_SQL,
+    "purchase_cadence": PURCHASE_CADENCE_SQL,
+    "segment_product_reach": SEGMENT_PRODUCT_REACH_SQL,
+    "segment_top_products": SEGMENT_TOP_PRODUCTS_SQL,
+    "segment_leading_purchase": SEGMENT_LEADING_PURCHASE_SQL,
+    "climber_and_faller": CLIMBER_AND_FALLER_SQL,
+    "lemmatize_terms": LEMMATIZE_TERMS_SQL,
+    "localize_orders": LOCALIZE_ORDERS_SQL,
+    "conform_order_feed": CONFORM_ORDER_FEED_SQL,
+    "order_feed_rejects": ORDER_FEED_REJECTS_SQL,
+    "order_feed_profile": ORDER_FEED_PROFILE_SQL,
+    "land_order_lines_stream": LAND_ORDER_LINES_SQL,
+    "weekly_sales_stream": WEEKLY_SALES_SQL,
+    "customer_spend_stream": CUSTOMER_SPEND_SQL,
 }

@@ -38,6 +38,8 @@ REASON_FIELDS = ("id", "timestamp", "qty", "line_value_excluding_tax", "line_val
 INTEGER_TEXT = r"^-?[0-9]+$"
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 EPOCH_MILLIS_TEXT = r"^[0-9]+$"
+# Largest epoch-millisecond value a timestamp (microseconds in a long) can hold.
+MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 PRICE_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 
 
@@ -57,6 +59,7 @@ def _parse_qty(text: Column) -> tuple[Column, Column]:
 def _parse_timestamp(text: Column) -> tuple[Column, Column]:
     patterned = F.when(text.rlike(DATETIME_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
     millis = F.when(text.rlike(EPOCH_MILLIS_TEXT), text.try_cast("bigint"))
+    millis = F.when(millis <= F.lit(MAX_EPOCH_MILLIS), millis)
     value = F.coalesce(patterned, F.when(millis.isNotNull(), F.timestamp_millis(millis)))
     return value, value.isNotNull()
 
