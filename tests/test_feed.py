@@ -72,3 +72,14 @@ def test_sample_feed_partitions(spark, small_dir):
     a = jobs.conform_order_feed(spark, small_dir).count()
     r = jobs.order_feed_rejects(spark, small_dir).count()
     assert a + r == n
+
+
+def test_sql_views_are_dropped_after_the_query(spark, small_dir):
+    from tillwise import jobs
+
+    before = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    result = jobs.shop_sql_views(spark, small_dir)
+    after = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    assert before == after
+    assert result.count() > 0
+    assert set(result.columns) == {"category", "week_date", "orders", "customers", "revenue"}

@@ -806,6 +806,97 @@ ORDER_FEED_PROFILE_SQL = FEED_CTE + """
 SELECT field, n AS rows, present, parsed, present - parsed AS failed FROM fields
 """
 
+
+WEEK_PROGRESS_SQL = SEASONAL_CTE + """
+, booked AS (
+    SELECT CAST("timestamp" AS DATE) AS day_date, CAST(sum(total_value) AS DOUBLE) AS booked
+    FROM sales WHERE "timestamp" >= TIMESTAMP '2024-12-30' GROUP BY 1
+), prog AS (
+    SELECT w.weekday, w.day_date, w.day_forecast,
+           CASE WHEN CAST(w.day_date AS TIMESTAMP) < TIMESTAMP '2024-12-30' THEN coalesce(b.booked, 0.0) END AS actual
+    FROM weekday w LEFT JOIN booked b USING (day_date)
+)
+SELECT weekday, day_date, day_forecast, actual, actual - day_forecast AS delta,
+       coalesce(sum(actual) OVER (), 0.0) AS week_actual,
+       sum(coalesce(actual, day_forecast)) OVER () AS week_blended
+FROM prog
+"""
+
+YEAR_CHART_SQL = SEASONAL_CTE + """
+, actual AS (
+    SELECT week_date, CAST(revenue AS DOUBLE) AS actual, CAST(NULL AS DOUBLE) AS forecast,
+           CAST(NULL AS DOUBLE) AS lower, CAST(NULL AS DOUBLE) AS upper
+    FROM dense ORDER BY week_date DESC LIMIT 26
+), chart AS (
+    SELECT * FROM actual
+    UNION ALL
+    SELECT week_date, NULL, forecast, lower, upper FROM bands WHERE h <= 52 - (SELECT count(*) FROM actual)
+)
+SELECT CAST(row_number() OVER (ORDER BY week_date) AS INTEGER) AS point, week_date, actual, forecast, lower, upper
+FROM chart
+"""
+
+SALES_KPI_SECTION_SQL = DENSE_WEEKS_CTE + f"""
+, trail AS (
+    SELECT CAST(coalesce(sum(total_value) FILTER (WHERE "timestamp" >= {T} - INTERVAL 1 YEAR), 0) AS DECIMAL(38,2))
+               AS total_sales,
+           CAST(coalesce(sum(total_value) FILTER (WHERE "timestamp" >= {T} - INTERVAL 24 HOUR), 0) AS DECIMAL(38,2))
+               AS yesterday_sales,
+           count(DISTINCT order_id) FILTER (WHERE "timestamp" >= {T} - INTERVAL 24 HOUR) AS o1,
+           count(DISTINCT order_id) FILTER (WHERE "timestamp" >= {T} - INTERVAL 7 DAY) AS o7,
+           coalesce(sum(total_value) FILTER (WHERE "timestamp" >= {T} - INTERVAL 7 DAY), 0) AS r7
+    FROM sales
+), daily AS (
+    SELECT CAST(coalesce(round(avg(revenue), 2), 0) AS DECIMAL(38,2)) AS last_7_days_average_sales
+    FROM (SELECT CAST("timestamp" AS DATE) AS day, sum(total_value) AS revenue
+          FROM sales WHERE "timestamp" >= {T} - INTERVAL 7 DAY GROUP BY 1)
+), last_week AS (
+    SELECT orders, customers, revenue, CAST(coalesce(round(revenue / nullif(orders, 0), 2), 0) AS DECIMAL(38,2)) AS aov
+    FROM dense WHERE week_date = DATE '2024-12-23'
+), new_customers AS (
+    SELECT count(*) AS n FROM (SELECT customer_id, min("timestamp") AS f FROM sales GROUP BY 1)
+    WHERE f >= TIMESTAMP '2024-12-23' AND f < TIMESTAMP '2024-12-30'
+), yearly AS (
+    SELECT CAST(coalesce(round(sum(revenue) / nullif(sum(orders), 0), 2), 0) AS DECIMAL(38,2)) AS aov FROM dense
+)
+SELECT t.total_sales, t.yesterday_sales,
+       CAST(coalesce(round(t.yesterday_sales / nullif(t.o1, 0), 2), 0) AS DECIMAL(38,2)) AS yesterday_aov,
+       CAST(coalesce(round(t.r7 / nullif(t.o7, 0), 2), 0) AS DECIMAL(38,2)) AS last_7_days_aov,
+       d.last_7_days_average_sales,
+       w.orders AS last_week_orders, w.customers AS last_week_customers, w.aov AS last_week_aov,
+       w.revenue AS last_week_sales, n.n AS last_week_new_customers, y.aov AS last_year_aov
+FROM trail t, daily d, last_week w, new_customers n, yearly y
+"""
+
+SEGMENT_HISTORY_SQL = VALUE_SEGMENTS_CTE + f"""
+, points AS (
+    SELECT k, {T} - INTERVAL (7 * k) DAY AS point FROM (SELECT unnest(generate_series(1, 9)) AS k)
+), before AS (
+    SELECT p.k, p.point, s.customer_id, sum(s.total_value) AS spend
+    FROM points p JOIN sales s ON s."timestamp" < p.point
+    GROUP BY p.k, p.point, s.customer_id
+), past AS (
+    SELECT *, CASE WHEN count(*) OVER (PARTITION BY k) = 1 THEN 0.0
+                   ELSE (rank() OVER (PARTITION BY k ORDER BY spend) - 1) / (count(*) OVER (PARTITION BY k) - 1.0)
+              END AS pr
+    FROM before
+), counted AS (
+    SELECT k, CASE WHEN pr > 0.75 THEN 'HIGH_VALUE' WHEN pr < 0.25 THEN 'LOW_VALUE' ELSE 'AVERAGE_VALUE' END AS segment,
+           count(*) AS members
+    FROM past JOIN status USING (customer_id) WHERE status.active GROUP BY 1, 2
+), now AS (
+    SELECT 0 AS k, segment, count(*) AS members FROM members GROUP BY segment
+), grid AS (
+    SELECT s.segment, p.k, p.point
+    FROM (SELECT unnest(['HIGH_VALUE', 'AVERAGE_VALUE', 'LOW_VALUE']) AS segment) s
+    CROSS JOIN (SELECT 0 AS k, {T} AS point UNION ALL SELECT k, point FROM points) p
+)
+SELECT g.segment, g.point, CAST(coalesce(c.members, n.members, 0) AS BIGINT) AS members
+FROM grid g
+LEFT JOIN counted c ON c.k = g.k AND c.segment = g.segment AND g.k > 0
+LEFT JOIN now n ON n.segment = g.segment AND g.k = 0
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "land_order_lines": LAND_ORDER_LINES_SQL,
     "land_users": LAND_USERS_SQL,
@@ -864,4 +955,8 @@ REFERENCE_SQL: dict[str, str] = {
     "land_order_lines_stream": LAND_ORDER_LINES_SQL,
     "weekly_sales_stream": WEEKLY_SALES_SQL,
     "customer_spend_stream": CUSTOMER_SPEND_SQL,
+    "week_progress": WEEK_PROGRESS_SQL,
+    "year_chart": YEAR_CHART_SQL,
+    "sales_kpi_section": SALES_KPI_SECTION_SQL,
+    "segment_history": SEGMENT_HISTORY_SQL,
 }
