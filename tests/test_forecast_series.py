@@ -67,3 +67,32 @@ def test_year_chart_has_52_distinct_points(spark):
     assert [r.point for r in chart] == list(range(1, 53))
     assert len({r.week_date for r in chart}) == 52
     assert sum(r.actual is not None for r in chart) == 10
+
+
+def test_null_series_key_is_its_own_series(spark):
+    a = weeks_frame(spark, [5, 50, 20, 80]).selectExpr("CAST(NULL AS STRING) AS series", "*")
+    b = weeks_frame(spark, [100, 90, 95, 70]).selectExpr("'b' AS series", "*")
+    t = datetime(2024, 2, 5, tzinfo=timezone.utc)
+    both = fc.prediction_intervals(a.unionByName(b), t, by=["series"]).collect()
+    alone = fc.prediction_intervals(a.drop("series"), t).collect()
+    mine = sorted((r.h, r.forecast, r.lower, r.upper) for r in both if r.series is None)
+    assert mine == sorted((r.h, r.forecast, r.lower, r.upper) for r in alone)
+    assert len(mine) == 52
+
+
+def test_category_forecast_equals_per_category_runs(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from tillwise import jobs
+    from tillwise.plans import kpis
+
+    t = datetime(2024, 12, 30, tzinfo=timezone.utc)
+    s = jobs.categorised_sales(spark, odd_dir, t)
+    both = jobs.category_weekly_forecast(spark, odd_dir, t).collect()
+    cats = [None, sorted({r.category for r in both if r.category is not None})[0]]
+    for cat in cats:
+        part = s.where(F.col("category").isNull() if cat is None else F.col("category") == cat)
+        weeks = kpis.dense_weeks(part, t)
+        alone = sorted((r.h, r.forecast, r.lower, r.upper) for r in fc.prediction_intervals(weeks, t).collect())
+        mine = sorted((r.h, r.forecast, r.lower, r.upper) for r in both if r.category == cat)
+        assert mine == alone, cat

@@ -29,6 +29,24 @@ def with_scalars(df: DataFrame, *one_row: DataFrame) -> DataFrame:
     return reduce(lambda acc, r: acc.crossJoin(F.broadcast(r)), one_row, df)
 
 
+def key_join(left: DataFrame, right: DataFrame, keys, how: str = "inner", extra=()) -> DataFrame:
+    """Join on series keys that may be null (a null key matches a null key) and on ``extra`` keys.
+
+    The output has ``left``'s key columns once.  Without any key the right
+    side must be a single-row aggregate and is attached to every row.
+    """
+    keys, extra = list(keys), list(extra)
+    on = keys + extra
+    if not on:
+        return with_scalars(left, right)
+    renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in on else F.col(c) for c in right.columns])
+    cond = reduce(
+        lambda acc, c: acc & c,
+        [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys] + [F.col(e) == F.col(f"_rk_{e}") for e in extra],
+    )
+    return left.join(renamed, cond, how).drop(*[f"_rk_{c}" for c in on])
+
+
 def combine_rows(*one_row: DataFrame) -> DataFrame:
     """One row holding the columns of several single-row aggregates."""
     first, *rest = one_row

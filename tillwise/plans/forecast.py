@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import lit_date, lit_ts, money_sum, round2
 from ..functions.time import add_months_date, as_instant, fiscal_year_start, midnight_of, monday_of
+from ..operators.assembly import key_join
 
 # z-score of the two-sided 80% normal band.
 Z_80 = 1.28
@@ -80,7 +81,7 @@ def detrend(weeks: DataFrame, by=(), trend: DataFrame | None = None) -> DataFram
     keys = _keys(by)
     trend = trend if trend is not None else linear_trend(weeks, keys)
     s = indexed_series(weeks, keys)
-    s = s.join(F.broadcast(trend), keys, "inner") if keys else s.crossJoin(F.broadcast(trend))
+    s = key_join(s, trend, keys)
     t = F.col("m") * F.col("x") + F.col("b")
     s = s.withColumn("trend", t).withColumn("residual", F.col("y") - F.col("trend"))
     whole = Window.partitionBy(*keys)
@@ -134,7 +135,7 @@ def weekly_forecast(weeks: DataFrame, as_of=None, horizon: int = 52, by=(), fit:
     steps = fit.trend.select(*keys, "n", "m", "b", h)
     steps = steps.withColumn("week_date", F.date_add(lit_date(start), (F.col("h") - 1) * 7))
     steps = steps.withColumn("iso_week", F.weekofyear("week_date").cast("int"))
-    steps = steps.join(fit.seasons(), [*keys, "iso_week"], "left")
+    steps = key_join(steps, fit.seasons(), keys, "left", extra=["iso_week"])
     raw = F.col("m") * (F.col("n") + F.col("h")) + F.col("b") + F.coalesce(F.col("season"), F.lit(0.0))
     return steps.select(
         *keys,
@@ -152,7 +153,7 @@ def prediction_intervals(
     fit = fit or Fit(weeks, by)
     keys = fit.keys
     f = weekly_forecast(weeks, as_of, horizon, keys, fit)
-    f = f.join(fit.sigma(), keys, "inner") if keys else f.crossJoin(fit.sigma())
+    f = key_join(f, fit.sigma(), keys)
     h = F.col("h").cast("double")
     d = F.lit(z) * F.col("sigma") * F.sqrt(h * (F.lit(1.0) + h / F.col("n")))
     return f.select(
@@ -182,7 +183,7 @@ def year_chart(weeks: DataFrame, bands: DataFrame, points: int = 52, actual_poin
         )
     )
     k = actual.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
-    fc = bands.join(k, keys, "left") if keys else bands.crossJoin(k)
+    fc = key_join(bands, k, keys, "left")
     fc = fc.where(F.col("h") <= F.lit(points) - F.coalesce(F.col("_k"), F.lit(0))).select(
         *keys, "week_date", F.lit(None).cast("double").alias("actual"), "forecast", "lower", "upper"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, lit_date, lit_ts, money_ratio, money_sum
+from ..operators.assembly import key_join
 from ..functions.time import as_instant, latest_complete_week, midnight_of, minus_years
 
 WEEK_MEASURES = ("orders", "customers", "items", "revenue", "products")
@@ -119,7 +120,7 @@ def dense_weeks(
     spine = firsts.select(
         *keys, F.explode(F.sequence(start, hi, F.expr("INTERVAL 7 DAYS"))).alias("week_date")
     )
-    filled = spine.join(weekly, [*keys, "week_date"], "left")
+    filled = key_join(spine, weekly, keys, "left", extra=["week_date"])
     return filled.select(
         *keys,
         "week_date",
