@@ -58,3 +58,12 @@ def test_result_does_not_depend_on_partitioning(ties):
     a = {r.key: r.position for r in exact_rank(ties.repartition(7), order, ranges=5).collect()}
     b = {r.key: r.position for r in exact_rank(ties.coalesce(1), order, ranges=3).collect()}
     assert a == b
+
+
+def test_null_group_is_ranked(spark):
+    rows = [(f"k{i}", None if i % 3 == 0 else "a", i % 5) for i in range(60)]
+    df = spark.createDataFrame(rows, "key string, g string, v int")
+    got = {r.key: r.position for r in exact_rank(df, [asc("v"), asc("key")], partition_by=["g"], ranges=4).collect()}
+    w = Window.partitionBy("g").orderBy("v", "key")
+    want = {r.key: r.p for r in df.select("key", F.row_number().over(w).alias("p")).collect()}
+    assert got == want

@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .assembly import key_join
+
 
 @dataclass(frozen=True)
 class Key:
@@ -61,11 +63,12 @@ def _single_task_limit(df: DataFrame) -> int:
     return int(value) if value is not None else SINGLE_TASK_BYTES
 
 
-def _attach(df: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join a bounded per-group frame (one row per group or range) to ``df``."""
-    if keys:
-        return df.join(F.broadcast(small), keys, how)
-    return df.crossJoin(F.broadcast(small))
+def _attach(df: DataFrame, small: DataFrame, keys: list[str], how: str = "inner", extra=()) -> DataFrame:
+    """Join a per-group frame of at most a few rows per group (edges, range offsets) to ``df``.
+
+    Group keys compare null-safely, so a null group is ranked like any other.
+    """
+    return key_join(df, small, keys, how, extra=extra)
 
 
 def exact_rank(
@@ -124,7 +127,7 @@ def exact_rank(
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_total"),
     )
-    ranked = tagged.join(F.broadcast(offsets), [*keys, "_range"], "inner")
+    ranked = _attach(tagged, offsets, keys, "inner", extra=["_range"])
 
     inner = Window.partitionBy(*keys, "_range").orderBy(*[k.sort() for k in order])
     if weight:
@@ -177,4 +180,4 @@ def percent_rank_exact(
     )
     pr = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (F.col("_n") - 1))
     ranked = ranked.select(*keys, column, pr.cast("double").alias(out))
-    return df.join(ranked, [*keys, column], "left")
+    return key_join(df, ranked, keys, "left", extra=[column])
