@@ -42,7 +42,7 @@ def localize_orders(sales: DataFrame, zones: DataFrame, as_of=None) -> DataFrame
     """
     t = as_instant(as_of)
     z = zones.select(F.col("country").alias("_country"), "zone_label")
-    joined = sales.join(F.broadcast(z), sales["billing_address_country"] == z["_country"], "left")
+    joined = sales.join(z, sales["billing_address_country"] == z["_country"], "left")
     joined = joined.withColumn("zone", zone_of("zone_label"))
     local = F.timestamp_add("SECOND", offset_seconds("zone"), F.col("timestamp").cast("timestamp_ntz"))
     age = F.floor((F.unix_micros(lit_ts(t)) - F.unix_micros("timestamp")) / F.lit(3_600_000_000))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import lit_date, lit_ts, money_sum, round2
 from ..functions.time import add_months_date, as_instant, fiscal_year_start, midnight_of, monday_of
-from ..operators.assembly import key_join
+from ..operators.assembly import key_join, with_scalars
 
 # z-score of the two-sided 80% normal band.
 Z_80 = 1.28
@@ -247,7 +247,7 @@ def weekday_forecast(sales: DataFrame, forecast: DataFrame, as_of=None, weeks_ba
     out = days.join(shares, "weekday", "left").withColumn(
         "share_revenue", F.coalesce(F.col("share_revenue"), F.lit(0)).cast("decimal(38,2)")
     )
-    out = out.crossJoin(F.broadcast(f1))
+    out = with_scalars(out, f1)
     total = F.sum(F.col("share_revenue")).over(Window.partitionBy()).cast("double")
     day = F.when(total == 0, F.lit(0.0)).otherwise(
         round2(F.col("share_revenue").cast("double") * F.col("_f1") / total)
@@ -295,7 +295,7 @@ def year_over_year(weeks: DataFrame, seasonal: DataFrame, weekday: DataFrame, as
     s = weeks.where(F.col("week_date") == lit_date(w)).select(F.col("revenue").cast("double").alias("last_year_sales"))
     f = seasonal.where(F.col("week_date") == lit_date(w)).select(F.col("fitted").alias("last_year_fitted"))
     wf = weekday.agg(F.first("week_forecast").alias("week_forecast"))
-    out = base.join(s, how="left").join(f, how="left").crossJoin(wf)
+    out = with_scalars(base.join(s, how="left").join(f, how="left"), wf)
     sales_growth = F.when(
         F.col("last_year_sales") != 0,
         round2((F.col("week_forecast") - F.col("last_year_sales")) / F.col("last_year_sales")) * 100,
@@ -316,10 +316,10 @@ def year_over_year(weeks: DataFrame, seasonal: DataFrame, weekday: DataFrame, as
 def forecast_rank(recent: DataFrame, weekday: DataFrame, n: int = 20) -> DataFrame:
     """``min(1 + #recent revenues above the week forecast, n)``."""
     wf = weekday.agg(F.first("week_forecast").alias("week_forecast"))
-    above = recent.crossJoin(F.broadcast(wf)).agg(
+    above = with_scalars(recent, wf).agg(
         F.count_if(F.col("revenue").cast("double") > F.col("week_forecast")).alias("_above")
     )
-    return wf.crossJoin(above).select(
+    return with_scalars(wf, above).select(
         "week_forecast", F.least(F.lit(1) + F.col("_above"), F.lit(n)).cast("int").alias("position")
     )
 
