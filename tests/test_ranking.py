@@ -67,3 +67,15 @@ def test_null_group_is_ranked(spark):
     w = Window.partitionBy("g").orderBy("v", "key")
     want = {r.key: r.p for r in df.select("key", F.row_number().over(w).alias("p")).collect()}
     assert got == want
+
+
+def test_heavy_tie_on_leading_key_is_split_and_exact(spark):
+    # a third of the rows share one leading value
+    rows = [(f"k{i:04d}", 7 if i % 3 == 0 else i % 50, float(i % 13), "x") for i in range(900)]
+    df = spark.createDataFrame(rows, "key string, q int, r double, g string")
+    order = [desc("q"), desc("r"), asc("key")]
+    ranked = exact_rank(df, order, ranges=6)
+    got = {r.key: r.position for r in ranked.collect()}
+    w = Window.orderBy(F.col("q").desc_nulls_last(), F.col("r").desc(), F.col("key").asc())
+    want = {r.key: r.p for r in df.select("key", F.row_number().over(w).alias("p")).collect()}
+    assert got == want

@@ -76,3 +76,38 @@ def test_weekly_and_customer_streams_equal_batch(spark, small_dir, scratch):
     assert ok, msg
     ok, msg = rows_equal(spend.result().collect(), customers.customer_spend(s).collect())
     assert ok, msg
+
+
+def test_weekly_stream_applies_corrections_and_ignores_stale_versions(spark, scratch):
+    from datetime import datetime, timezone
+    from decimal import Decimal
+
+    from tillwise.sources.tables import conform
+
+    def lines(rows):
+        # made-up order lines for the test: (id, customer, status, timestamp, updated)
+        data = [
+            (i, "o-" + i, c, "p1", 1, ts, st, Decimal("10.00"), Decimal("12.00"), up, up)
+            for i, c, st, ts, up in rows
+        ]
+        df = spark.createDataFrame(
+            data,
+            "id string, order_id string, customer_id string, product_ex_id string, qty bigint, timestamp timestamp, "
+            "status string, line_value_excluding_tax decimal(18,2), line_value_including_tax decimal(18,2), "
+            "created timestamp, updated timestamp",
+        )
+        return conform(df, "order_lines")
+
+    utc = timezone.utc
+    w1 = datetime(2024, 6, 4, 10, tzinfo=utc)
+    w2 = datetime(2024, 6, 12, 10, tzinfo=utc)
+    users = conform(spark.createDataFrame([("u1",)], "user_id string"), "users")
+    job = refresh.WeeklySalesRefresh(spark, os.path.join(scratch, "w"), users)
+    job.handle(lines([("a", "u1", "PAID", w1, w1), ("b", "u1", "PAID", w2, w2)]), 0)
+    before = {r.week_date.isoformat(): r.revenue for r in job.result().collect()}
+    assert before == {"2024-06-03": 12, "2024-06-10": 12}
+    later = datetime(2024, 6, 20, tzinfo=utc)
+    stale = datetime(2024, 6, 1, tzinfo=utc)
+    job.handle(lines([("a", "u1", "RETURNED", w1, later), ("b", "u1", "CANCELLED", w2, stale)]), 1)
+    after = {r.week_date.isoformat(): r.revenue for r in job.result().collect()}
+    assert after == {"2024-06-10": 12}

@@ -119,6 +119,9 @@ def exact_rank(
         "_range", F.when(F.col(lead.column).isNull(), null_range).otherwise(by_value)
     ).drop("_edges")
 
+    if len(order) > 1 and _orderable_number(df, order[1].column):
+        tagged = _split_tied_ranges(tagged, keys, lead, order[1], n_ranges, null_range)
+
     counts = tagged.groupBy(*keys, "_range").agg(F.sum(w).alias("_cnt"))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -142,6 +145,41 @@ def exact_rank(
     return ranked.drop("_range", "_offset", "_total")
 
 
+def _orderable_number(df: DataFrame, column: str) -> bool:
+    from pyspark.sql import types as T
+
+    dtype = df.schema[column].dataType
+    return isinstance(dtype, (T.NumericType, T.DateType, T.TimestampType))
+
+
+def _split_tied_ranges(tagged: DataFrame, keys: list[str], lead: Key, second: Key, n_ranges: int, null_range) -> DataFrame:
+    """Split ranges that hold a single leading value by value ranges of the second key.
+
+    A leading value shared by a large share of the rows would otherwise put
+    all of them into one window task.  Inside such a range the order is
+    decided by the second key, so sub-ranges of it keep the ranks exact.
+    ``_range`` becomes one number ordered by (range, sub-range).
+    """
+    second_value = F.col(second.column).cast("double")
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    stats = tagged.groupBy(*keys, "_range").agg(
+        F.min(lead.column).alias("_lo"),
+        F.max(lead.column).alias("_hi"),
+        F.percentile_approx(second_value, probs, 10000).alias("_sub_edges"),
+    )
+    single = (F.col("_range") == null_range) | F.col("_lo").eqNullSafe(F.col("_hi"))
+    stats = stats.select(*keys, "_range", F.when(single, F.col("_sub_edges")).alias("_sub_edges"))
+    tagged = _attach(tagged, stats, keys, "inner", extra=["_range"])
+    below = F.coalesce(F.size(F.filter(F.col("_sub_edges"), lambda e: e < second_value)), F.lit(0))
+    by_value = below if second.ascending else F.lit(n_ranges) - below
+    sub_null = F.lit(n_ranges + 1) if second.nulls_last else F.lit(-1)
+    sub = F.when(F.col("_sub_edges").isNull(), F.lit(0)).when(
+        F.col(second.column).isNull(), sub_null
+    ).otherwise(by_value)
+    width = n_ranges + 3
+    return tagged.withColumn("_range", F.col("_range").cast("long") * width + sub + 1).drop("_sub_edges")
+
+
 def _window_rank(df, order, out, method, keys, count_col, weight) -> DataFrame:
     """The same positions from one window per group, for inputs known to be small."""
     w = Window.partitionBy(*keys).orderBy(*[k.sort() for k in order])

@@ -158,8 +158,8 @@ def report_document(
         _row(customers.health, "health"),
         _rows(customers.report(), "segments", "segment"),
         _rows(table, "movers", F.struct(kind_order, F.col("position"))),
-        _row(pair.where(F.col("role") == "CLIMBER").drop("role"), "climber"),
-        _row(pair.where(F.col("role") == "FALLER").drop("role"), "faller"),
+        _row(pair.where(F.col("role") == "CLIMBER"), "climber"),
+        _row(pair.where(F.col("role") == "FALLER"), "faller"),
         _rows(prod.subscription_opportunities(sales, products, as_of), "subscriptions", "position"),
         _rows(words, "words", "lemma"),
     ]
