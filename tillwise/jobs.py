@@ -454,3 +454,16 @@ def report_refresh_stream(spark, data_dir, root: str | None = None, files_per_ba
     )
     job.run(table_source(data_dir, "order_lines"), files_per_batch)
     return job.latest()
+
+
+# --- further shop views ------------------------------------------------------------------
+
+
+def category_movers(spark, data_dir, as_of=None, k: int = 5):
+    """This week's top products per category with their change against the week before."""
+    return products_plan.category_movers(sales(spark, data_dir, as_of), table(spark, data_dir, "products"), as_of, k)
+
+
+def customer_cohorts(spark, data_dir, as_of=None):
+    """Monthly retention of customers grouped by the month of their first purchase."""
+    return customers.customer_cohorts(sales(spark, data_dir, as_of))

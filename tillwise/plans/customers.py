@@ -183,3 +183,26 @@ def customer_facts(sales: DataFrame, as_of=None, cap_years: int = 5) -> DataFram
     loyalty = customer_loyalty(sales, facts, as_of)
     return facts.join(loyalty, "customer_id")
 
+
+
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase, followed month by month.
+
+    One row per cohort month and months since it (0 = the first month) with
+    at least one sale: the cohort's size, how many of its customers bought in
+    that month, and their revenue.  The per-customer first month is joined
+    back to the sales on ``customer_id``; the result is grouped per
+    (cohort, month) after a per-(customer, month) reduction.
+    """
+    month = F.trunc(F.to_date("timestamp"), "month")
+    per_month = sales.groupBy("customer_id", month.alias("month")).agg(money_sum("total_value").alias("revenue"))
+    firsts = per_month.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    sizes = firsts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    joined = per_month.join(firsts, "customer_id")
+    offset = (F.months_between("month", "cohort")).cast("int")
+    grid = joined.groupBy("cohort", offset.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), money_sum("revenue").alias("revenue")
+    )
+    return grid.join(sizes, "cohort").select(
+        F.col("cohort").alias("cohort_month"), "months_since", "cohort_customers", "active_customers", "revenue"
+    )

@@ -897,6 +897,44 @@ LEFT JOIN counted c ON c.k = g.k AND c.segment = g.segment AND g.k > 0
 LEFT JOIN now n ON n.segment = g.segment AND g.k = 0
 """
 
+
+CATEGORY_MOVERS_SQL = SALES_CTE + """
+, ranked AS (
+    SELECT w, a.product_ex_id, p.name, p.category, a.quantity, a.revenue,
+           row_number() OVER (PARTITION BY w, p.category
+                              ORDER BY a.quantity DESC NULLS LAST, a.revenue DESC, a.product_ex_id ASC NULLS LAST)
+               AS position
+    FROM (SELECT CASE WHEN "timestamp" >= TIMESTAMP '2024-12-23' THEN 0 ELSE 1 END AS w, product_ex_id,
+                 CAST(sum(qty) AS BIGINT) AS quantity, CAST(sum(total_value) AS DECIMAL(38,2)) AS revenue
+          FROM sales WHERE "timestamp" >= TIMESTAMP '2024-12-16' AND "timestamp" < TIMESTAMP '2024-12-30'
+          GROUP BY 1, 2) a
+    LEFT JOIN products p ON a.product_ex_id = p.product_id
+)
+SELECT t.category, CAST(t.position AS INTEGER) AS position, t.product_ex_id, coalesce(t.name, 'Unknown') AS name,
+       t.quantity, t.revenue, CAST(coalesce(b.position, 0) AS INTEGER) AS previous_position,
+       CAST(b.position - t.position AS INTEGER) AS change,
+       CASE WHEN b.position IS NULL THEN 'New'
+            WHEN b.position - t.position > 0 THEN '+' || CAST(b.position - t.position AS VARCHAR)
+            ELSE CAST(b.position - t.position AS VARCHAR) END AS change_label
+FROM ranked t
+LEFT JOIN ranked b ON b.w = 1 AND t.category IS NOT DISTINCT FROM b.category
+                   AND t.product_ex_id IS NOT DISTINCT FROM b.product_ex_id
+WHERE t.w = 0 AND t.position <= 5
+"""
+
+CUSTOMER_COHORTS_SQL = SALES_CTE + """
+, per_month AS (
+    SELECT customer_id, CAST(date_trunc('month', "timestamp") AS DATE) AS month, sum(total_value) AS revenue
+    FROM sales GROUP BY 1, 2
+), firsts AS (SELECT customer_id, min(month) AS cohort FROM per_month GROUP BY 1)
+, sizes AS (SELECT cohort, count(*) AS cohort_customers FROM firsts GROUP BY 1)
+SELECT f.cohort AS cohort_month,
+       CAST(date_diff('month', f.cohort, p.month) AS INTEGER) AS months_since,
+       s.cohort_customers, count(*) AS active_customers, CAST(sum(p.revenue) AS DECIMAL(38,2)) AS revenue
+FROM per_month p JOIN firsts f USING (customer_id) JOIN sizes s ON s.cohort = f.cohort
+GROUP BY f.cohort, date_diff('month', f.cohort, p.month), s.cohort_customers
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "land_order_lines": LAND_ORDER_LINES_SQL,
     "land_users": LAND_USERS_SQL,
@@ -959,4 +997,6 @@ REFERENCE_SQL: dict[str, str] = {
     "year_chart": YEAR_CHART_SQL,
     "sales_kpi_section": SALES_KPI_SECTION_SQL,
     "segment_history": SEGMENT_HISTORY_SQL,
+    "category_movers": CATEGORY_MOVERS_SQL,
+    "customer_cohorts": CUSTOMER_COHORTS_SQL,
 }
