@@ -131,12 +131,6 @@ def customer_health(facts: DataFrame) -> DataFrame:
     )
 
 
-def customer_frame(sales: DataFrame, as_of=None) -> DataFrame:
-    """Spend windows and status in one row per customer."""
-    spend = customer_spend(sales, as_of)
-    return spend.join(customer_status(spend), "customer_id")
-
-
 def customer_facts(sales: DataFrame, as_of=None, cap_years: int = 5) -> DataFrame:
     """Everything the report knows about a customer, one row each.
 

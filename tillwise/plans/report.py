@@ -173,11 +173,10 @@ def shop_report(
     t = as_instant(as_of)
     staged = stage(sales, "sales")
     doc = report_document(staged, products, lexicon, stop_words, t)
-    members = [c for c in doc.columns]
     return doc.select(
         lit_ts(t).alias("as_of"),
         F.current_timestamp().alias("created_date"),
-        F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).alias("aggregated_data"),
+        F.to_json(F.struct(*doc.columns), {"ignoreNullFields": "false"}).alias("aggregated_data"),
     )
 
 

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 # Characters trimmed from both ends of every text field.
 TRIM_CHARS = " \t"
 
-TEXT_FIELDS = ("id", "order_id", "customer_id", "product_ex_id", "status", "currency", "customer_email_address", "billing_address_country")
-PARSED_FIELDS = ("qty", "timestamp", "line_value_excluding_tax", "line_value_including_tax")
 PROFILE_FIELDS = (
     "id",
     "order_id",

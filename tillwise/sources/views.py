@@ -9,8 +9,6 @@ that existed before is left as it was.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Weekly paid revenue and distinct buyers per product category: the default
@@ -55,7 +53,3 @@ def query_tables(spark: SparkSession, tables: dict[str, DataFrame], sql: str) ->
         for name in created:
             spark.catalog.dropTempView(name)
 
-
-def scoped_view_name(prefix: str) -> str:
-    """A view name no other caller uses."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
