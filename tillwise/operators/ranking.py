@@ -9,9 +9,13 @@ leading keys always land in the same range, so the approximate edges affect
 only the balance of the work, never the result.
 
 The number of ranges defaults to ``spark.sql.shuffle.partitions``, which a
-cluster sizes for its data.  When Catalyst's size estimate of the input is
-below ``SINGLE_TASK_BYTES`` (configurable as ``tillwise.rank.singleTaskBytes``)
-one window task is cheaper than the extra stages, and a plain window is used.
+cluster sizes for its data.  When the input is known to be below
+``SINGLE_TASK_BYTES`` (configurable as ``tillwise.rank.singleTaskBytes``) one
+window task is cheaper than the extra stages, and a plain window is used.  The
+size is Catalyst's estimate, and when that estimate is too high to decide
+(join estimates multiply) the input is staged once and its stored size is used;
+the range path needs the staged copy anyway, as it reads its input several
+times.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .assembly import key_join
+from .assembly import key_join, stage
 
 
 @dataclass(frozen=True)
@@ -98,6 +102,12 @@ def exact_rank(
         size = _estimated_bytes(df)
         if size is not None and size <= _single_task_limit(df):
             return _window_rank(df, order, out, method, keys, count_col, weight)
+        # The range path reads its input several times: materialise it once,
+        # which also replaces the plan's size estimate by the stored size.
+        df = stage(df, "rank_input")
+        size = _estimated_bytes(df)
+        if size is not None and size <= _single_task_limit(df):
+            return _window_rank(df, order, out, method, keys, count_col, weight)
     spark = df.sparkSession
     n_ranges = ranges or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = list(partition_by)
