@@ -34,6 +34,11 @@ def sales(spark: SparkSession, data_dir: str, as_of=None, extra_columns: tuple[s
     )
 
 
+def staged_sales(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The sales fact, materialised once for jobs that read it several times."""
+    return stage(sales(spark, data_dir, as_of), "sales")
+
+
 # --- landing and the sales fact -------------------------------------------------
 
 
@@ -146,7 +151,7 @@ def quarter_outlook(spark, data_dir, as_of=None, year_start=(1, 1)):
 
 
 def _weekday(spark, data_dir, as_of=None):
-    s, weeks, fit = _fit(spark, data_dir, as_of)
+    s, weeks, fit = _fit(spark, data_dir, as_of, sales_df=staged_sales(spark, data_dir, as_of))
     wd = forecast.weekday_forecast(s, forecast.weekly_forecast(weeks, as_of, fit=fit), as_of)
     return s, weeks, fit, wd
 
@@ -201,7 +206,7 @@ def product_weekly_forecast(spark, data_dir, as_of=None):
 
 def _facts(spark, data_dir, as_of=None):
     """Staged sales fact and per-customer facts with value segments."""
-    s = stage(sales(spark, data_dir, as_of), "sales")
+    s = staged_sales(spark, data_dir, as_of)
     facts = stage(segments.with_segments(customers.customer_facts(s, as_of)), "customer_facts")
     return s, facts
 
@@ -219,7 +224,7 @@ def customer_spend(spark, data_dir, as_of=None):
 
 
 def customer_loyalty(spark, data_dir, as_of=None):
-    s = sales(spark, data_dir, as_of)
+    s = staged_sales(spark, data_dir, as_of)
     return customers.customer_loyalty(s, customers.customer_tenure(s, as_of), as_of)
 
 
@@ -228,7 +233,7 @@ def customer_status(spark, data_dir, as_of=None):
 
 
 def customer_health(spark, data_dir, as_of=None):
-    return customers.customer_health(customers.customer_facts(sales(spark, data_dir, as_of), as_of))
+    return customers.customer_health(customers.customer_facts(staged_sales(spark, data_dir, as_of), as_of))
 
 
 def value_segments(spark, data_dir, as_of=None):
@@ -288,7 +293,7 @@ def product_ranking(spark, data_dir, as_of=None, start=None, end=None):
 
 
 def _movers(spark, data_dir, as_of=None):
-    s = sales(spark, data_dir, as_of)
+    s = staged_sales(spark, data_dir, as_of)
     p = table(spark, data_dir, "products")
     w = products_plan.default_windows(as_of)
     this_week = products_plan.product_ranking(s, p, *w["this_week"])
@@ -321,7 +326,7 @@ def repeat_purchases(spark, data_dir, as_of=None, start=None, end=None):
 
 def subscription_opportunities(spark, data_dir, as_of=None):
     return products_plan.subscription_opportunities(
-        sales(spark, data_dir, as_of), table(spark, data_dir, "products"), as_of
+        staged_sales(spark, data_dir, as_of), table(spark, data_dir, "products"), as_of
     )
 
 
@@ -376,7 +381,7 @@ def daily_sales_calendar(spark, data_dir, as_of=None, periods: int = 30):
 
 
 def sales_kpi_section(spark, data_dir, as_of=None):
-    return report.sales_kpi_section(sales(spark, data_dir, as_of), as_of)
+    return report.sales_kpi_section(staged_sales(spark, data_dir, as_of), as_of)
 
 
 def segment_report(spark, data_dir, as_of=None):
@@ -412,7 +417,7 @@ def customer_spend_quantiles_approx(spark, data_dir, as_of=None):
 
 
 def weekly_kpi_backfill(spark, data_dir, first=backfill.DEFAULT_FIRST, last=backfill.DEFAULT_LAST):
-    return backfill.weekly_kpi_backfill(sales(spark, data_dir, backfill.backfill_as_of(last)), first, last)
+    return backfill.weekly_kpi_backfill(staged_sales(spark, data_dir, backfill.backfill_as_of(last)), first, last)
 
 
 # --- streams ----------------------------------------------------------------------------
@@ -461,7 +466,9 @@ def report_refresh_stream(spark, data_dir, root: str | None = None, files_per_ba
 
 def category_movers(spark, data_dir, as_of=None, k: int = 5):
     """This week's top products per category with their change against the week before."""
-    return products_plan.category_movers(sales(spark, data_dir, as_of), table(spark, data_dir, "products"), as_of, k)
+    return products_plan.category_movers(
+        staged_sales(spark, data_dir, as_of), table(spark, data_dir, "products"), as_of, k
+    )
 
 
 def customer_cohorts(spark, data_dir, as_of=None):
