@@ -935,6 +935,75 @@ FROM per_month p JOIN firsts f USING (customer_id) JOIN sizes s ON s.cohort = f.
 GROUP BY f.cohort, date_diff('month', f.cohort, p.month), s.cohort_customers
 """
 
+
+
+def _series_forecast_sql(series_sales: str, key: str) -> str:
+    """The trend-and-season forecast with bands, run per value of ``key``."""
+    return SALES_CTE + f"""
+, ss AS ({series_sales})
+, weekly AS (SELECT {key}, week_date, CAST(sum(total_value) AS DECIMAL(38,2)) AS revenue FROM ss GROUP BY 1, 2)
+, firsts AS (
+    SELECT {key}, CASE WHEN min(week_date) > DATE '2024-12-23' THEN DATE '2024-12-23' - INTERVAL 51 WEEK
+                       ELSE greatest(min(week_date), DATE '2024-12-23' - INTERVAL 51 WEEK) END AS first_week
+    FROM ss GROUP BY 1
+), spine AS (
+    SELECT {key}, CAST(unnest(generate_series(CAST(first_week AS TIMESTAMP), TIMESTAMP '2024-12-23', INTERVAL 7 DAY))
+                       AS DATE) AS week_date
+    FROM firsts
+), dense AS (
+    SELECT s.{key}, s.week_date, CAST(coalesce(w.revenue, 0) AS DOUBLE) AS y
+    FROM spine s LEFT JOIN weekly w ON s.{key} IS NOT DISTINCT FROM w.{key} AND s.week_date = w.week_date
+), series AS (
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY week_date) AS x FROM dense
+), rolled AS (
+    SELECT *, avg(y) OVER (PARTITION BY {key} ORDER BY x ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING) AS rolling
+    FROM series
+), smoothed AS (
+    SELECT *, avg(rolling) OVER (PARTITION BY {key} ORDER BY x ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING) AS centred
+    FROM rolled
+), sums AS (
+    SELECT {key}, count(*) AS n, sum(x) AS sx, sum(centred) AS sc, sum(x * centred) AS sxc, sum(x * x) AS sxx
+    FROM smoothed GROUP BY 1
+), line AS (
+    SELECT {key}, n,
+           CASE WHEN n >= 2 AND n * sxx - sx * sx <> 0 THEN (n * sxc - sx * sc) / (n * sxx - sx * sx) ELSE 0.0 END AS m,
+           CASE WHEN n >= 2 AND n * sxx - sx * sx <> 0
+                THEN (sc - (n * sxc - sx * sc) / (n * sxx - sx * sx) * sx) / n ELSE 0.0 END AS b
+    FROM sums
+), d AS (
+    SELECT s.{key}, s.week_date, s.y - (l.m * s.x + l.b) AS residual
+    FROM series s JOIN line l ON s.{key} IS NOT DISTINCT FROM l.{key}
+), fitted AS (
+    SELECT *, weekofyear(week_date) AS iso_week,
+           avg(residual) OVER (PARTITION BY {key}, weekofyear(week_date)) AS season,
+           coalesce(stddev_samp(residual) OVER (PARTITION BY {key}), 0.0) AS sigma
+    FROM d
+), seasons AS (SELECT DISTINCT {key}, iso_week, season FROM fitted)
+, sig AS (SELECT DISTINCT {key}, sigma FROM fitted)
+, steps AS (
+    SELECT h, CAST(DATE '2024-12-30' + INTERVAL (7 * (h - 1)) DAY AS DATE) AS week_date
+    FROM (SELECT unnest(generate_series(1, 52)) AS h)
+), fc AS (
+    SELECT l.{key}, st.h, st.week_date,
+           round(greatest(l.m * (l.n + st.h) + l.b + coalesce(se.season, 0.0), 0.0), 2) AS forecast, l.n
+    FROM line l CROSS JOIN steps st
+    LEFT JOIN seasons se ON se.{key} IS NOT DISTINCT FROM l.{key} AND se.iso_week = weekofyear(st.week_date)
+)
+SELECT fc.{key}, CAST(fc.h AS INTEGER) AS h, fc.week_date, fc.forecast,
+       round(greatest(fc.forecast - 1.28 * sig.sigma * sqrt(fc.h * (1 + fc.h / fc.n)), 0.0), 2) AS lower,
+       round(fc.forecast + 1.28 * sig.sigma * sqrt(fc.h * (1 + fc.h / fc.n)), 2) AS upper
+FROM fc JOIN sig ON fc.{key} IS NOT DISTINCT FROM sig.{key}
+"""
+
+
+CATEGORY_WEEKLY_FORECAST_SQL = _series_forecast_sql(
+    "SELECT s.*, p.category FROM sales s LEFT JOIN products p ON s.product_ex_id = p.product_id", "category"
+)
+
+PRODUCT_WEEKLY_FORECAST_SQL = _series_forecast_sql(
+    "SELECT * FROM sales WHERE product_ex_id IS NOT NULL", "product_ex_id"
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "land_order_lines": LAND_ORDER_LINES_SQL,
     "land_users": LAND_USERS_SQL,
@@ -999,4 +1068,6 @@ REFERENCE_SQL: dict[str, str] = {
     "segment_history": SEGMENT_HISTORY_SQL,
     "category_movers": CATEGORY_MOVERS_SQL,
     "customer_cohorts": CUSTOMER_COHORTS_SQL,
+    "category_weekly_forecast": CATEGORY_WEEKLY_FORECAST_SQL,
+    "product_weekly_forecast": PRODUCT_WEEKLY_FORECAST_SQL,
 }
