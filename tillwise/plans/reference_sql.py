@@ -1004,6 +1004,111 @@ PRODUCT_WEEKLY_FORECAST_SQL = _series_forecast_sql(
     "SELECT * FROM sales WHERE product_ex_id IS NOT NULL", "product_ex_id"
 )
 
+
+SEGMENT_REPORT_SQL = SEGMENT_CTE + f"""
+, prof AS (
+    SELECT spine.segment, count(m.customer_id) AS members,
+           count(m.customer_id) FILTER (WHERE m.orders = 1) AS one_order_members,
+           CAST(coalesce(sum(m.orders), 0) AS BIGINT) AS orders,
+           CAST(coalesce(round(avg(m.lifetime), 2), 0) AS DECIMAL(38,2)) AS average_spend,
+           CAST(coalesce(round(avg(CAST(m.lifetime AS DECIMAL(38,10)) / m.orders), 2), 0) AS DECIMAL(38,2))
+               AS average_order_value,
+           CAST(coalesce(sum(m.spend_1y), 0) AS DECIMAL(38,2)) AS year_spend
+    FROM spine LEFT JOIN members m USING (segment) GROUP BY spine.segment
+), shares AS (
+    SELECT p.segment,
+           CAST(CASE WHEN p.members = 0 OR h.active_customers = 0 THEN 0
+                     ELSE round(CAST(p.members AS DECIMAL(38,10)) * 100 / h.active_customers, 2) END AS DECIMAL(10,2))
+               AS active_percent,
+           CAST(CASE WHEN p.members = 0 THEN 0
+                     ELSE round(CAST(p.one_order_members AS DECIMAL(38,10)) * 100 / p.members, 2) END AS DECIMAL(10,2))
+               AS one_order_percent,
+           CAST(CASE WHEN p.year_spend = 0 OR h.all_spend_1y = 0 THEN 0
+                     ELSE round(CAST(p.year_spend AS DECIMAL(38,10)) / h.all_spend_1y, 2) * 100 END AS DECIMAL(10,2))
+               AS year_spend_percent
+    FROM profile p CROSS JOIN health h
+), cad AS (
+    SELECT spine.segment,
+           CAST(floor(coalesce(avg(date_diff('microsecond', t.tenure_start, {T}) / 1000000.0 / m.orders), 0.0))
+                AS BIGINT) AS secs
+    FROM spine LEFT JOIN members m USING (segment) LEFT JOIN tenure_start t ON m.customer_id = t.customer_id
+    GROUP BY spine.segment
+), labels AS (
+    SELECT segment,
+           CASE WHEN secs <= 0 THEN ''
+                WHEN secs < 60 THEN printf('%d seconds', secs)
+                WHEN secs < 3600 THEN printf('%d minutes and %d seconds', secs // 60, secs % 60)
+                WHEN secs < 86400 THEN printf('%d hours and %d minutes', secs // 3600, (secs % 3600) // 60)
+                ELSE printf('%d days and %d hours', secs // 86400, (secs % 86400) // 3600) END AS cadence_label
+    FROM cad
+), top AS (
+    SELECT segment, list(name ORDER BY position) AS top_products
+    FROM (SELECT *, row_number() OVER (PARTITION BY segment ORDER BY buyers DESC, revenue DESC, product_id) AS position
+          FROM reach)
+    WHERE position <= 5 GROUP BY segment
+), lead AS (
+    SELECT segment, name AS leading_product
+    FROM (SELECT *, row_number() OVER (PARTITION BY segment ORDER BY buyers DESC, revenue DESC, product_id) AS position
+          FROM first_reach)
+    WHERE position = 1
+)
+SELECT p.segment, p.members, p.one_order_members, p.orders, p.average_spend, p.average_order_value, p.year_spend,
+       s.active_percent, s.one_order_percent, CAST(100 - s.one_order_percent AS DECIMAL(10,2)) AS multi_order_percent,
+       s.year_spend_percent, l.cadence_label, ld.leading_product, coalesce(t.top_products, []) AS top_products
+FROM prof p JOIN shares s USING (segment) JOIN labels l USING (segment)
+LEFT JOIN lead ld USING (segment) LEFT JOIN top t USING (segment)
+"""
+
+WEEKLY_KPI_BACKFILL_SQL = SALES_CTE + """
+, mondays AS (
+    SELECT CAST(unnest(generate_series(TIMESTAMP '2023-01-09', TIMESTAMP '2024-12-30', INTERVAL 7 DAY)) AS TIMESTAMP)
+           AS m
+), weekly AS (
+    SELECT week_date, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+           sum(total_value) AS revenue
+    FROM sales GROUP BY week_date
+), firsts AS (SELECT customer_id, min("timestamp") AS f FROM sales GROUP BY 1)
+, windowed AS (
+    SELECT mo.m,
+           coalesce(sum(s.total_value) FILTER (WHERE s."timestamp" >= mo.m - INTERVAL 1 YEAR), 0) AS total_sales,
+           coalesce(sum(s.total_value) FILTER (WHERE s."timestamp" >= mo.m - INTERVAL 24 HOUR), 0) AS y_rev,
+           count(DISTINCT s.order_id) FILTER (WHERE s."timestamp" >= mo.m - INTERVAL 24 HOUR) AS y_orders
+    FROM mondays mo LEFT JOIN sales s ON s."timestamp" < mo.m AND s."timestamp" >= mo.m - INTERVAL 1 YEAR
+    GROUP BY mo.m
+), days AS (
+    SELECT mo.m, avg(d.revenue) AS avg7
+    FROM mondays mo
+    JOIN (SELECT CAST("timestamp" AS DATE) AS day, sum(total_value) AS revenue FROM sales GROUP BY 1) d
+      ON d.day >= CAST(mo.m AS DATE) - 7 AND d.day < CAST(mo.m AS DATE)
+    GROUP BY mo.m
+), last_week AS (
+    SELECT mo.m, w.orders, w.customers, w.revenue
+    FROM mondays mo LEFT JOIN weekly w ON w.week_date = CAST(mo.m AS DATE) - 7
+), yearly AS (
+    SELECT mo.m, sum(w.revenue) AS rev, sum(w.orders) AS orders
+    FROM mondays mo LEFT JOIN weekly w
+      ON w.week_date >= CAST(mo.m AS DATE) - 364 AND w.week_date <= CAST(mo.m AS DATE) - 7
+    GROUP BY mo.m
+), news AS (
+    SELECT mo.m, count(f.customer_id) AS n
+    FROM mondays mo LEFT JOIN firsts f ON f.f >= mo.m - INTERVAL 7 DAY AND f.f < mo.m
+    GROUP BY mo.m
+)
+SELECT w.m AS as_of,
+       CAST(w.total_sales AS DECIMAL(38,2)) AS total_sales,
+       CAST(w.y_rev AS DECIMAL(38,2)) AS yesterday_sales,
+       CAST(coalesce(round(w.y_rev / nullif(w.y_orders, 0), 2), 0) AS DECIMAL(38,2)) AS yesterday_aov,
+       CAST(coalesce(round(lw.revenue / nullif(lw.orders, 0), 2), 0) AS DECIMAL(38,2)) AS last_7_days_aov,
+       CAST(coalesce(round(d.avg7, 2), 0) AS DECIMAL(38,2)) AS last_7_days_average_sales,
+       CAST(coalesce(lw.orders, 0) AS BIGINT) AS last_week_orders,
+       CAST(coalesce(lw.customers, 0) AS BIGINT) AS last_week_customers,
+       CAST(coalesce(round(lw.revenue / nullif(lw.orders, 0), 2), 0) AS DECIMAL(38,2)) AS last_week_aov,
+       CAST(coalesce(lw.revenue, 0) AS DECIMAL(38,2)) AS last_week_sales,
+       CAST(n.n AS BIGINT) AS last_week_new_customers,
+       CAST(coalesce(round(y.rev / nullif(y.orders, 0), 2), 0) AS DECIMAL(38,2)) AS last_year_aov
+FROM windowed w JOIN last_week lw USING (m) JOIN yearly y USING (m) JOIN news n USING (m) LEFT JOIN days d USING (m)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "land_order_lines": LAND_ORDER_LINES_SQL,
     "land_users": LAND_USERS_SQL,
@@ -1070,4 +1175,6 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_cohorts": CUSTOMER_COHORTS_SQL,
     "category_weekly_forecast": CATEGORY_WEEKLY_FORECAST_SQL,
     "product_weekly_forecast": PRODUCT_WEEKLY_FORECAST_SQL,
+    "segment_report": SEGMENT_REPORT_SQL,
+    "weekly_kpi_backfill": WEEKLY_KPI_BACKFILL_SQL,
 }
