@@ -8,8 +8,8 @@ partitioned window, and the row count of all earlier ranges is added.  Equal
 leading keys always land in the same range, so the approximate edges affect
 only the balance of the work, never the result.
 
-The number of ranges defaults to ``spark.sql.shuffle.partitions``, which a
-cluster sizes for its data.  When the input is known to be below
+The number of ranges defaults to ``spark.sql.shuffle.partitions`` (which a
+cluster sizes for its data), at most ``MAX_RANGES``.  When the input is known to be below
 ``SINGLE_TASK_BYTES`` (configurable as ``tillwise.rank.singleTaskBytes``) one
 window task is cheaper than the extra stages, and a plain window is used.  The
 size is Catalyst's estimate, and when that estimate is too high to decide
@@ -53,6 +53,9 @@ def desc(column: str, nulls_last: bool = True) -> Key:
 
 # Inputs estimated below this size are ranked by a single window task.
 SINGLE_TASK_BYTES = 16 * 1024 * 1024
+# Upper bound on value ranges: each row is compared with every edge, so the
+# edge count is kept moderate; a range then holds 1/256 of the input or less.
+MAX_RANGES = 256
 
 
 def _estimated_bytes(df: DataFrame) -> int | None:
@@ -109,7 +112,7 @@ def exact_rank(
         if size is not None and size <= _single_task_limit(df):
             return _window_rank(df, order, out, method, keys, count_col, weight)
     spark = df.sparkSession
-    n_ranges = ranges or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_ranges = ranges or min(MAX_RANGES, max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     keys = list(partition_by)
     lead = order[0]
     lead_value = F.col(lead.column).cast("double")
