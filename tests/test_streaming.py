@@ -111,3 +111,32 @@ def test_weekly_stream_applies_corrections_and_ignores_stale_versions(spark, scr
     job.handle(lines([("a", "u1", "RETURNED", w1, later), ("b", "u1", "CANCELLED", w2, stale)]), 1)
     after = {r.week_date.isoformat(): r.revenue for r in job.result().collect()}
     assert after == {"2024-06-10": 12}
+
+
+def test_report_refresh_appends_one_snapshot_per_batch(spark, small_dir, scratch):
+    import json
+
+    paths = _split(spark, small_dir, os.path.join(scratch, "parts"), parts=2)
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    tables = {n: jobs.table(spark, small_dir, n) for n in ("users", "products", "lexicon", "stop_words")}
+    root = os.path.join(scratch, "refresh")
+
+    def job():
+        return refresh.ReportRefresh(
+            spark, root, tables["users"], tables["products"], tables["lexicon"], tables["stop_words"]
+        )
+
+    _feed(source, paths, 2)
+    first = job()
+    first.run(source, files_per_batch=1)
+    snaps = first.snapshots_table().collect()
+    by_batch = {r.batch_id: r.as_of for r in snaps}
+    assert sorted(by_batch) == [0, 1] and by_batch[0] <= by_batch[1]
+    # a restart with no new files adds nothing; replaying batch 1 rewrites its own snapshot
+    again = job()
+    again.run(source, files_per_batch=1)
+    again.handle(spark.read.parquet(os.path.join(root, "line_log")).where("batch_id = 1").drop("batch_id"), 1)
+    assert sorted(r.batch_id for r in again.snapshots_table().collect()) == [0, 1]
+    latest = again.latest().collect()
+    assert len(latest) == 1 and set(json.loads(latest[0].aggregated_data)) >= {"kpis", "segments", "words"}

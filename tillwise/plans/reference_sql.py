@@ -11,6 +11,24 @@ from __future__ import annotations
 
 T = "TIMESTAMP '2024-12-30 00:00:00'"
 
+
+def _div2(num: str, den: str) -> str:
+    """``num / den`` rounded half-up to 2 places in exact integer arithmetic; NULL when ``den`` is 0.
+
+    ``num`` has at most 2 decimals, ``den`` is a whole number.  DuckDB divides
+    decimals in floating point, which can round an exact ...5 the wrong way.
+    """
+    return (
+        f"(CASE WHEN ({den}) = 0 OR ({den}) IS NULL THEN NULL ELSE CAST(sign({num}) * "
+        f"((CAST(abs({num}) * 100 AS HUGEINT) * 2 + ({den})) // (2 * ({den}))) AS DECIMAL(38,0)) * 0.01 END)"
+    )
+
+
+def _ratio2(num: str, den: str) -> str:
+    """``num / den`` of two money values, rounded half-up to 2 places."""
+    return _div2(f"CAST(({num}) * 100 AS HUGEINT)", f"CAST(({den}) * 100 AS HUGEINT)")
+
+
 # Current line versions, known customers, paid statuses, before T.
 SALES_CTE = f"""
 WITH current_lines AS (
@@ -77,9 +95,9 @@ TRAILING_ORDER_VALUE_SQL = SALES_CTE + f"""
     FROM sales
 )
 SELECT oy AS orders_year, o7 AS orders_7_days, o1 AS orders_1_day,
-       CAST(coalesce(round(ry / nullif(oy, 0), 2), 0) AS DECIMAL(38,2)) AS aov_year,
-       CAST(coalesce(round(r7 / nullif(o7, 0), 2), 0) AS DECIMAL(38,2)) AS aov_7_days,
-       CAST(coalesce(round(r1 / nullif(o1, 0), 2), 0) AS DECIMAL(38,2)) AS aov_1_day
+       CAST(coalesce({_div2('ry', 'oy')}, 0) AS DECIMAL(38,2)) AS aov_year,
+       CAST(coalesce({_div2('r7', 'o7')}, 0) AS DECIMAL(38,2)) AS aov_7_days,
+       CAST(coalesce({_div2('r1', 'o1')}, 0) AS DECIMAL(38,2)) AS aov_1_day
 FROM w
 """
 
@@ -88,7 +106,7 @@ AVERAGE_DAILY_SALES_SQL = SALES_CTE + f"""
     SELECT CAST("timestamp" AS DATE) AS day, sum(total_value) AS revenue
     FROM sales WHERE "timestamp" >= {T} - INTERVAL 7 DAY GROUP BY 1
 )
-SELECT CAST(coalesce(round(avg(revenue), 2), 0) AS DECIMAL(38,2)) AS avg_daily_sales FROM d
+SELECT CAST(coalesce({_div2('sum(revenue)', 'count(*)')}, 0) AS DECIMAL(38,2)) AS avg_daily_sales FROM d
 """
 
 WEEKLY_SALES_SQL = SALES_CTE + """
@@ -125,14 +143,14 @@ DENSE_WEEKS_CTE = WEEKLY_SALES_SQL.replace("SELECT week_date,\n", ", weekly AS (
 
 DENSE_WEEKS_SQL = DENSE_WEEKS_CTE + "SELECT * FROM dense"
 
-LAST_WEEK_SUMMARY_SQL = DENSE_WEEKS_CTE + """
+LAST_WEEK_SUMMARY_SQL = DENSE_WEEKS_CTE + f"""
 SELECT week_date, orders, customers, revenue,
-       CAST(coalesce(round(revenue / nullif(orders, 0), 2), 0) AS DECIMAL(38,2)) AS aov
+       CAST(coalesce({_div2('revenue', 'orders')}, 0) AS DECIMAL(38,2)) AS aov
 FROM dense WHERE week_date = DATE '2024-12-23'
 """
 
-YEARLY_ORDER_VALUE_SQL = DENSE_WEEKS_CTE + """
-SELECT CAST(coalesce(round(sum(revenue) / nullif(sum(orders), 0), 2), 0) AS DECIMAL(38,2)) AS aov FROM dense
+YEARLY_ORDER_VALUE_SQL = DENSE_WEEKS_CTE + f"""
+SELECT CAST(coalesce({_div2('sum(revenue)', 'sum(orders)')}, 0) AS DECIMAL(38,2)) AS aov FROM dense
 """
 
 RECENT_WEEK_RANKING_SQL = DENSE_WEEKS_CTE + """
@@ -235,7 +253,7 @@ VALUE_SEGMENTS_CTE = CUSTOMER_SPEND_CTE + """
 
 VALUE_SEGMENTS_SQL = VALUE_SEGMENTS_CTE + "SELECT customer_id, lifetime, spend_rank, segment FROM segments"
 
-SEGMENT_PROFILE_SQL = VALUE_SEGMENTS_CTE + """
+SEGMENT_PROFILE_SQL = VALUE_SEGMENTS_CTE + f"""
 , spine AS (SELECT unnest(['HIGH_VALUE', 'AVERAGE_VALUE', 'LOW_VALUE']) AS segment)
 SELECT spine.segment,
        count(m.customer_id) AS members,
@@ -243,7 +261,7 @@ SELECT spine.segment,
        CAST(coalesce(sum(m.orders), 0) AS BIGINT) AS orders,
        CAST(coalesce(sum(m.lifetime), 0) AS DECIMAL(38,2)) AS lifetime_spend,
        CAST(coalesce(sum(m.spend_1y), 0) AS DECIMAL(38,2)) AS year_spend,
-       CAST(coalesce(round(avg(m.lifetime), 2), 0) AS DECIMAL(38,2)) AS average_spend,
+       CAST(coalesce({_div2('sum(m.lifetime)', 'count(m.customer_id)')}, 0) AS DECIMAL(38,2)) AS average_spend,
        CAST(coalesce(round(avg(CAST(m.lifetime AS DECIMAL(38,10)) / m.orders), 2), 0) AS DECIMAL(38,2))
            AS average_order_value
 FROM spine LEFT JOIN members m USING (segment)
@@ -627,19 +645,19 @@ SEGMENT_CTE = VALUE_SEGMENTS_CTE + f"""
 )
 """
 
-SEGMENT_SHARES_SQL = SEGMENT_CTE + """
+SEGMENT_SHARES_SQL = SEGMENT_CTE + f"""
 SELECT p.segment,
        CAST(CASE WHEN p.members = 0 OR h.active_customers = 0 THEN 0
-                 ELSE round(CAST(p.members AS DECIMAL(38,10)) * 100 / h.active_customers, 2) END AS DECIMAL(10,2))
+                 ELSE {_div2('p.members * 100', 'h.active_customers')} END AS DECIMAL(10,2))
            AS active_percent,
        CAST(CASE WHEN p.members = 0 THEN 0
-                 ELSE round(CAST(p.one_order_members AS DECIMAL(38,10)) * 100 / p.members, 2) END AS DECIMAL(10,2))
+                 ELSE {_div2('p.one_order_members * 100', 'p.members')} END AS DECIMAL(10,2))
            AS one_order_percent,
        CAST(100 - CASE WHEN p.members = 0 THEN 0
-                 ELSE round(CAST(p.one_order_members AS DECIMAL(38,10)) * 100 / p.members, 2) END AS DECIMAL(10,2))
+                 ELSE {_div2('p.one_order_members * 100', 'p.members')} END AS DECIMAL(10,2))
            AS multi_order_percent,
        CAST(CASE WHEN p.year_spend = 0 OR h.all_spend_1y = 0 THEN 0
-                 ELSE round(CAST(p.year_spend AS DECIMAL(38,10)) / h.all_spend_1y, 2) * 100 END AS DECIMAL(10,2))
+                 ELSE {_ratio2('p.year_spend', 'h.all_spend_1y')} * 100 END AS DECIMAL(10,2))
            AS year_spend_percent
 FROM profile p CROSS JOIN health h
 """
@@ -662,23 +680,23 @@ FROM s
 
 SEGMENT_PRODUCT_REACH_SQL = SEGMENT_CTE + "SELECT segment, product_id, name, lines, revenue, buyers FROM reach"
 
-SEGMENT_TOP_PRODUCTS_SQL = SEGMENT_CTE + """
+SEGMENT_TOP_PRODUCTS_SQL = SEGMENT_CTE + f"""
 , top_ranked AS (
     SELECT *, row_number() OVER (PARTITION BY segment ORDER BY buyers DESC, revenue DESC, product_id) AS position
     FROM reach
 )
 SELECT r.segment, CAST(r.position AS INTEGER) AS position, r.product_id, r.name, r.buyers, r.revenue,
-       CAST(round(CAST(r.buyers AS DECIMAL(38,10)) * 100 / p.members, 2) AS DECIMAL(10,2)) AS purchased_percent
+       CAST({_div2('r.buyers * 100', 'p.members')} AS DECIMAL(10,2)) AS purchased_percent
 FROM top_ranked r JOIN profile p USING (segment) WHERE r.position <= 5
 """
 
-SEGMENT_LEADING_PURCHASE_SQL = SEGMENT_CTE + """
+SEGMENT_LEADING_PURCHASE_SQL = SEGMENT_CTE + f"""
 , top_ranked AS (
     SELECT *, row_number() OVER (PARTITION BY segment ORDER BY buyers DESC, revenue DESC, product_id) AS position
     FROM first_reach
 )
 SELECT r.segment, r.product_id, r.name, r.buyers, r.revenue,
-       CAST(round(CAST(r.buyers AS DECIMAL(38,10)) * 100 / p.members, 2) AS DECIMAL(10,2)) AS purchased_percent
+       CAST({_div2('r.buyers * 100', 'p.members')} AS DECIMAL(10,2)) AS purchased_percent
 FROM top_ranked r JOIN profile p USING (segment) WHERE r.position = 1
 """
 
@@ -847,21 +865,21 @@ SALES_KPI_SECTION_SQL = DENSE_WEEKS_CTE + f"""
            coalesce(sum(total_value) FILTER (WHERE "timestamp" >= {T} - INTERVAL 7 DAY), 0) AS r7
     FROM sales
 ), daily AS (
-    SELECT CAST(coalesce(round(avg(revenue), 2), 0) AS DECIMAL(38,2)) AS last_7_days_average_sales
+    SELECT CAST(coalesce({_div2('sum(revenue)', 'count(*)')}, 0) AS DECIMAL(38,2)) AS last_7_days_average_sales
     FROM (SELECT CAST("timestamp" AS DATE) AS day, sum(total_value) AS revenue
           FROM sales WHERE "timestamp" >= {T} - INTERVAL 7 DAY GROUP BY 1)
 ), last_week AS (
-    SELECT orders, customers, revenue, CAST(coalesce(round(revenue / nullif(orders, 0), 2), 0) AS DECIMAL(38,2)) AS aov
+    SELECT orders, customers, revenue, CAST(coalesce({_div2('revenue', 'orders')}, 0) AS DECIMAL(38,2)) AS aov
     FROM dense WHERE week_date = DATE '2024-12-23'
 ), new_customers AS (
     SELECT count(*) AS n FROM (SELECT customer_id, min("timestamp") AS f FROM sales GROUP BY 1)
     WHERE f >= TIMESTAMP '2024-12-23' AND f < TIMESTAMP '2024-12-30'
 ), yearly AS (
-    SELECT CAST(coalesce(round(sum(revenue) / nullif(sum(orders), 0), 2), 0) AS DECIMAL(38,2)) AS aov FROM dense
+    SELECT CAST(coalesce({_div2('sum(revenue)', 'sum(orders)')}, 0) AS DECIMAL(38,2)) AS aov FROM dense
 )
 SELECT t.total_sales, t.yesterday_sales,
-       CAST(coalesce(round(t.yesterday_sales / nullif(t.o1, 0), 2), 0) AS DECIMAL(38,2)) AS yesterday_aov,
-       CAST(coalesce(round(t.r7 / nullif(t.o7, 0), 2), 0) AS DECIMAL(38,2)) AS last_7_days_aov,
+       CAST(coalesce({_div2('t.yesterday_sales', 't.o1')}, 0) AS DECIMAL(38,2)) AS yesterday_aov,
+       CAST(coalesce({_div2('t.r7', 't.o7')}, 0) AS DECIMAL(38,2)) AS last_7_days_aov,
        d.last_7_days_average_sales,
        w.orders AS last_week_orders, w.customers AS last_week_customers, w.aov AS last_week_aov,
        w.revenue AS last_week_sales, n.n AS last_week_new_customers, y.aov AS last_year_aov
@@ -1010,7 +1028,7 @@ SEGMENT_REPORT_SQL = SEGMENT_CTE + f"""
     SELECT spine.segment, count(m.customer_id) AS members,
            count(m.customer_id) FILTER (WHERE m.orders = 1) AS one_order_members,
            CAST(coalesce(sum(m.orders), 0) AS BIGINT) AS orders,
-           CAST(coalesce(round(avg(m.lifetime), 2), 0) AS DECIMAL(38,2)) AS average_spend,
+           CAST(coalesce({_div2('sum(m.lifetime)', 'count(m.customer_id)')}, 0) AS DECIMAL(38,2)) AS average_spend,
            CAST(coalesce(round(avg(CAST(m.lifetime AS DECIMAL(38,10)) / m.orders), 2), 0) AS DECIMAL(38,2))
                AS average_order_value,
            CAST(coalesce(sum(m.spend_1y), 0) AS DECIMAL(38,2)) AS year_spend
@@ -1018,13 +1036,13 @@ SEGMENT_REPORT_SQL = SEGMENT_CTE + f"""
 ), shares AS (
     SELECT p.segment,
            CAST(CASE WHEN p.members = 0 OR h.active_customers = 0 THEN 0
-                     ELSE round(CAST(p.members AS DECIMAL(38,10)) * 100 / h.active_customers, 2) END AS DECIMAL(10,2))
+                     ELSE {_div2('p.members * 100', 'h.active_customers')} END AS DECIMAL(10,2))
                AS active_percent,
            CAST(CASE WHEN p.members = 0 THEN 0
-                     ELSE round(CAST(p.one_order_members AS DECIMAL(38,10)) * 100 / p.members, 2) END AS DECIMAL(10,2))
+                     ELSE {_div2('p.one_order_members * 100', 'p.members')} END AS DECIMAL(10,2))
                AS one_order_percent,
            CAST(CASE WHEN p.year_spend = 0 OR h.all_spend_1y = 0 THEN 0
-                     ELSE round(CAST(p.year_spend AS DECIMAL(38,10)) / h.all_spend_1y, 2) * 100 END AS DECIMAL(10,2))
+                     ELSE {_ratio2('p.year_spend', 'h.all_spend_1y')} * 100 END AS DECIMAL(10,2))
                AS year_spend_percent
     FROM profile p CROSS JOIN health h
 ), cad AS (
@@ -1059,7 +1077,7 @@ FROM prof p JOIN shares s USING (segment) JOIN labels l USING (segment)
 LEFT JOIN lead ld USING (segment) LEFT JOIN top t USING (segment)
 """
 
-WEEKLY_KPI_BACKFILL_SQL = SALES_CTE + """
+WEEKLY_KPI_BACKFILL_SQL = SALES_CTE + f"""
 , mondays AS (
     SELECT CAST(unnest(generate_series(TIMESTAMP '2023-01-09', TIMESTAMP '2024-12-30', INTERVAL 7 DAY)) AS TIMESTAMP)
            AS m
@@ -1076,7 +1094,7 @@ WEEKLY_KPI_BACKFILL_SQL = SALES_CTE + """
     FROM mondays mo LEFT JOIN sales s ON s."timestamp" < mo.m AND s."timestamp" >= mo.m - INTERVAL 1 YEAR
     GROUP BY mo.m
 ), days AS (
-    SELECT mo.m, avg(d.revenue) AS avg7
+    SELECT mo.m, sum(d.revenue) AS rev7, count(*) AS days7
     FROM mondays mo
     JOIN (SELECT CAST("timestamp" AS DATE) AS day, sum(total_value) AS revenue FROM sales GROUP BY 1) d
       ON d.day >= CAST(mo.m AS DATE) - 7 AND d.day < CAST(mo.m AS DATE)
@@ -1097,15 +1115,15 @@ WEEKLY_KPI_BACKFILL_SQL = SALES_CTE + """
 SELECT w.m AS as_of,
        CAST(w.total_sales AS DECIMAL(38,2)) AS total_sales,
        CAST(w.y_rev AS DECIMAL(38,2)) AS yesterday_sales,
-       CAST(coalesce(round(w.y_rev / nullif(w.y_orders, 0), 2), 0) AS DECIMAL(38,2)) AS yesterday_aov,
-       CAST(coalesce(round(lw.revenue / nullif(lw.orders, 0), 2), 0) AS DECIMAL(38,2)) AS last_7_days_aov,
-       CAST(coalesce(round(d.avg7, 2), 0) AS DECIMAL(38,2)) AS last_7_days_average_sales,
+       CAST(coalesce({_div2('w.y_rev', 'w.y_orders')}, 0) AS DECIMAL(38,2)) AS yesterday_aov,
+       CAST(coalesce({_div2('lw.revenue', 'lw.orders')}, 0) AS DECIMAL(38,2)) AS last_7_days_aov,
+       CAST(coalesce({_div2('d.rev7', 'd.days7')}, 0) AS DECIMAL(38,2)) AS last_7_days_average_sales,
        CAST(coalesce(lw.orders, 0) AS BIGINT) AS last_week_orders,
        CAST(coalesce(lw.customers, 0) AS BIGINT) AS last_week_customers,
-       CAST(coalesce(round(lw.revenue / nullif(lw.orders, 0), 2), 0) AS DECIMAL(38,2)) AS last_week_aov,
+       CAST(coalesce({_div2('lw.revenue', 'lw.orders')}, 0) AS DECIMAL(38,2)) AS last_week_aov,
        CAST(coalesce(lw.revenue, 0) AS DECIMAL(38,2)) AS last_week_sales,
        CAST(n.n AS BIGINT) AS last_week_new_customers,
-       CAST(coalesce(round(y.rev / nullif(y.orders, 0), 2), 0) AS DECIMAL(38,2)) AS last_year_aov
+       CAST(coalesce({_div2('y.rev', 'y.orders')}, 0) AS DECIMAL(38,2)) AS last_year_aov
 FROM windowed w JOIN last_week lw USING (m) JOIN yearly y USING (m) JOIN news n USING (m) LEFT JOIN days d USING (m)
 """
 
