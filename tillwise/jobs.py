@@ -43,22 +43,27 @@ def staged_sales(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 
 def land_order_lines(spark, data_dir):
+    """One row per line id: the version with the greatest ``updated``, all 31 columns unchanged."""
     return _land_lines(table(spark, data_dir, "order_lines"))
 
 
 def land_users(spark, data_dir):
+    """One row per user id; repeated copies collapse."""
     return _land_users(table(spark, data_dir, "users"))
 
 
 def known_customer_lines(spark, data_dir):
+    """Current lines whose customer is a known user (exact id match)."""
     return _known(table(spark, data_dir, "order_lines"), table(spark, data_dir, "users"))
 
 
 def paid_lines(spark, data_dir, as_of=None):
+    """Known-customer lines with a paid status, ordered strictly before ``T``."""
     return _paid(known_customer_lines(spark, data_dir), as_of)
 
 
 def line_revenue(spark, data_dir, as_of=None):
+    """The sales fact: paid lines before ``T`` with ``total_value`` and ``week_date``."""
     return sales(spark, data_dir, as_of)
 
 
@@ -66,38 +71,47 @@ def line_revenue(spark, data_dir, as_of=None):
 
 
 def trailing_sales(spark, data_dir, as_of=None):
+    """Revenue for all time, the trailing year, 7 days and 24 hours before ``T``."""
     return kpis.trailing_sales(sales(spark, data_dir, as_of), as_of)
 
 
 def trailing_order_value(spark, data_dir, as_of=None):
+    """Distinct orders and average order value in the trailing year, 7 days and day."""
     return kpis.trailing_order_value(sales(spark, data_dir, as_of), as_of)
 
 
 def average_daily_sales(spark, data_dir, as_of=None):
+    """Mean daily revenue over the last 7 days, over the dates that had sales."""
     return kpis.average_daily_sales(sales(spark, data_dir, as_of), as_of)
 
 
 def weekly_sales(spark, data_dir, as_of=None):
+    """Orders, customers, items, revenue and products for every week with sales."""
     return kpis.weekly_sales(sales(spark, data_dir, as_of))
 
 
 def dense_weeks(spark, data_dir, as_of=None):
+    """The latest 52 complete weeks before ``T``, gap-free and zero-filled."""
     return kpis.dense_weeks(sales(spark, data_dir, as_of), as_of)
 
 
 def last_week_summary(spark, data_dir, as_of=None):
+    """Orders, customers, revenue and AOV of the latest complete week."""
     return kpis.last_week_summary(dense_weeks(spark, data_dir, as_of), as_of)
 
 
 def new_vs_returning(spark, data_dir, as_of=None):
+    """Last complete week's customers split into first-time and returning."""
     return kpis.new_vs_returning(sales(spark, data_dir, as_of), as_of)
 
 
 def yearly_order_value(spark, data_dir, as_of=None):
+    """Average order value over the dense weeks, as a ratio of sums."""
     return kpis.yearly_order_value(dense_weeks(spark, data_dir, as_of))
 
 
 def recent_week_ranking(spark, data_dir, as_of=None):
+    """Revenue rank of the latest 20 complete weeks, marking the latest."""
     return kpis.recent_week_ranking(dense_weeks(spark, data_dir, as_of))
 
 
@@ -111,41 +125,49 @@ def _fit(spark, data_dir, as_of=None, by=(), sales_df=None):
 
 
 def centred_moving_average(spark, data_dir, as_of=None):
+    """Four-week rolling mean of weekly revenue and its two-point centring."""
     _, weeks, fit = _fit(spark, data_dir, as_of)
     return fit.smoothed
 
 
 def linear_trend(spark, data_dir, as_of=None):
+    """Least-squares line through the centred moving average."""
     _, weeks, fit = _fit(spark, data_dir, as_of)
     return fit.trend
 
 
 def detrend(spark, data_dir, as_of=None):
+    """Trend, residual and ratio per week, and the residuals' standard deviation."""
     _, weeks, fit = _fit(spark, data_dir, as_of)
     return fit.detrended
 
 
 def seasonal_fit(spark, data_dir, as_of=None):
+    """Mean residual per ISO week number and the fitted weekly revenue."""
     _, weeks, fit = _fit(spark, data_dir, as_of)
     return fit.seasonal
 
 
 def weekly_forecast(spark, data_dir, as_of=None, horizon: int = 52):
+    """Trend-plus-season revenue forecast for the next ``horizon`` weeks."""
     _, weeks, fit = _fit(spark, data_dir, as_of)
     return forecast.weekly_forecast(weeks, as_of, horizon, fit=fit).drop("n")
 
 
 def prediction_intervals(spark, data_dir, as_of=None, horizon: int = 52, z: float = forecast.Z_80):
+    """The weekly forecast with its ``z`` prediction band."""
     _, weeks, fit = _fit(spark, data_dir, as_of)
     return forecast.prediction_intervals(weeks, as_of, horizon, z, fit=fit)
 
 
 def year_chart(spark, data_dir, as_of=None):
+    """52 chart points: the latest 26 actual weeks, then forecasts with bands."""
     _, weeks, fit = _fit(spark, data_dir, as_of)
     return forecast.year_chart(weeks, forecast.prediction_intervals(weeks, as_of, fit=fit))
 
 
 def quarter_outlook(spark, data_dir, as_of=None, year_start=(1, 1)):
+    """Actual plus forecast revenue of the four quarters of the fiscal year holding ``T``."""
     _, weeks, fit = _fit(spark, data_dir, as_of)
     return forecast.quarter_outlook(weeks, forecast.weekly_forecast(weeks, as_of, fit=fit), as_of, year_start)
 
@@ -157,25 +179,30 @@ def _weekday(spark, data_dir, as_of=None):
 
 
 def weekday_forecast(spark, data_dir, as_of=None):
+    """The running week's forecast split over its days by recent weekday shares."""
     return _weekday(spark, data_dir, as_of)[3]
 
 
 def week_progress(spark, data_dir, as_of=None):
+    """The running week's daily forecasts against the sales booked so far."""
     s, _, _, wd = _weekday(spark, data_dir, as_of)
     return forecast.week_progress(wd, s, as_of)
 
 
 def year_over_year(spark, data_dir, as_of=None):
+    """This week's forecast against the same week a year earlier."""
     _, weeks, fit, wd = _weekday(spark, data_dir, as_of)
     return forecast.year_over_year(weeks, fit.seasonal, wd, as_of)
 
 
 def forecast_rank(spark, data_dir, as_of=None):
+    """Where this week's forecast ranks among the latest 20 weekly revenues."""
     _, weeks, _, wd = _weekday(spark, data_dir, as_of)
     return forecast.forecast_rank(kpis.recent_week_ranking(weeks), wd)
 
 
 def weekly_sales_by_category(spark, data_dir, as_of=None):
+    """Weekly sales figures per product category (unknown products as null)."""
     return kpis.weekly_sales(categorised_sales(spark, data_dir, as_of), by=["category"])
 
 
@@ -188,12 +215,14 @@ def categorised_sales(spark, data_dir, as_of=None):
 
 
 def category_weekly_forecast(spark, data_dir, as_of=None):
+    """The forecast with bands for every product category in one job."""
     s = categorised_sales(spark, data_dir, as_of)
     _, weeks, fit = _fit(spark, data_dir, as_of, by=["category"], sales_df=s)
     return forecast.prediction_intervals(weeks, as_of, by=["category"], fit=fit)
 
 
 def product_weekly_forecast(spark, data_dir, as_of=None):
+    """The forecast with bands for every product sold, in one job."""
     from pyspark.sql import functions as F
 
     s = sales(spark, data_dir, as_of).where(F.col("product_ex_id").isNotNull())
@@ -212,59 +241,72 @@ def _facts(spark, data_dir, as_of=None):
 
 
 def customer_tenure(spark, data_dir, as_of=None):
+    """First purchase, tenure start capped at five years, and three quarter cut points."""
     return customers.customer_tenure(sales(spark, data_dir, as_of), as_of)
 
 
 def first_order(spark, data_dir, as_of=None):
+    """Each customer's earliest order (ties to the smaller line id)."""
     return customers.first_order(sales(spark, data_dir, as_of))
 
 
 def customer_spend(spark, data_dir, as_of=None):
+    """Orders, lifetime spend and spend in the trailing year, 90, 60 and 30 days."""
     return customers.customer_spend(sales(spark, data_dir, as_of), as_of)
 
 
 def customer_loyalty(spark, data_dir, as_of=None):
+    """Orders in each quarter of the tenure and whether buying recurs across it."""
     s = staged_sales(spark, data_dir, as_of)
     return customers.customer_loyalty(s, customers.customer_tenure(s, as_of), as_of)
 
 
 def customer_status(spark, data_dir, as_of=None):
+    """Active and at-risk flags per customer."""
     return customers.customer_status(customer_spend(spark, data_dir, as_of))
 
 
 def customer_health(spark, data_dir, as_of=None):
+    """Shop-wide active and at-risk counts and spend, and the loyal share at risk."""
     return customers.customer_health(customers.customer_facts(staged_sales(spark, data_dir, as_of), as_of))
 
 
 def value_segments(spark, data_dir, as_of=None):
+    """High, average or low value segment by exact percent rank of lifetime spend."""
     return segments.value_segments(customer_spend(spark, data_dir, as_of))
 
 
 def segment_profile(spark, data_dir, as_of=None):
+    """Size, orders and spend of each segment's active members."""
     return segments.segment_profile(_facts(spark, data_dir, as_of)[1])
 
 
 def segment_shares(spark, data_dir, as_of=None):
+    """Each segment's share of active customers, one-order buyers and year spend."""
     _, facts = _facts(spark, data_dir, as_of)
     return segments.segment_shares(segments.segment_profile(facts), customers.customer_health(facts))
 
 
 def purchase_cadence(spark, data_dir, as_of=None):
+    """Mean time between purchases of each segment's members, with a label."""
     return segments.purchase_cadence(_facts(spark, data_dir, as_of)[1], as_of)
 
 
 def segment_product_reach(spark, data_dir, as_of=None):
+    """Lines, revenue and buyers per segment and known product."""
     s, facts = _facts(spark, data_dir, as_of)
     return segments.segment_product_reach(s, table(spark, data_dir, "products"), facts)
 
 
 def segment_top_products(spark, data_dir, as_of=None):
+    """The five most widely bought products of each segment."""
     s, facts = _facts(spark, data_dir, as_of)
     reach = segments.segment_product_reach(s, table(spark, data_dir, "products"), facts)
     return segments.segment_top_products(reach, segments.segment_profile(facts))
 
 
 def segment_leading_purchase(spark, data_dir, as_of=None):
+    """The product most bought in the first orders of each segment's members."""
     s, facts = _facts(spark, data_dir, as_of)
     return segments.segment_leading_purchase(
         s, table(spark, data_dir, "products"), facts, segments.segment_profile(facts)
@@ -272,6 +314,7 @@ def segment_leading_purchase(spark, data_dir, as_of=None):
 
 
 def segment_history(spark, data_dir, as_of=None):
+    """Active members per segment at ``T`` and at nine weekly cut-offs before it."""
     s, facts = _facts(spark, data_dir, as_of)
     return segments.segment_history(s, facts, segments.segment_profile(facts), as_of)
 
@@ -288,6 +331,7 @@ def _window(as_of, start, end, which="this_week"):
 
 
 def product_ranking(spark, data_dir, as_of=None, start=None, end=None):
+    """Products sold in a window ranked by quantity, then revenue."""
     s0, e0 = _window(as_of, start, end)
     return products_plan.product_ranking(sales(spark, data_dir, as_of), table(spark, data_dir, "products"), s0, e0)
 
@@ -302,45 +346,54 @@ def _movers(spark, data_dir, as_of=None):
 
 
 def top_movers(spark, data_dir, as_of=None):
+    """This week's top ten products with their change against the week before."""
     return _movers(spark, data_dir, as_of)[1]
 
 
 def movers_table(spark, data_dir, as_of=None):
+    """The top-ten movers, then Other and Total rows."""
     this_week, movers = _movers(spark, data_dir, as_of)
     return products_plan.movers_table(movers, this_week)
 
 
 def climber_and_faller(spark, data_dir, as_of=None):
+    """The top-ten product that rose most and the one that fell most."""
     return products_plan.climber_and_faller(_movers(spark, data_dir, as_of)[1])
 
 
 def first_purchase_value(spark, data_dir, as_of=None, start=None, end=None):
+    """Per product, the summed value of each customer's first purchase in a window."""
     s0, e0 = _window(as_of, start, end)
     return products_plan.first_purchase_value(sales(spark, data_dir, as_of), s0, e0)
 
 
 def repeat_purchases(spark, data_dir, as_of=None, start=None, end=None):
+    """Per product, repeat orders in a window, their share and value, ranked."""
     s0, e0 = _window(as_of, start, end)
     return products_plan.repeat_purchases(sales(spark, data_dir, as_of), table(spark, data_dir, "products"), s0, e0)
 
 
 def subscription_opportunities(spark, data_dir, as_of=None):
+    """The ten known products with the highest repeat share over three months."""
     return products_plan.subscription_opportunities(
         staged_sales(spark, data_dir, as_of), table(spark, data_dir, "products"), as_of
     )
 
 
 def product_terms(spark, data_dir, as_of=None):
+    """Cleaned words of this week's product names, each with the product's revenue."""
     w = products_plan.default_windows(as_of)["this_week"]
     ranking = products_plan.product_ranking(sales(spark, data_dir, as_of), table(spark, data_dir, "products"), *w)
     return text.product_terms(ranking)
 
 
 def lemmatize_terms(spark, data_dir, as_of=None):
+    """Each product-name word replaced by its lexicon lemma."""
     return text.lemmatize_terms(product_terms(spark, data_dir, as_of), table(spark, data_dir, "lexicon"))
 
 
 def word_cloud(spark, data_dir, as_of=None):
+    """Revenue-weighted lemmas of this week's product names, stop words removed."""
     return text.word_cloud(lemmatize_terms(spark, data_dir, as_of), table(spark, data_dir, "stop_words"))
 
 
@@ -348,32 +401,39 @@ def word_cloud(spark, data_dir, as_of=None):
 
 
 def conform_order_feed(spark, data_dir):
+    """Typed order lines from the string export rows that parse and pass range checks."""
     return feed.conform_order_feed(table(spark, data_dir, "order_feed"))
 
 
 def order_feed_rejects(spark, data_dir):
+    """Export rows that fail, with the reasons and raw texts."""
     return feed.order_feed_rejects(table(spark, data_dir, "order_feed"))
 
 
 def order_feed_profile(spark, data_dir):
+    """Per export field: rows, present values, values that parse, failures."""
     return feed.order_feed_profile(table(spark, data_dir, "order_feed"))
 
 
 def shop_sql_views(spark, data_dir, sql: str = views.CATEGORY_WEEKLY_SQL):
+    """Run ``sql`` over the shop tables registered as temporary views."""
     tables = {name: table(spark, data_dir, name) for name in ("order_lines", "users", "products")}
     return views.query_tables(spark, tables, sql)
 
 
 def localize_orders(spark, data_dir, as_of=None):
+    """Each sale's shop-local time from its billing country's zone, and its age in hours."""
     s = sales(spark, data_dir, as_of, extra_columns=("billing_address_country",))
     return calendar.localize_orders(s, table(spark, data_dir, "country_zones"), as_of)
 
 
 def hourly_sales_calendar(spark, data_dir, as_of=None, periods: int = 24):
+    """Sales on a dense calendar of the hours before ``T``."""
     return calendar.hourly_sales_calendar(sales(spark, data_dir, as_of), as_of, periods)
 
 
 def daily_sales_calendar(spark, data_dir, as_of=None, periods: int = 30):
+    """Sales on a dense calendar of the days before ``T``."""
     return calendar.daily_sales_calendar(sales(spark, data_dir, as_of), as_of, periods)
 
 
@@ -381,10 +441,12 @@ def daily_sales_calendar(spark, data_dir, as_of=None, periods: int = 30):
 
 
 def sales_kpi_section(spark, data_dir, as_of=None):
+    """The one-row KPI section of the report."""
     return report.sales_kpi_section(staged_sales(spark, data_dir, as_of), as_of)
 
 
 def segment_report(spark, data_dir, as_of=None):
+    """The customer section of the report: one row per value segment."""
     return report.segment_report(sales(spark, data_dir, as_of), table(spark, data_dir, "products"), as_of)
 
 
@@ -409,14 +471,17 @@ def shop_report_snapshot(spark, data_dir, as_of=None, target: str | None = None)
 
 
 def weekly_sales_approx(spark, data_dir, as_of=None):
+    """Weekly sales with sketch-based distinct counts."""
     return approx.weekly_sales_approx(sales(spark, data_dir, as_of))
 
 
 def customer_spend_quantiles_approx(spark, data_dir, as_of=None):
+    """Approximate percentiles of customers' lifetime spend."""
     return approx.spend_quantiles(customers.customer_spend(sales(spark, data_dir, as_of), as_of))
 
 
 def weekly_kpi_backfill(spark, data_dir, first=backfill.DEFAULT_FIRST, last=backfill.DEFAULT_LAST):
+    """The KPI section for every Monday from ``first`` to ``last``."""
     return backfill.weekly_kpi_backfill(staged_sales(spark, data_dir, backfill.backfill_as_of(last)), first, last)
 
 
@@ -432,6 +497,7 @@ def land_order_lines_stream(spark, data_dir, root: str | None = None, files_per_
 
 
 def weekly_sales_stream(spark, data_dir, as_of=None, root: str | None = None, files_per_batch: int | None = None):
+    """Weekly sales kept current from order-line files read as a stream."""
     root = root or scratch_path(prepare(spark), "weekly_sales_stream")
     landing = refresh.weekly_sales_stream(
         spark, table_source(data_dir, "order_lines"), table(spark, data_dir, "users"), root, as_of, files_per_batch
@@ -440,6 +506,7 @@ def weekly_sales_stream(spark, data_dir, as_of=None, root: str | None = None, fi
 
 
 def customer_spend_stream(spark, data_dir, as_of=None, root: str | None = None, files_per_batch: int | None = None):
+    """Per-customer spend kept current from order-line files read as a stream."""
     root = root or scratch_path(prepare(spark), "customer_spend_stream")
     landing = refresh.customer_spend_stream(
         spark, table_source(data_dir, "order_lines"), table(spark, data_dir, "users"), root, as_of, files_per_batch
