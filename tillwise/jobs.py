@@ -236,7 +236,8 @@ def product_weekly_forecast(spark, data_dir, as_of=None):
 def _facts(spark, data_dir, as_of=None):
     """Staged sales fact and per-customer facts with value segments."""
     s = staged_sales(spark, data_dir, as_of)
-    facts = stage(segments.with_segments(customers.customer_facts(s, as_of)), "customer_facts")
+    facts = stage(customers.customer_facts(s, as_of), "customer_facts")
+    facts = stage(segments.with_segments(facts), "customer_segments")
     return s, facts
 
 

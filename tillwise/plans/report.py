@@ -71,7 +71,8 @@ class CustomerSection:
 
     def __init__(self, sales: DataFrame, products: DataFrame, as_of=None):
         self.sales = sales
-        self.facts = stage(seg.with_segments(cust.customer_facts(sales, as_of)), "customer_facts")
+        facts = stage(cust.customer_facts(sales, as_of), "customer_facts")
+        self.facts = stage(seg.with_segments(facts), "customer_segments")
         self.health = cust.customer_health(self.facts)
         self.profile = seg.segment_profile(self.facts)
         self.shares = seg.segment_shares(self.profile, self.health)
