@@ -91,4 +91,4 @@ def stage(df: DataFrame, name: str) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

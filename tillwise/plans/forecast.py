@@ -16,13 +16,14 @@ residual per ISO week number (the season); the forecast
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import lit_date, lit_ts, money_sum, round2
 from ..functions.time import add_months_date, as_instant, fiscal_year_start, midnight_of, monday_of
-from ..operators.assembly import key_join, with_scalars
+from ..operators.assembly import key_join, stage, with_scalars
 
 # z-score of the two-sided 80% normal band.
 Z_80 = 1.28
@@ -97,33 +98,57 @@ def detrend(weeks: DataFrame, by=(), trend: DataFrame | None = None) -> DataFram
     )
 
 
-def seasonal_fit(weeks: DataFrame, by=(), detrended: DataFrame | None = None) -> DataFrame:
-    """``season`` = mean residual per ISO week number; ``fitted = trend + season``."""
+def seasonal_fit(weeks: DataFrame, by=(), detrended: DataFrame | None = None, keep_detrend: bool = False) -> DataFrame:
+    """``season`` = mean residual per ISO week number; ``fitted = trend + season``.
+
+    With ``keep_detrend`` the columns of ``detrend`` are kept alongside.
+    """
     keys = _keys(by)
     d = detrended if detrended is not None else detrend(weeks, keys)
     d = d.withColumn("iso_week", F.weekofyear("week_date").cast("int"))
     season = F.avg("residual").over(Window.partitionBy(*keys, "iso_week"))
+    extra = ["x", "y", "trend", "residual", "ratio", "sigma"] if keep_detrend else []
     return d.select(
-        *keys, "week_date", "iso_week", season.alias("season"), (F.col("trend") + season).alias("fitted")
+        *keys, "week_date", *extra, "iso_week", season.alias("season"), (F.col("trend") + season).alias("fitted")
     )
 
 
 class Fit:
-    """The fitted pieces of a forecast, computed once and shared."""
+    """The fitted pieces of a forecast, computed once and shared.
+
+    The trend (one row per series) and the per-week fit (trend, residual,
+    sigma, season, fitted) are each staged on first use, because the forecast,
+    its bands, the year chart and the year-over-year figures all read them;
+    staging keeps those readers from re-deriving the windows each time.
+    """
 
     def __init__(self, weeks: DataFrame, by=()):
         self.keys = _keys(by)
         self.weeks = weeks
         self.smoothed = centred_moving_average(weeks, self.keys)
-        self.trend = linear_trend(weeks, self.keys, self.smoothed)
-        self.detrended = detrend(weeks, self.keys, self.trend)
-        self.seasonal = seasonal_fit(weeks, self.keys, self.detrended)
+
+    @cached_property
+    def trend(self) -> DataFrame:
+        return stage(linear_trend(self.weeks, self.keys, self.smoothed), "trend")
+
+    @cached_property
+    def _fitted(self) -> DataFrame:
+        d = detrend(self.weeks, self.keys, self.trend)
+        return stage(seasonal_fit(self.weeks, self.keys, d, keep_detrend=True), "seasonal_fit")
+
+    @property
+    def detrended(self) -> DataFrame:
+        return self._fitted.select(*self.keys, "week_date", "x", "y", "trend", "residual", "ratio", "sigma")
+
+    @property
+    def seasonal(self) -> DataFrame:
+        return self._fitted.select(*self.keys, "week_date", "iso_week", "season", "fitted")
 
     def seasons(self) -> DataFrame:
-        return self.seasonal.groupBy(*self.keys, "iso_week").agg(F.first("season").alias("season"))
+        return self._fitted.groupBy(*self.keys, "iso_week").agg(F.first("season").alias("season"))
 
     def sigma(self) -> DataFrame:
-        return self.detrended.groupBy(*self.keys).agg(F.first("sigma").alias("sigma"))
+        return self._fitted.groupBy(*self.keys).agg(F.first("sigma").alias("sigma"))
 
 
 def weekly_forecast(weeks: DataFrame, as_of=None, horizon: int = 52, by=(), fit: Fit | None = None) -> DataFrame:
