@@ -9,6 +9,11 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import time
+
+# Collected timestamps are converted in the process time zone; compare in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
