@@ -53,3 +53,37 @@ def test_backfill_equals_kpi_section_each_monday(spark, small_dir):
         t = datetime(m.year, m.month, m.day, tzinfo=timezone.utc)
         want = report.sales_kpi_section(jobs.sales(spark, small_dir, t), t).first()
         assert {k: rows[m][k] for k in KPI_COLUMNS} == {k: want[k] for k in KPI_COLUMNS}, m
+
+
+def test_mid_week_instant(spark, small_dir):
+    from datetime import date, timedelta
+
+    from pyspark.sql import functions as F
+
+    t = datetime(2024, 12, 26, 12, 30, tzinfo=timezone.utc)  # a Thursday afternoon
+    weeks = jobs.dense_weeks(spark, small_dir, t).collect()
+    assert max(r.week_date for r in weeks) == date(2024, 12, 16)
+    forecast = jobs.weekly_forecast(spark, small_dir, t).where("h = 1").first()
+    assert forecast.week_date == date(2024, 12, 23)
+    progress = {r.weekday: r for r in jobs.week_progress(spark, small_dir, t).collect()}
+    assert [progress[d].actual is None for d in range(1, 8)] == [False] * 4 + [True] * 3
+    booked = (
+        jobs.sales(spark, small_dir, t)
+        .where(F.col("timestamp") >= F.lit(datetime(2024, 12, 23, tzinfo=timezone.utc)))
+        .agg(F.sum("total_value"))
+        .first()[0]
+    )
+    assert progress[1].week_actual == pytest.approx(float(booked or 0))
+    assert progress[1].day_date + timedelta(days=6) == progress[7].day_date
+
+
+def test_jobs_handle_an_instant_before_any_sale(spark, small_dir):
+    t = datetime(2020, 1, 6, tzinfo=timezone.utc)
+    assert jobs.weekly_sales(spark, small_dir, t).count() == 0
+    weeks = jobs.dense_weeks(spark, small_dir, t).collect()
+    assert len(weeks) == 52 and all(r.revenue == 0 for r in weeks)
+    assert jobs.prediction_intervals(spark, small_dir, t).count() == 52
+    assert {r.members for r in jobs.segment_profile(spark, small_dir, t).collect()} == {0}
+    movers = jobs.movers_table(spark, small_dir, t).collect()
+    assert [m.kind for m in movers] == ["OTHER", "TOTAL"] and all(m.revenue == 0 for m in movers)
+    assert jobs.climber_and_faller(spark, small_dir, t).count() == 0
