@@ -33,3 +33,17 @@ def test_value_segments_rank_uses_value_ranges(spark, small_dir):
         spark.conf.unset("tillwise.rank.singleTaskBytes")
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert any("_range" in line.split("]")[-2] for line in windows if line.count("]") >= 2)
+
+
+@pytest.mark.parametrize("name", ["value_segments", "product_ranking", "repeat_purchases", "segment_history"])
+def test_results_do_not_depend_on_partitioning(spark, odd_dir, name):
+    def run(partitions: str, single_task_bytes: str):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("tillwise.rank.singleTaskBytes", single_task_bytes)
+        try:
+            return sorted(map(tuple, getattr(jobs, name)(spark, odd_dir).collect()), key=str)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("tillwise.rank.singleTaskBytes")
+
+    assert run("3", "0") == run("11", "0") == run("8", str(1 << 40))
