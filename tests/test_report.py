@@ -87,3 +87,29 @@ def test_jobs_handle_an_instant_before_any_sale(spark, small_dir):
     movers = jobs.movers_table(spark, small_dir, t).collect()
     assert [m.kind for m in movers] == ["OTHER", "TOTAL"] and all(m.revenue == 0 for m in movers)
     assert jobs.climber_and_faller(spark, small_dir, t).count() == 0
+
+
+def test_snapshot_appends_to_json_and_outputs_are_written(spark, small_dir, tmp_path):
+    from tillwise.sources import feed
+    from tillwise.sources.landing import land_order_lines, write_keyed
+
+    snap = report.shop_report(
+        jobs.sales(spark, small_dir), jobs.table(spark, small_dir, "products"),
+        jobs.table(spark, small_dir, "lexicon"), jobs.table(spark, small_dir, "stop_words"),
+    )
+    target = str(tmp_path / "snapshots_json")
+    first = report.append_snapshot(snap, target, fmt="json").collect()
+    second = report.append_snapshot(snap, target, fmt="json").collect()
+    assert len(first) == len(second) == 1
+    assert spark.read.json(target).count() == 2
+    assert json.loads(first[0].aggregated_data)["kpis"] == json.loads(second[0].aggregated_data)["kpis"]
+
+    raw = jobs.table(spark, small_dir, "order_feed")
+    paths = [str(tmp_path / n) for n in ("accepted", "rejects", "profile")]
+    feed.write_feed_outputs(raw, *paths)
+    counts = [spark.read.parquet(p).count() for p in paths]
+    assert counts[0] + counts[1] == raw.select("feed_row").distinct().count() and counts[2] == 12
+
+    keyed = str(tmp_path / "lines")
+    write_keyed(land_order_lines(jobs.table(spark, small_dir, "order_lines")), keyed)
+    assert spark.read.parquet(keyed).count() == jobs.table(spark, small_dir, "order_lines").select("id").distinct().count()

@@ -181,9 +181,23 @@ def shop_report(
     )
 
 
-def append_snapshot(snapshot: DataFrame, target: str) -> DataFrame:
-    """Append a snapshot row with a fresh id to ``target`` and return the stored row."""
+def append_snapshot(snapshot: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
+    """Append a snapshot row with a fresh id to ``target`` and return the stored row.
+
+    ``fmt`` is a file format Spark writes (``parquet`` or ``json``).
+    """
     snapshot_id = uuid.uuid4().hex
-    snapshot.select(F.lit(snapshot_id).alias("id"), "*").write.mode("append").parquet(target)
-    stored = snapshot.sparkSession.read.parquet(target)
+    snapshot.select(F.lit(snapshot_id).alias("id"), "*").write.mode("append").format(fmt).save(target)
+    stored = snapshot.sparkSession.read.schema(
+        snapshot.select(F.lit(snapshot_id).alias("id"), "*").schema
+    ).format(fmt).load(target)
     return stored.where(F.col("id") == snapshot_id).select("as_of", "created_date", "aggregated_data")
+
+
+def append_snapshot_jdbc(snapshot: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Append a snapshot row with a fresh id to a database table over JDBC."""
+    row = snapshot.select(F.lit(uuid.uuid4().hex).alias("id"), "*")
+    writer = row.write.mode("append").format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
