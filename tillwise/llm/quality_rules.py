@@ -47,10 +47,13 @@ def _base(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     rows = rows.withColumn("words", _once(F.expr(r"filter(split(text, '[\\x20\\x09-\\x0D]+'), w -> w != '')")))
     lines = F.expr(r"filter(split(text, '\n'), l -> l rlike '[^\\x20\\x09-\\x0D]')")
     rows = rows.withColumn("lines", F.transform(lines, lambda line: F.xxhash64(line)))
-    # Windows of eight words as (hash, place), sorted so that equal ones are neighbours.
     window = ", ".join(f"words[i + {k}]" for k in range(WINDOW))
     places = f"if(size(words) < {WINDOW}, array(), sequence(0, size(words) - {WINDOW}))"
-    rows = rows.withColumn("windows", _once(F.expr(f"sort_array(transform({places}, i -> struct(xxhash64({window}) as h, i as i)))")))
+    rows = rows.withColumn("hashes", _once(F.expr(f"transform({places}, i -> xxhash64({window}))")))
+    # Where some window repeats, windows as (hash, place), sorted so that equal ones are neighbours.
+    windows = """if(size(array_distinct(hashes)) = size(hashes), array(),
+        sort_array(transform(hashes, (h, i) -> struct(h as h, i as i))))"""
+    rows = rows.withColumn("windows", _once(F.expr(windows)))
     again = """filter(transform(windows, (w, k) ->
         if(w.h = get(windows, k - 1).h or w.h = get(windows, k + 1).h, w.i, null)), i -> i is not null)"""
     rows = rows.withColumn("again", F.sort_array(F.expr(again)))
@@ -60,7 +63,7 @@ def _base(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
         "words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("text", r"[^#*$%&|<>]", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr(covered).alias("n_repeat_words"),
