@@ -38,10 +38,21 @@ def money_sum(c: str | Column) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0)).cast(MONEY)
 
 
+def half_up_ratio(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half-up to 2 places in one step; null when ``den`` is 0 or null.
+
+    A decimal quotient is itself rounded to 6 places, so rounding it again can
+    be off by a cent.  Here whole cents are counted with an exact remainder.
+    """
+    num, den = num.cast("decimal(27,2)"), F.nullif(den.cast("decimal(27,2)"), F.lit(0).cast("decimal(27,2)"))
+    top, bottom = F.abs(num) * F.lit(200) + F.abs(den), F.abs(den) * F.lit(2)
+    cents = ((top - top % bottom) / bottom).cast("decimal(36,0)") * F.when((num < 0) != (den < 0), -1).otherwise(1)
+    return (cents / F.lit(100)).cast(MONEY)
+
+
 def money_ratio(num: str | Column, den: str | Column) -> Column:
     """``num / den`` rounded half-up to 2 places; 0 when ``den`` is 0 or null."""
-    q = F.try_divide(col(num).cast(MONEY), col(den).cast("decimal(20,0)"))
-    return F.coalesce(F.round(q, 2), F.lit(0)).cast(MONEY)
+    return F.coalesce(half_up_ratio(col(num), col(den)), F.lit(0)).cast(MONEY)
 
 
 def round2(c: str | Column) -> Column:

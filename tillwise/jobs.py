@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators.assembly import scratch_path, stage
+from .operators.assembly import lasting_path, scratch_path, stage
 from .plans import approx, backfill, calendar, customers, forecast, kpis, report, segments, text
 from .plans import products as products_plan
 from .plans.sales import known_customer_lines as _known, paid_lines as _paid, sales_fact
@@ -428,14 +428,14 @@ def localize_orders(spark, data_dir, as_of=None):
     return calendar.localize_orders(s, table(spark, data_dir, "country_zones"), as_of)
 
 
-def hourly_sales_calendar(spark, data_dir, as_of=None, periods: int = 24):
+def hourly_sales_calendar(spark, data_dir, as_of=None, periods: int = 24, year_start=(1, 1)):
     """Sales on a dense calendar of the hours before ``T``."""
-    return calendar.hourly_sales_calendar(sales(spark, data_dir, as_of), as_of, periods)
+    return calendar.hourly_sales_calendar(sales(spark, data_dir, as_of), as_of, periods, year_start)
 
 
-def daily_sales_calendar(spark, data_dir, as_of=None, periods: int = 30):
+def daily_sales_calendar(spark, data_dir, as_of=None, periods: int = 30, year_start=(1, 1)):
     """Sales on a dense calendar of the days before ``T``."""
-    return calendar.daily_sales_calendar(sales(spark, data_dir, as_of), as_of, periods)
+    return calendar.daily_sales_calendar(sales(spark, data_dir, as_of), as_of, periods, year_start)
 
 
 # --- report ---------------------------------------------------------------------------
@@ -464,7 +464,7 @@ def shop_report_snapshot(spark, data_dir, as_of=None, target: str | None = None)
         table(spark, data_dir, "stop_words"),
         as_of,
     )
-    target = target or scratch_path(spark, "snapshots")
+    target = target or lasting_path(spark, "snapshots")
     return report.append_snapshot(snapshot, target)
 
 
@@ -515,7 +515,15 @@ def customer_spend_stream(spark, data_dir, as_of=None, root: str | None = None,
     return landing.result()
 
 
-def report_refresh_stream(spark, data_dir, root: str | None = None, files_per_batch: int | None = None):
+def report_refresh_stream(
+    spark, data_dir, root: str | None = None, files_per_batch: int | None = None, every: str = "1 hour", available_now: bool = True
+):
+    """The newest report, renewed as order-line files arrive.
+
+    By default the files there are taken in and the job ends; with
+    ``available_now=False`` it goes on, looking for new files ``every`` so
+    often, and the running stream is returned.
+    """
     root = root or scratch_path(prepare(spark), "report_refresh_stream")
     job = refresh.ReportRefresh(
         spark,
@@ -525,8 +533,8 @@ def report_refresh_stream(spark, data_dir, root: str | None = None, files_per_ba
         table(spark, data_dir, "lexicon"),
         table(spark, data_dir, "stop_words"),
     )
-    job.run(table_source(data_dir, "order_lines"), files_per_batch)
-    return job.latest()
+    stream = job.run(table_source(data_dir, "order_lines"), files_per_batch, every, available_now)
+    return job.latest() if available_now else stream
 
 
 # --- further shop views ------------------------------------------------------------------

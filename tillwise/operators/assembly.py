@@ -84,6 +84,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(ensure_checkpoint_root(spark), "tillwise", f"{name}-{uuid.uuid4().hex}")
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """The same folder in every run with the same ``spark.checkpoint.dir``, for tables that grow run by run."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_root(spark)
+    return os.path.join(root, "tillwise", name)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` once and return a frame that reads the stored copy."""
     spark = df.sparkSession

@@ -33,12 +33,13 @@ PROFILE_FIELDS = (
 # Order in which rejection reasons are listed.
 REASON_FIELDS = ("id", "timestamp", "qty", "line_value_excluding_tax", "line_value_including_tax")
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-EPOCH_MILLIS_TEXT = r"^[0-9]+$"
+# \z, not $, which also matches before a final line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+EPOCH_MILLIS_TEXT = r"^[0-9]+\z"
 # Largest epoch-millisecond value a timestamp (microseconds in a long) can hold.
 MAX_EPOCH_MILLIS = 9_223_372_036_854_775
-PRICE_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PRICE_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def clean_text(c: str | Column) -> Column:
