@@ -25,7 +25,7 @@ from .wordhash import WordHasher, chunks, string_bytes
 
 STEMS = (4, 5, 6, 7)
 MOST_TERMS = 4096
-NEIGHBOURS, BLOCK = 15, 64
+NEIGHBOURS, BLOCK = 15, 512
 
 #: ASCII characters other than letters and digits end a word.
 _BREAKS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
