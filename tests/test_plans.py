@@ -25,25 +25,28 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert all("billing_address_line1" not in line and "discount_code" not in line for line in scans)
 
 
-def test_value_segments_rank_uses_value_ranges(spark, small_dir):
-    spark.conf.set("tillwise.rank.singleTaskBytes", "0")
-    try:
-        plan = _plan(jobs.value_segments(spark, small_dir))
-    finally:
-        spark.conf.unset("tillwise.rank.singleTaskBytes")
+def test_value_segments_ranks_inside_ranges(spark, small_dir):
+    plan = _plan(jobs.value_segments(spark, small_dir))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert any("_range" in line.split("]")[-2] for line in windows if line.count("]") >= 2)
 
 
+def test_dense_weeks_reads_the_order_log_once(spark, small_dir):
+    plan = _plan(jobs.dense_weeks(spark, small_dir))
+    assert sum("FileScan parquet" in line and "order_lines" in line for line in plan.splitlines()) == 1
+
+
 @pytest.mark.parametrize("name", ["value_segments", "product_ranking", "repeat_purchases", "segment_history"])
 def test_results_do_not_depend_on_partitioning(spark, odd_dir, name):
-    def run(partitions: str, single_task_bytes: str):
+    def run(partitions: str, merge: str):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        spark.conf.set("tillwise.rank.singleTaskBytes", single_task_bytes)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", merge)
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k" if merge == "false" else "64m")
         try:
             return sorted(map(tuple, getattr(jobs, name)(spark, odd_dir).collect()), key=str)
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
-            spark.conf.unset("tillwise.rank.singleTaskBytes")
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
+            spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
-    assert run("3", "0") == run("11", "0") == run("8", str(1 << 40))
+    assert run("3", "false") == run("11", "false") == run("8", "true")

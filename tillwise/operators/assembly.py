@@ -8,9 +8,7 @@ subquery), never of data-sized input.
 :func:`stage` cuts the lineage of an input that many sections reuse.  It
 writes the frame to the session's checkpoint directory -- a shared folder on
 a cluster -- and reads it back, so a lost executor costs a re-read of that
-table rather than a recomputation of everything before it.  Without a
-checkpoint directory the frame is persisted instead, which Spark can still
-rebuild from lineage.
+table rather than a recomputation of everything before it.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,8 +90,6 @@ def lasting_path(spark: SparkSession, name: str) -> str:
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` once and return a frame that reads the stored copy."""
     spark = df.sparkSession
-    if checkpoint_root(spark) is None and not spark.sparkContext.master.startswith("local"):
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,21 +1,17 @@
 """Exact global ranks without a single-task sort.
 
 ``row_number()`` or ``rank()`` over a window with no ``PARTITION BY`` moves
-every row into one task.  Here the rows are first cut into value ranges of the
-leading sort key, with edges taken from ``percentile_approx`` (one small
-aggregate, broadcast back).  Rows are ranked inside their range by an ordinary
-partitioned window, and the row count of all earlier ranges is added.  Equal
-leading keys always land in the same range, so the approximate edges affect
-only the balance of the work, never the result.
-
-The number of ranges defaults to ``spark.sql.shuffle.partitions`` (which a
-cluster sizes for its data), at most ``MAX_RANGES``.  When the input is known to be below
-``SINGLE_TASK_BYTES`` (configurable as ``tillwise.rank.singleTaskBytes``) one
-window task is cheaper than the extra stages, and a plain window is used.  The
-size is Catalyst's estimate, and when that estimate is too high to decide
-(join estimates multiply) the input is staged once and its stored size is used;
-the range path needs the staged copy anyway, as it reads its input several
-times.
+every row into one task.  Here the rows are first dealt into partitions by
+ranges of all sort keys and written with their partition's number.  They are
+then ranked inside their partition, and the row count of all earlier
+partitions is added.  Equal keys always land in the same partition, so the
+sampled edges of the ranges affect only the balance of the work, never the
+result.
+
+The session's ``spark.sql.shuffle.partitions`` sets the number of ranges, and
+adaptive execution merges small neighbours, so a small input needs no other
+path.  Writing the dealt rows once keeps ranks and counts in step even if a
+lost task is run again.
 """
 
 from __future__ import annotations
@@ -51,33 +47,6 @@ def desc(column: str, nulls_last: bool = True) -> Key:
     return Key(column, False, nulls_last)
 
 
-# Inputs estimated below this size are ranked by a single window task.
-SINGLE_TASK_BYTES = 16 * 1024 * 1024
-# Upper bound on value ranges: each row is compared with every edge, so the
-# edge count is kept moderate; a range then holds 1/256 of the input or less.
-MAX_RANGES = 256
-
-
-def _estimated_bytes(df: DataFrame) -> int | None:
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:
-        return None
-
-
-def _single_task_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("tillwise.rank.singleTaskBytes", None)
-    return int(value) if value is not None else SINGLE_TASK_BYTES
-
-
-def _attach(df: DataFrame, small: DataFrame, keys: list[str], how: str = "inner", extra=()) -> DataFrame:
-    """Join a per-group frame of at most a few rows per group (edges, range offsets) to ``df``.
-
-    Group keys compare null-safely, so a null group is ranked like any other.
-    """
-    return key_join(df, small, keys, how, extra=extra)
-
-
 def exact_rank(
     df: DataFrame,
     order: list[Key],
@@ -95,121 +64,40 @@ def exact_rank(
     ``weight`` rows each and must be distinct on the order keys; ``out`` is
     then ``1 +`` the total weight of the rows sorting strictly before.
     ``partition_by`` ranks independently per group; ``count_col`` receives the
-    group's (weighted) row count.  The leading key must be numeric, a date or
-    a timestamp.
+    group's (weighted) row count.  ``ranges`` fixes the number of ranges.
     """
     if method not in ("row_number", "rank"):
         raise ValueError(f"unknown rank method {method}")
-    keys = list(partition_by)
-    if ranges is None:
-        size = _estimated_bytes(df)
-        if size is not None and size <= _single_task_limit(df):
-            return _window_rank(df, order, out, method, keys, count_col, weight)
-        # The range path reads its input several times: materialise it once,
-        # which also replaces the plan's size estimate by the stored size.
-        df = stage(df, "rank_input")
-        size = _estimated_bytes(df)
-        if size is not None and size <= _single_task_limit(df):
-            return _window_rank(df, order, out, method, keys, count_col, weight)
-    spark = df.sparkSession
-    n_ranges = ranges or min(MAX_RANGES, max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    keys = list(partition_by)
-    lead = order[0]
-    lead_value = F.col(lead.column).cast("double")
-    probs = [i / n_ranges for i in range(1, n_ranges)]
+    keys, sort = list(partition_by), [k.sort() for k in order]
+    by = [*(F.col(k).asc_nulls_first() for k in keys), *sort]
+    dealt = df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by)
+    dealt = stage(dealt.withColumn("_range", F.spark_partition_id()), "rank_input")
     w = F.col(weight) if weight else F.lit(1)
 
-    edges = (
-        df.where(F.col(lead.column).isNotNull())
-        .groupBy(*keys)
-        .agg(F.percentile_approx(lead_value, probs, 10000).alias("_edges"))
-    )
-    tagged = _attach(df, edges, keys, "left")
-    below = F.coalesce(F.size(F.filter(F.col("_edges"), lambda e: e < lead_value)), F.lit(0))
-    by_value = below if lead.ascending else F.lit(n_ranges) - below
-    null_range = F.lit(n_ranges + 1) if lead.nulls_last else F.lit(-1)
-    tagged = tagged.withColumn(
-        "_range", F.when(F.col(lead.column).isNull(), null_range).otherwise(by_value)
-    ).drop("_edges")
-
-    if len(order) > 1 and _orderable_number(df, order[1].column):
-        tagged = _split_tied_ranges(tagged, keys, lead, order[1], n_ranges, null_range)
-
-    counts = tagged.groupBy(*keys, "_range").agg(F.sum(w).alias("_cnt"))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy(*keys, "_range").agg(F.sum(w).alias("_count"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *keys,
         "_range",
-        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_total"),
+        F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_count").over(group).alias("_total"),
     )
-    ranked = _attach(tagged, offsets, keys, "inner", extra=["_range"])
 
-    inner = Window.partitionBy(*keys, "_range").orderBy(*[k.sort() for k in order])
+    inner = Window.partitionBy(*keys, "_range").orderBy(*sort)
     if weight:
         local = F.coalesce(F.sum(w).over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
     elif method == "row_number":
         local = F.row_number().over(inner)
     else:
         local = F.rank().over(inner)
-    ranked = ranked.withColumn(out, (local + F.col("_offset")).cast("long" if weight else "int"))
+    ranked = key_join(dealt.withColumn(out, local), offsets, keys, extra=["_range"])
+    ranked = ranked.withColumn(out, (F.col(out) + F.col("_offset")).cast("long" if weight else "int"))
     if count_col:
         ranked = ranked.withColumn(count_col, F.col("_total").cast("long"))
     return ranked.drop("_range", "_offset", "_total")
 
 
-def _orderable_number(df: DataFrame, column: str) -> bool:
-    from pyspark.sql import types as T
-
-    dtype = df.schema[column].dataType
-    return isinstance(dtype, (T.NumericType, T.DateType, T.TimestampType))
-
-
-def _split_tied_ranges(tagged: DataFrame, keys: list[str], lead: Key, second: Key, n_ranges: int, null_range) -> DataFrame:
-    """Split ranges that hold a single leading value by value ranges of the second key.
-
-    A leading value shared by a large share of the rows would otherwise put
-    all of them into one window task.  Inside such a range the order is
-    decided by the second key, so sub-ranges of it keep the ranks exact.
-    ``_range`` becomes one number ordered by (range, sub-range).
-    """
-    second_value = F.col(second.column).cast("double")
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    stats = tagged.groupBy(*keys, "_range").agg(
-        F.min(lead.column).alias("_lo"),
-        F.max(lead.column).alias("_hi"),
-        F.percentile_approx(second_value, probs, 10000).alias("_sub_edges"),
-    )
-    single = (F.col("_range") == null_range) | F.col("_lo").eqNullSafe(F.col("_hi"))
-    stats = stats.select(*keys, "_range", F.when(single, F.col("_sub_edges")).alias("_sub_edges"))
-    tagged = _attach(tagged, stats, keys, "inner", extra=["_range"])
-    below = F.coalesce(F.size(F.filter(F.col("_sub_edges"), lambda e: e < second_value)), F.lit(0))
-    by_value = below if second.ascending else F.lit(n_ranges) - below
-    sub_null = F.lit(n_ranges + 1) if second.nulls_last else F.lit(-1)
-    sub = F.when(F.col("_sub_edges").isNull(), F.lit(0)).when(
-        F.col(second.column).isNull(), sub_null
-    ).otherwise(by_value)
-    width = n_ranges + 3
-    return tagged.withColumn("_range", F.col("_range").cast("long") * width + sub + 1).drop("_sub_edges")
-
-
-def _window_rank(df, order, out, method, keys, count_col, weight) -> DataFrame:
-    """The same positions from one window per group, for inputs known to be small."""
-    w = Window.partitionBy(*keys).orderBy(*[k.sort() for k in order])
-    if weight:
-        pos = F.coalesce(F.sum(F.col(weight)).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
-        out_col = pos.cast("long")
-    elif method == "row_number":
-        out_col = F.row_number().over(w).cast("int")
-    else:
-        out_col = F.rank().over(w).cast("int")
-    ranked = df.withColumn(out, out_col)
-    if count_col:
-        total = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
-        ranked = ranked.withColumn(count_col, total.over(Window.partitionBy(*keys)).cast("long"))
-    return ranked
-
-
 def percent_rank_exact(
     df: DataFrame,
     column: str,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import lit_ts, money_sum
@@ -90,15 +90,19 @@ def customer_loyalty(sales: DataFrame, tenure: DataFrame, as_of=None) -> DataFra
     )
 
 
-def customer_status(spend: DataFrame) -> DataFrame:
-    """``active``: spent in 90 days.  ``at_risk``: spent in the year, not in 60 days, and before the year."""
+def _status() -> dict[str, Column]:
     active = F.col("spend_90d") > 0
     at_risk = (
         (F.col("lifetime") > F.col("spend_1y"))
         & (F.col("spend_1y") > F.col("spend_60d"))
         & (F.col("spend_60d") == 0)
     )
-    return spend.select("customer_id", active.alias("active"), at_risk.alias("at_risk"))
+    return {"active": active, "at_risk": at_risk}
+
+
+def customer_status(spend: DataFrame) -> DataFrame:
+    """``active``: spent in 90 days.  ``at_risk``: spent in the year, not in 60 days, and before the year."""
+    return spend.select("customer_id", *[flag.alias(name) for name, flag in _status().items()])
 
 
 def customer_health(facts: DataFrame) -> DataFrame:
@@ -173,12 +177,11 @@ def customer_facts(sales: DataFrame, as_of=None, cap_years: int = 5) -> DataFram
         start.alias("tenure_start"),
         F.datediff(t_date, F.to_date(start)).cast("int").alias("span_days"),
     ).select("*", cut(1).alias("cut_1"), cut(2).alias("cut_2"), cut(3).alias("cut_3"))
-    facts = facts.join(customer_status(facts), "customer_id")
+    facts = facts.withColumns(_status())
     loyalty = customer_loyalty(sales, facts, as_of)
     return facts.join(loyalty, "customer_id")
 
 
-
 def customer_cohorts(sales: DataFrame) -> DataFrame:
     """Customers grouped by the month of their first purchase, followed month by month.
 

@@ -105,28 +105,30 @@ def dense_weeks(
     ``L`` is the Monday of ``T - 7 days``.  Weeks run from the later of the
     first sale week and ``L - (keep-1)`` weeks up to ``L``; with no sales, or a
     first sale after ``L``, the ``keep`` Mondays ending at ``L``.  With ``by``
-    every series gets its own first week; the spine is generated per series
-    with ``sequence`` (at most ``keep`` rows each), so no join of all series
-    against all weeks is formed.
+    every series gets its own first week.  A series' weeks, at most ``keep``,
+    are looked up from its ``sequence`` of Mondays, so the sales are read once.
     """
     t = as_instant(as_of)
     last = latest_complete_week(t)
     first_allowed = last - timedelta(weeks=keep - 1)
     weekly = weekly if weekly is not None else weekly_sales(sales, by)
-    keys = list(by)
-    firsts = sales.groupBy(*keys).agg(F.min("week_date").alias("_first"))
+    keys, figures = list(by), ["orders", "customers", "items", "revenue", "products"]
     lo, hi = lit_date(first_allowed), lit_date(last)
-    start = F.when(F.col("_first").isNull() | (F.col("_first") > hi), lo).otherwise(F.greatest(F.col("_first"), lo))
-    spine = firsts.select(
-        *keys, F.explode(F.sequence(start, hi, F.expr("INTERVAL 7 DAYS"))).alias("week_date")
+    shown = F.when(F.col("week_date").between(lo, hi), F.struct("week_date", F.struct(*figures)))
+    series = weekly.groupBy(*keys).agg(
+        F.min("week_date").alias("_first"), F.map_from_entries(F.collect_list(shown)).alias("_weeks")
     )
-    filled = key_join(spine, weekly, keys, "left", extra=["week_date"])
+    start = F.when(F.col("_first").isNull() | (F.col("_first") > hi), lo).otherwise(F.greatest(F.col("_first"), lo))
+    filled = series.select(
+        *keys, "_weeks", F.explode(F.sequence(start, hi, F.expr("INTERVAL 7 DAYS"))).alias("week_date")
+    ).withColumn("_week", F.try_element_at("_weeks", F.col("week_date")))
     return filled.select(
         *keys,
         "week_date",
-        *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in ("orders", "customers", "items")],
-        F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
-        F.coalesce(F.col("products"), F.lit(0)).cast("long").alias("products"),
+        *[
+            F.coalesce(F.col("_week")[m], F.lit(0)).cast(MONEY if m == "revenue" else "long").alias(m)
+            for m in figures
+        ],
     )
 
 
