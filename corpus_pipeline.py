@@ -49,8 +49,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, in the order of the stream."""
-    return encode(docs, queries.tokenizer_file())
+    """Token ids of each document and ``mix_position``, its place in the mixed stream.
+
+    Files are read back in any order, so the place is a column.  It depends only
+    on the documents' ids and sources; sort by it to read the stream.
+    """
+    return encode(mix_sources(docs), queries.tokenizer_file(), position_column="mix_position")
 
 
 STAGES = [

@@ -128,8 +128,10 @@ class FragmentEncoder:
         return b"".join(self.special.get(part) or self._plain(part) for part in self.specials.split(text))
 
 
-def encode(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` for every row.
+def encode(
+    documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text", position_column: str | None = None
+) -> DataFrame:
+    """``doc_id``, ``ids`` and ``n_tokens`` for every row, and its ``position_column`` if one is named.
 
     ``ids`` holds the token ids as little-endian unsigned 32-bit integers.
     Special tokens written in a text are taken as such and none are added.  A
@@ -146,11 +148,13 @@ def encode(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
             for start in range(0, len(batch), ROWS_OUT):
                 part = batch.slice(start, ROWS_OUT)
                 ids = [encoder.encode(t.as_py() or "") for t in part.column(1)]
-                yield pa.record_batch([part.column(0), pa.array(ids, pa.binary())], names=["id", "ids"])
+                yield pa.record_batch([part.column(0), pa.array(ids, pa.binary()), part.column(2)], names=["id", "ids", "position"])
 
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    encoded = rows.mapInArrow(run, "id long, ids binary")
-    return encoded.select(F.col("id").alias(id_column), "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"))
+    position = F.lit(None) if position_column is None else F.col(position_column)
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), position.cast("long").alias("position"))
+    encoded = rows.mapInArrow(run, "id long, ids binary, position long")
+    place = [] if position_column is None else [F.col("position").alias(position_column)]
+    return encoded.select(F.col("id").alias(id_column), "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"), *place)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
