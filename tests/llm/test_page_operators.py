@@ -52,6 +52,27 @@ def test_article_text():
     assert [main_text(x) for x in (None, "", "<nav>a</nav>", "1 < 2", "<p>" * 3000 + "deep")] == ["", "", "", "1 < 2", "deep"]
 
 
+PROSE = "<h1>Title</h1>" + "<p>One sentence here, and another. Then a third one.</p>" * 5
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<div class="page no-sidebar">', "</div>"), ('<div class="has-comments">', "</div>"), ("<form action=x>", "</form>"),
+    ('<form><div class="with-sidebar"><article>', "</article></div></form>"), ('<div id="menu-page"><main class="no-ads">', "</main></div>"),
+    ('<article><div class="has-comments">', "</div></article>"),
+])
+def test_wrappers_are_no_asides(start, end):
+    around = '<div class="sidebar">Buy this. Now.</div>', '<div id="comments"><p>I disagree, strongly.</p></div><form>Search</form>'
+    expected = main_text(f"<body>{PROSE}</body>")
+    assert expected.startswith("Title One") and expected.count("third") == 5
+    assert main_text(f"<body>{start}{around[0]}{PROSE}{around[1]}{end}</body>") == expected
+
+
+def test_comments_longer_than_the_article_and_teasers_stay_out():
+    comments = '<div id="comments">' + '<article class="comment"><p>I disagree, strongly. So do I.</p></article>' * 20 + "</div>"
+    teasers = '<div class="related"><article><a>More</a></article></div>'
+    assert main_text(f"<body><article>{PROSE}</article>{teasers}{comments}</body>") == main_text(PROSE)
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, None, None), (None, "v", "<p>ü")], "page_id long, url string, html string")
     assert sorted(map(tuple, extract_text(pages).collect()), key=str) == [(1, "u", "A & B One two, threefour.", 25), (1, None, "", 0), (None, "v", "ü", 1)]

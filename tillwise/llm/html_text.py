@@ -3,9 +3,9 @@
 Every piece of text has a path of tags from the root of the page.  Per path
 the length of the text and its punctuation are set against the number of
 pieces: prose has long pieces with punctuation, menus and link lists have
-neither.  Paths are smoothed with the others of their container, both ratios
+neither.  Paths are smoothed with the others of their container and both ratios
 are fused, and containers well below the best are left out.  Elements that
-are never part of an article, such as navigation, are left out by name first.
+are never part of an article, such as navigation, are left out first.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,7 +35,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements that stand within a line of text.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of an article.
-ASIDE = frozenset("nav header footer aside form menu dialog button select".split())
+ASIDE = frozenset("nav header footer aside menu dialog button select".split())
 #: Words of a class, id or role that mark the same.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
@@ -41,78 +44,117 @@ ASIDE_NAMES = frozenset(
 )
 #: Elements that hold a region of a page.
 CONTAINER = frozenset("html body main article section div td center".split())
+#: Elements that hold an article, and those that no name makes an aside.
+ARTICLE = frozenset(("article", "main"))
+WHOLE = ARTICLE | {"html", "body"}
 #: Share of the best container's score that others need.
 THRESHOLD = 0.02
+#: An article this many times shorter than another is a teaser.
+TEASER = 10
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
-        return True
-    names = (w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or ""))
-    return tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(names)
+@dataclass(slots=True)
+class Element:
+    """An element of a page; ``parent`` is a position in the page's list of elements."""
 
+    tag: str
+    parent: int
+    named_aside: bool = False
 
-def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Tag path and text of every block outside of asides, in page order."""
-    stack: list[tuple[str, bool]] = []
-    aside, at, block, where = 0, 0, [], ()
 
-    def close(n: int) -> None:
-        nonlocal aside
-        for _, outside in stack[n:]:
-            aside -= outside
-        del stack[n:]
-
-    while at <= len(html):
+def read_page(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
+    """All elements, parents first, and the pieces of text as ``(block, element, text)``."""
+    elements, stack, pieces, at, block = [Element("", 0)], [0], [], 0, 0
+    while True:
         tag = _TAG.search(html, at)
         piece = html[at : tag.start()] if tag else html[at:]
-        if piece and not aside:
-            if not block:
-                where = tuple(t for t, _ in stack if t not in INLINE)
-            block.append(piece)
-        name = tag[2].lower() if tag and tag[2] else ""
-        if block and (tag is None or name and name not in INLINE):
-            if text := " ".join(unescape("".join(block)).split()):
-                yield where, text
-            block = []
+        if piece:
+            pieces.append((block, stack[-1], piece))
         if tag is None:
-            return
+            return elements, pieces
         at = tag.end()
+        name = tag[2].lower() if tag[2] else ""
         if not name:
             continue
+        block += name not in INLINE
         if tag[1]:
-            open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            open_at = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == name), None)
             if open_at is not None:
-                close(open_at)
+                del stack[open_at:]
         elif name in RAW and not tag[3].endswith("/"):
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif name not in VOID and not tag[3].endswith("/"):
             if name not in INLINE:  # a new block ends an open paragraph
-                paragraph = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == "p" or stack[i][0] in CONTAINER), None)
-                if paragraph is not None and stack[paragraph][0] == "p":
-                    close(paragraph)
-            outside = _is_aside(name, tag[3])
-            aside += outside
-            stack.append((name, outside))
+                tags = ((i, elements[stack[i]].tag) for i in range(len(stack) - 1, 0, -1))
+                i, ends = next(((i, t) for i, t in tags if t == "p" or t in CONTAINER), (0, ""))
+                if ends == "p":
+                    del stack[i:]
+            names = (w.lower() for m in _NAMES.finditer(tag[3]) for w in _WORD.findall(m[1] or m[2] or m[3] or ""))
+            elements.append(Element(name, stack[-1], name == "form" or not ASIDE_NAMES.isdisjoint(names)))
+            stack.append(len(elements) - 1)
+
+
+def asides(elements: list[Element], pieces: list[tuple[int, int, str]]) -> list[bool]:
+    """By element, whether it is or lies in an aside.
+
+    A name alone says little of an element around the article, such as
+    ``<div class="no-sidebar">`` or a form around the page.  So an element that
+    holds an ``article`` or ``main``, or most of the text, is no aside by name.
+    Two things still are: short teasers, and comments longer than the article
+    that the page marks as such.
+    """
+    out, free, size = [False] * len(elements), [True] * len(elements), [0] * len(elements)
+    for e, x in enumerate(elements):
+        out[e] = out[x.parent] or x.tag in ASIDE
+        free[e] = free[x.parent] and (not x.named_aside or x.tag in WHOLE)
+    for _, e, piece in pieces:
+        if not out[e]:
+            size[e] += len("".join(piece.split()))
+    for e in range(len(elements) - 1, 0, -1):
+        size[elements[e].parent] += size[e]
+    articles = [e for e, x in enumerate(elements) if x.tag in ARTICLE and size[e]]
+    marked = [e for e in articles if free[e]]
+    articles = [e for e in articles if not elements[e].named_aside]
+    longest = max((size[e] for e in articles), default=0)
+    holds = [False] * len(elements)
+    for e in articles:
+        while size[e] * TEASER >= longest and e and not holds[e]:
+            holds[e], e = True, elements[e].parent
+    for e, x in enumerate(elements):
+        out[e] = out[e] or out[x.parent]
+        if x.named_aside and x.tag not in WHOLE and not holds[e] and not out[e]:
+            around, up = set(), e
+            while 2 * size[e] > size[0] and up:
+                around.add(up := elements[up].parent)
+            out[e] = not around or any(size[a] * TEASER >= size[e] for a in marked if a not in around)
+    return out
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by one space."""
-    blocks = list(text_blocks(html or ""))
-    paths: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
+    elements, pieces = read_page(html or "")
+    out = asides(elements, pieces)
+    path, region = [0] * len(elements), [0] * len(elements)
+    paths: dict[tuple[int, str], int] = {}
+    for e, x in enumerate(elements[1:], 1):
+        up = x.parent
+        path[e] = path[up] if x.tag in INLINE else paths.setdefault((path[up], x.tag), len(paths) + 1)
+        region[e] = path[e] if x.tag in CONTAINER else region[up]
+
+    blocks: list[tuple[int, str]] = []
+    for _, block in groupby((p for p in pieces if not out[p[1]]), key=itemgetter(0)):
+        parts = list(block)
+        if text := " ".join(unescape("".join(p for _, _, p in parts)).split()):
+            blocks.append((parts[0][1], text))
+    regions: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
+    for e, text in blocks:
         for i, n in enumerate((1, len(text), len(_PUNCTUATION.findall(text)))):
-            paths[path][i] += n
-    regions: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])
-    region = {p: p[: max((i + 1 for i, t in enumerate(p) if t in CONTAINER), default=0)] for p in paths}
-    for path, numbers in paths.items():
-        for i, n in enumerate(numbers):
-            regions[region[path]][i] += n
+            regions[region[e]][i] += n
     # Length and punctuation a piece, times the length, so that one long caption is no article.
     score = {r: length / n * (1 + marks) / n * length for r, (n, length, marks) in regions.items()}
     least = THRESHOLD * max(score.values(), default=0)
-    return " ".join(text for path, text in blocks if score[region[path]] >= least)
+    return " ".join(text for e, text in blocks if score[region[e]] >= least)
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
