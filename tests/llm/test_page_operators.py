@@ -73,6 +73,18 @@ def test_comments_longer_than_the_article_and_teasers_stay_out():
     assert main_text(f"<body><article>{PROSE}</article>{teasers}{comments}</body>") == main_text(PROSE)
 
 
+@pytest.mark.parametrize("tag", ["article", 'div id="x"'])
+def test_long_articles_keep_their_short_parts(tag):
+    long = "<p>" + "Eight words stand here, and then some more. " * 11 + "</p>"
+    parts = "<div><p>A short note.</p></div><section><h2>Part</h2><div>Nested, too.</div></section>"
+    table = "<table>" + "".join(f"<tr><td>c{i}</td><td><a>{i}</a></td></tr>" for i in range(10)) + "</table>"
+    menu = "<section><ul><li><a>Home</a></li><li><a>News</a></li></ul></section>"
+    got = main_text(f"<body>{menu}<{tag}><h1>T</h1>{long * 10}{parts}{table}{long * 10}</{tag.split()[0]}><section>All rights reserved</section></body>")
+    cells = " ".join(f"c{i} {i}" for i in range(10))
+    assert f"more. A short note. Part Nested, too. {cells} Eight" in got
+    assert got.startswith("T Eight") and got.endswith("more.")
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, None, None), (None, "v", "<p>ü")], "page_id long, url string, html string")
     assert sorted(map(tuple, extract_text(pages).collect()), key=str) == [(1, "u", "A & B One two, threefour.", 25), (1, None, "", 0), (None, "v", "ü", 1)]

@@ -4,8 +4,10 @@ Every piece of text has a path of tags from the root of the page.  Per path
 the length of the text and its punctuation are set against the number of
 pieces: prose has long pieces with punctuation, menus and link lists have
 neither.  Paths are smoothed with the others of their container and both ratios
-are fused, and containers well below the best are left out.  Elements that
-are never part of an article, such as navigation, are left out first.
+are fused.  The best container leads to the article's root, and all below that
+root is kept, short blocks and tables too.  Outside of it, only containers not
+far below the best are kept.  Elements that are never part of an article, such
+as navigation, are left out first.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ CONTAINER = frozenset("html body main article section div td center".split())
 #: Elements that hold an article, and those that no name makes an aside.
 ARTICLE = frozenset(("article", "main"))
 WHOLE = ARTICLE | {"html", "body"}
-#: Share of the best container's score that others need.
+#: Share of the best container's score that prose outside of the article needs.
 THRESHOLD = 0.02
 #: An article this many times shorter than another is a teaser.
 TEASER = 10
@@ -131,30 +133,70 @@ def asides(elements: list[Element], pieces: list[tuple[int, int, str]]) -> list[
     return out
 
 
+def _prose(n: int, length: int, marks: int) -> float:
+    """Length and punctuation a piece, times the length, so that one long caption is no article."""
+    return length / n * (1 + marks) / n * length
+
+
+def _around(elements: list[Element], blocks: list[tuple[int, str, bool]], holder: list[int]) -> int:
+    """The least element around all containers of prose and the title."""
+    held: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
+    for e, text, _ in blocks:
+        for i, n in enumerate((1, len(text), len(_PUNCTUATION.findall(text)))):
+            held[holder[e]][i] += n
+    score = {h: _prose(*numbers) for h, numbers in held.items()}
+    least = THRESHOLD * max(score.values())
+    around = {h for h, s in score.items() if s >= least}
+    around |= {holder[e] for e, _, links in blocks if elements[e].tag == "h1" and not links}
+    below = [int(e in around) for e in range(len(elements))]
+    for e in range(len(elements) - 1, 0, -1):
+        below[elements[e].parent] += below[e]
+    return max(e for e, n in enumerate(below) if n == len(around))
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by one space."""
     elements, pieces = read_page(html or "")
     out = asides(elements, pieces)
-    path, region = [0] * len(elements), [0] * len(elements)
+    # By element: the tag path of its region, the region's own element, the outermost article and whether it is in a link.
+    path, region, holder, article, link = ([0] * len(elements) for _ in range(5))
     paths: dict[tuple[int, str], int] = {}
     for e, x in enumerate(elements[1:], 1):
         up = x.parent
         path[e] = path[up] if x.tag in INLINE else paths.setdefault((path[up], x.tag), len(paths) + 1)
-        region[e] = path[e] if x.tag in CONTAINER else region[up]
+        region[e], holder[e] = (path[e], e) if x.tag in CONTAINER else (region[up], holder[up])
+        article[e] = article[up] or (e if x.tag in ARTICLE else 0)
+        link[e] = link[up] or x.tag == "a"
 
-    blocks: list[tuple[int, str]] = []
+    blocks: list[tuple[int, str, bool]] = []
     for _, block in groupby((p for p in pieces if not out[p[1]]), key=itemgetter(0)):
         parts = list(block)
         if text := " ".join(unescape("".join(p for _, _, p in parts)).split()):
-            blocks.append((parts[0][1], text))
+            blocks.append((parts[0][1], text, all(link[e] or p.isspace() for _, e, p in parts)))
+    if not blocks:
+        return ""
     regions: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for e, text in blocks:
+    for e, text, _ in blocks:
         for i, n in enumerate((1, len(text), len(_PUNCTUATION.findall(text)))):
             regions[region[e]][i] += n
-    # Length and punctuation a piece, times the length, so that one long caption is no article.
-    score = {r: length / n * (1 + marks) / n * length for r, (n, length, marks) in regions.items()}
-    least = THRESHOLD * max(score.values(), default=0)
-    return " ".join(text for e, text in blocks if score[region[e]] >= least)
+    score = {r: _prose(*numbers) for r, numbers in regions.items()}
+    best = max(score, key=score.__getitem__)
+    prose = {r for r, s in score.items() if s >= THRESHOLD * score[best]}
+
+    roots = {article[e] for e, _, _ in blocks if region[e] == best} - {0}
+    whole = False
+    if not roots:
+        roots = {_around(elements, blocks, holder)}
+        whole = any(elements[r].tag in ("", "html", "body") for r in roots)
+    # By element: the child of a root that it lies in.
+    part = [0] * len(elements)
+    inside = [False] * len(elements)
+    for e, x in enumerate(elements):
+        inside[e] = e in roots or inside[x.parent]
+        part[e] = part[x.parent] or (e if x.parent in roots else 0)
+    # Below the whole page, parts of links alone are its menus.
+    other = {part[e] for e, _, links in blocks if not (whole and links)}
+    return " ".join(text for e, text, _ in blocks if region[e] in prose or inside[e] and part[e] in other)
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
