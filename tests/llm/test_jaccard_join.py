@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tillwise.llm.jaccard_join import jaccard_components
+from tillwise.llm.jaccard_join import jaccard_components, signatures
 
 
 def expected(rows, words, percent):
@@ -69,3 +70,25 @@ def test_repeated_ids_and_no_rows(documents):
     got = sorted(map(tuple, jaccard_components(documents(rows), 4, 85).collect()), key=str)
     assert got == [(1, 2, 1, 1), (1, 4, 1, 0), (2, 2, 1, 1), (None, 1, None, 0)]
     assert jaccard_components(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_enough_signatures(percent):
+    """Each pair alone, so that no other set's signatures help."""
+    rng = np.random.default_rng(percent)
+    for _ in range(20000):
+        n = int(rng.integers(4, 40))
+        grams = np.unique(rng.integers(0, 1 << 64, n + n * (100 - percent) // percent, np.uint64))
+        one, other = grams[np.sort(rng.permutation(len(grams))[:n])], grams
+        found = [{band: (need, set(s.tolist())) for band, need, s in signatures(x, percent)} for x in (one, other)]
+        both = found[0].keys() & found[1].keys()
+        assert any(len(found[0][b][1] & found[1][b][1]) >= max(found[0][b][0], found[1][b][0]) for b in both)
+
+
+def test_empty_partitions_are_no_signatures():
+    rng = np.random.default_rng(1)
+    seen: set[int] = set()
+    for n in [*range(1, 30), 300, 3000] * 20:
+        own = {int(x) for _, _, s in signatures(np.unique(rng.integers(0, 1 << 64, n, np.uint64)), 80) for x in s}
+        assert seen.isdisjoint(own)
+        seen |= own

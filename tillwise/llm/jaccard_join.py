@@ -5,8 +5,8 @@ reaches a threshold.  Candidates come from partition signatures.  Sets are put
 into bands of similar size.  Within a band, linked sets differ in at most ``k``
 n-grams, so if the n-grams are dealt over ``n > k`` partitions by hash, linked
 sets agree on ``n - k`` whole partitions at least.  A hash of each partition's
-n-grams is a signature.  Documents with fewer than ``n - k`` signatures in
-common with others cannot link and are left out; the rest form candidate
+n-grams is a signature, unless it is empty.  Documents with fewer than ``n - k`` signatures in
+common with others, less their empty partitions, cannot link and are left out; the rest form candidate
 groups, and inside these every pair is compared exactly, in blocks of bounded
 size.
 
@@ -88,7 +88,10 @@ def signatures(grams: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.n
     """Band, number of signatures that a linked set must share, and the signatures.
 
     A set takes part in its own band and, if large enough to link with a
-    larger set there, in the next.
+    larger set there, in the next.  Empty partitions give no signature.  A set
+    with so many of them that it may agree with another on nothing else also has
+    its least n-grams as signatures: as many as a linked set can lack, and one.
+    Two such sets that link share one of these.
     """
     least, parts, agree = size_bands(percent)
     own = int(np.searchsorted(least, len(grams), side="right")) - 1
@@ -100,10 +103,11 @@ def signatures(grams: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.n
         held = np.bincount(part, minlength=n)
         total = np.zeros(n, np.uint64)
         np.add.at(total, part, mix(grams))
-        out = mix(total + np.arange(n, dtype=np.uint64) * _STEP + np.uint64(band))
-        empty = int((held == 0).sum())
-        if empty < need:
-            out, need = out[held > 0], need - empty
+        out = mix(total + np.arange(n, dtype=np.uint64) * _STEP + np.uint64(band))[held > 0]
+        need -= int((held == 0).sum())
+        if need < 1:
+            first = grams[: len(grams) * (100 - percent) // 100 + 1]
+            out, need = np.append(out, mix(first * np.uint64(2 * band + 3))), 1
         yield band, need, out.view(np.int64)
 
 
