@@ -66,6 +66,13 @@ def test_quality(documents):
     assert judge_quality(documents([])).count() == 0
 
 
+def test_scripts_without_capitals_have_letters(documents):
+    scripts = {"Arabic": 0x627, "Hebrew": 0x5D0, "Hindi": 0x915, "Thai": 0xE01, "Chinese": 0x4E00, "Korean": 0xAC00}
+    rows = [(i, " ".join(chr(first + k % 20) + chr(first + k // 2) for k in range(40))) for i, first in enumerate(scripts.values())]
+    got = {r.doc_id: r.broken_rule for r in judge_quality(documents([*rows, (9, " ".join(map(str, range(100, 140))))])).collect()}
+    assert got == dict.fromkeys(range(len(rows))) | {9: "no_letters"}
+
+
 def test_mixing_keeps_to_the_weights(documents):
     weights = {"a": 5, "b": 3, "c": 2}
     rows = [(i, "t", "en", "abc"[i % 3]) for i in range(3000)] + [(9000, "t", "en", None)]

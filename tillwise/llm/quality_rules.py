@@ -26,7 +26,7 @@ RULES = {
     "long_words": "word_chars > 15 * n_words",
     "repeated_lines": "n_dup_lines >= 3 and n_dup_lines * 2 > n_lines",
     "shouting": "size(filter(words, w -> w = upper(w) and w != lower(w))) * 10 > n_words * 6",
-    "no_letters": "size(filter(words, w -> upper(w) = lower(w))) * 10 > n_words * 4",
+    "no_letters": r"size(filter(words, w -> not w rlike '\\p{L}')) * 10 > n_words * 4",
     "few_distinct_words": "size(array_distinct(words)) * 20 < least(n_words, 400)",
 }
 WINDOW = 8
