@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over folders of ``documents``, ``pages``, ``labels`` and ``embeddings`` tables."""
+"""Ready-to-run jobs over folders of ``documents``, ``pages``, ``conversations`` and other tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, html_text, jaccard_join, language, mixing, quality_rules, toxicity, url_filter, vector_search, warc
+from . import (
+    bpe, byte_bpe, conversation_trie, html_text, jaccard_join, language, lexical_search, mixing, quality_rules, toxicity, url_filter, vector_search, warc,
+)
 
 URL_RULES = [
     ("allow", "org/"),
@@ -108,3 +110,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector."""
     return vector_search.nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every beginning that conversations share, with the text that sharing it saves."""
+    return conversation_trie.prefix_trie(conversation_trie.with_shared_openings(table(spark, data_dir, "conversations")))
+
+
+def byte_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
