@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.assembly import lasting_path, scratch_path, stage
-from .plans import approx, backfill, calendar, customers, forecast, kpis, report, segments, text
+from .plans import approx, backfill, backtest, baskets, calendar, churn, customers, forecast, kpis, repeats, report, restatement, segments, text
 from .plans import products as products_plan
 from .plans.sales import known_customer_lines as _known, paid_lines as _paid, sales_fact
 from .session import prepare
@@ -550,3 +550,31 @@ def category_movers(spark, data_dir, as_of=None, k: int = 5):
 def customer_cohorts(spark, data_dir, as_of=None):
     """Monthly retention of customers grouped by the month of their first purchase."""
     return customers.customer_cohorts(sales(spark, data_dir, as_of))
+
+
+# --- looking back and ahead ----------------------------------------------------------------
+
+
+def leaving_customers(spark, data_dir, as_of=churn.DEFAULT_AS_OF):
+    """Every customer's risk of not buying again in the next 90 days, learned from earlier instants."""
+    return churn.leaving_customers(sales(spark, data_dir, as_of), as_of)
+
+
+def forecast_backtest(spark, data_dir, as_of=None, first=backtest.DEFAULT_FIRST):
+    """The error and band coverage of forecasts made on past Mondays, by weeks ahead."""
+    return backtest.forecast_backtest(sales(spark, data_dir, as_of), as_of, first)
+
+
+def bought_together(spark, data_dir, as_of=None):
+    """Every pair of products that share an order, with how much more often than by chance."""
+    return baskets.bought_together(sales(spark, data_dir, as_of), table(spark, data_dir, "products"))
+
+
+def week_restatement(spark, data_dir, as_of=None):
+    """How each week's revenue has changed since it closed, through late lines and corrections."""
+    return restatement.week_restatement(table(spark, data_dir, "order_lines"), table(spark, data_dir, "users"), as_of)
+
+
+def repeat_interval(spark, data_dir, as_of=None):
+    """Per product, the median days between a customer's consecutive orders of it."""
+    return repeats.repeat_interval(staged_sales(spark, data_dir, as_of), table(spark, data_dir, "products"))

@@ -120,3 +120,23 @@ def percent_rank_exact(
     pr = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (F.col("_n") - 1))
     ranked = ranked.select(*keys, column, pr.cast("double").alias(out))
     return key_join(df, ranked, keys, "left", extra=[column])
+
+
+def exact_median(df: DataFrame, column: str, keys: list[str], out: str = "median", count_col: str | None = None) -> DataFrame:
+    """The median of ``column`` per group of ``keys``: the middle value, or the mean of the two middle ones.
+
+    Rows are first reduced to distinct values with their counts, and those are
+    ranked with :func:`exact_rank`, so a group may be larger than any task.
+    Null values do not count; groups without others are left out.
+    """
+    values = df.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_ties"))
+    ranked = exact_rank(values, [asc(column)], out="_rank", partition_by=keys, count_col="_n", weight="_ties")
+
+    def holds(place: Column) -> Column:
+        return (F.col("_rank") <= place) & (place < F.col("_rank") + F.col("_ties"))
+
+    lower, upper = F.expr("(_n + 1) div 2"), F.expr("_n div 2 + 1")
+    middle = ranked.where(holds(lower) | holds(upper))
+    mean = (F.max(F.when(holds(lower), F.col(column))) + F.max(F.when(holds(upper), F.col(column)))) / 2
+    counts = [F.max("_n").alias(count_col)] if count_col else []
+    return middle.groupBy(*keys).agg(mean.cast("double").alias(out), *counts)

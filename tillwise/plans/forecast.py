@@ -18,7 +18,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import lit_date, lit_ts, money_sum, round2
@@ -151,14 +151,19 @@ class Fit:
         return self._fitted.groupBy(*self.keys).agg(F.first("sigma").alias("sigma"))
 
 
-def weekly_forecast(weeks: DataFrame, as_of=None, horizon: int = 52, by=(), fit: Fit | None = None) -> DataFrame:
-    """Forecast for ``h = 1..horizon``, dated from the Monday of ``T``."""
+def weekly_forecast(
+    weeks: DataFrame, as_of=None, horizon: int = 52, by=(), fit: Fit | None = None, start: Column | None = None
+) -> DataFrame:
+    """Forecast for ``h = 1..horizon``, dated from the Monday of ``T``.
+
+    ``start`` replaces that Monday by a key of the series, for series that end at different weeks.
+    """
     fit = fit or Fit(weeks, by)
     keys = fit.keys
-    start = monday_of(as_instant(as_of))
+    start = start if start is not None else lit_date(monday_of(as_instant(as_of)))
     h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
     steps = fit.trend.select(*keys, "n", "m", "b", h)
-    steps = steps.withColumn("week_date", F.date_add(lit_date(start), (F.col("h") - 1) * 7))
+    steps = steps.withColumn("week_date", F.date_add(start, (F.col("h") - 1) * 7))
     steps = steps.withColumn("iso_week", F.weekofyear("week_date").cast("int"))
     steps = key_join(steps, fit.seasons(), keys, "left", extra=["iso_week"])
     raw = F.col("m") * (F.col("n") + F.col("h")) + F.col("b") + F.coalesce(F.col("season"), F.lit(0.0))
@@ -172,12 +177,12 @@ def weekly_forecast(weeks: DataFrame, as_of=None, horizon: int = 52, by=(), fit:
 
 
 def prediction_intervals(
-    weeks: DataFrame, as_of=None, horizon: int = 52, z: float = Z_80, by=(), fit: Fit | None = None
+    weeks: DataFrame, as_of=None, horizon: int = 52, z: float = Z_80, by=(), fit: Fit | None = None, start: Column | None = None
 ) -> DataFrame:
     """Forecast with ``lower`` and ``upper`` bounds of the ``z`` band."""
     fit = fit or Fit(weeks, by)
     keys = fit.keys
-    f = weekly_forecast(weeks, as_of, horizon, keys, fit)
+    f = weekly_forecast(weeks, as_of, horizon, keys, fit, start)
     f = key_join(f, fit.sigma(), keys)
     h = F.col("h").cast("double")
     d = F.lit(z) * F.col("sigma") * F.sqrt(h * (F.lit(1.0) + h / F.col("n")))

@@ -1127,6 +1127,78 @@ SELECT w.m AS as_of,
 FROM windowed w JOIN last_week lw USING (m) JOIN yearly y USING (m) JOIN news n USING (m) LEFT JOIN days d USING (m)
 """
 
+BOUGHT_TOGETHER_SQL = SALES_CTE + """,
+baskets AS (SELECT DISTINCT order_id, product_ex_id AS product FROM sales WHERE product_ex_id IS NOT NULL),
+sold AS (SELECT product, count(*) AS orders FROM baskets GROUP BY product),
+pairs AS (
+    SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders_both
+    FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product < b.product
+    GROUP BY ALL
+)
+SELECT product_a, product_b, pa.name, pb.name, orders_both, sa.orders, sb.orders,
+       100.0 * orders_both / sa.orders, 100.0 * orders_both / sb.orders,
+       CAST(orders_both AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets) / (CAST(sa.orders AS DOUBLE) * sb.orders)
+FROM pairs
+JOIN sold sa ON sa.product = product_a
+JOIN sold sb ON sb.product = product_b
+LEFT JOIN products pa ON pa.product_id = product_a
+LEFT JOIN products pb ON pb.product_id = product_b
+"""
+
+# Every week asks anew which version of each line was known when it closed.
+WEEK_RESTATEMENT_SQL = f"""
+WITH versions AS (
+    SELECT DISTINCT id, timezone('UTC', updated) AS updated, customer_id, status, timezone('UTC', "timestamp") AS ts,
+           CAST(coalesce(line_value_including_tax, line_value_excluding_tax, 0) * coalesce(qty, 1) AS DECIMAL(38,2)) AS v
+    FROM order_lines
+),
+closes AS (
+    SELECT DISTINCT CAST(date_trunc('week', ts) AS DATE) AS w FROM versions
+    WHERE ts < {T} AND date_trunc('week', ts) + INTERVAL 7 DAY <= {T}
+),
+known AS (
+    SELECT w, arg_max(versions, updated) AS k FROM closes JOIN versions ON updated < w + INTERVAL 7 DAY GROUP BY w, id
+),
+newest AS (
+    SELECT arg_max(versions, updated) AS k, min(updated) AS since FROM versions GROUP BY id
+),
+counted AS (
+    SELECT w, k, true AS at_close, false AS late FROM known WHERE date_trunc('week', k.ts) = w
+    UNION ALL
+    SELECT w, k, false, since >= w + INTERVAL 7 DAY FROM newest JOIN closes ON date_trunc('week', k.ts) = w
+),
+sums AS (
+    SELECT w, coalesce(sum(k.v) FILTER (at_close), 0) AS first_revenue, coalesce(sum(k.v) FILTER (late), 0) AS late_revenue,
+           coalesce(sum(k.v) FILTER (NOT at_close), 0) AS current_revenue
+    FROM counted
+    WHERE k.customer_id IN (SELECT user_id FROM users) AND k.ts < {T}
+      AND upper(k.status) IN ('PAID', 'PARTIALLY_PAID', 'PARTIALLY_REFUNDED')
+    GROUP BY w
+)
+SELECT w, first_revenue, late_revenue, current_revenue - first_revenue - late_revenue, current_revenue FROM sums
+"""
+
+REPEAT_INTERVAL_SQL = SALES_CTE + """,
+orders AS (
+    SELECT product_ex_id, customer_id, order_id, min("timestamp") AS placed FROM sales
+    WHERE product_ex_id IS NOT NULL GROUP BY ALL
+),
+gaps AS (
+    SELECT product_ex_id, customer_id,
+           (epoch_us(placed) - lag(epoch_us(placed)) OVER (PARTITION BY product_ex_id, customer_id ORDER BY placed)) / 86400e6 AS days
+    FROM orders
+    QUALIFY days IS NOT NULL
+),
+own AS (SELECT product_ex_id, customer_id, median(days) AS days, count(*) AS n FROM gaps GROUP BY ALL),
+typical AS (SELECT product_ex_id, median(days) AS days, count(*) AS customers FROM own GROUP BY ALL),
+overall AS (SELECT product_ex_id, median(days) AS days, count(*) AS n FROM gaps GROUP BY ALL)
+SELECT product_ex_id, name, coalesce(customers, 0), coalesce(n, 0), overall.days, typical.days
+FROM (SELECT DISTINCT product_ex_id FROM orders)
+LEFT JOIN overall USING (product_ex_id)
+LEFT JOIN typical USING (product_ex_id)
+LEFT JOIN products ON product_id = product_ex_id
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "land_order_lines": LAND_ORDER_LINES_SQL,
     "land_users": LAND_USERS_SQL,
@@ -1195,4 +1267,7 @@ REFERENCE_SQL: dict[str, str] = {
     "product_weekly_forecast": PRODUCT_WEEKLY_FORECAST_SQL,
     "segment_report": SEGMENT_REPORT_SQL,
     "weekly_kpi_backfill": WEEKLY_KPI_BACKFILL_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
+    "week_restatement": WEEK_RESTATEMENT_SQL,
+    "repeat_interval": REPEAT_INTERVAL_SQL,
 }
