@@ -5,17 +5,17 @@ from __future__ import annotations
 import os
 
 from comparison import rows_equal
+from pyspark.sql import functions as F
 from tillwise import jobs
 from tillwise.plans import customers, kpis
 from tillwise.plans.sales import sales_fact
 from tillwise.streaming import refresh
-from tillwise.streaming.landing import LineLanding
+from tillwise.streaming.history import LineHistory
 
 
 def _split(spark, small_dir, folder, parts=4):
     """Write order_lines as ``parts`` folders of files, in arrival order; return the folders."""
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     lines = jobs.table(spark, small_dir, "order_lines")
     numbered = lines.withColumn("_n", F.row_number().over(Window.orderBy(F.monotonically_increasing_id())))
@@ -48,16 +48,70 @@ def test_landing_survives_restart(spark, small_dir, scratch):
     os.makedirs(source)
     root = os.path.join(scratch, "landing")
     _feed(source, paths, 2)
-    LineLanding(spark, root).run(source, files_per_batch=1)
+    LineHistory(spark, root, bucket_rows=400).run(source, files_per_batch=1)
     _feed(source, paths, 4)
-    landing = LineLanding(spark, root)
-    landing.run(source, files_per_batch=1)
+    history = LineHistory(spark, root, bucket_rows=400)
+    history.run(source, files_per_batch=1)
     want = jobs.land_order_lines(spark, small_dir).collect()
-    ok, msg = rows_equal(landing.lines().collect(), want)
+    ok, msg = rows_equal(history.current().collect(), want)
     assert ok, msg
-    # a replay of an already logged batch changes nothing
-    landing.handle(jobs.table(spark, small_dir, "order_lines").limit(50), 0)
-    landing.handle(spark.read.parquet(os.path.join(root, "line_log")).where("batch_id = 1").drop("batch_id"), 1)
+    # a replay of a batch that is already in the table changes nothing
+    before = history.listed()
+    history.merge(spark.read.parquet(paths[0]), 0)
+    history.merge(spark.read.parquet(paths[3]), 3)
+    assert history.listed() == before
+    assert rows_equal(history.current().collect(), want)[0]
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, small_dir, scratch):
+    lines = jobs.table(spark, small_dir, "order_lines")
+    history = LineHistory(spark, os.path.join(scratch, "history"), bucket_rows=100)
+    history.merge(lines, 0)
+    before = {b.bucket: b.folder for b in history.listed()}
+    assert len(before) >= 8
+    one = lines.limit(1).withColumn("updated", F.timestamp_add("DAY", F.lit(900), "updated")).withColumn("status", F.lit("RETURNED"))
+    history.merge(one, 1)
+    after = {b.bucket: b.folder for b in history.listed()}
+    assert before.keys() == after.keys()
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert history.current().where("status = 'RETURNED'").join(one, "id", "left_semi").count() == 1
+
+
+def test_history_of_versions_that_arrive_late_and_after_a_failure(spark, scratch):
+    """Made-up versions of two lines, the middle one of the first arriving last."""
+    from datetime import datetime, timezone
+
+    from tillwise.sources.tables import conform
+
+    def day(n):
+        return datetime(2024, 3, n, tzinfo=timezone.utc)
+
+    def versions(*rows):
+        data = [(i, s, day(1), day(n)) for i, s, n in rows]
+        table = spark.createDataFrame(data, "id string, status string, created timestamp, updated timestamp")
+        return conform(table, "order_lines", required=("id", "updated"))
+
+    history = LineHistory(spark, os.path.join(scratch, "history"), bucket_rows=2)
+    history.merge(versions(("a", "PENDING", 1), ("a", "RETURNED", 9), ("b", "PAID", 2), ("b", "PAID", 2)), 0)
+    history.merge(versions(), 1)
+    # An earlier attempt at batch 2 stopped while it wrote its list.
+    os.makedirs(os.path.join(history.root, "list", "batch=2", "_temporary"))
+    history.merge(versions(("a", "PAID", 5), ("b", "PAID", 2)), 2)
+    times = F.dayofmonth("updated"), F.dayofmonth("known_until")
+    assert sorted(map(tuple, history.versions().select("id", "status", *times).collect()), key=str) == [
+        ("a", "PAID", 5, 9), ("a", "PENDING", 1, 5), ("a", "RETURNED", 9, None), ("b", "PAID", 2, None),
+    ]
+    assert sorted(map(tuple, history.known_at(day(6)).select("id", "status").collect())) == [("a", "PAID"), ("b", "PAID")]
+    assert sorted(map(tuple, history.known_at(day(1)).select("id", "status").collect())) == [("a", "PENDING")]
+
+
+def test_streams_go_on_where_they_stopped(spark, small_dir):
+    """Without a folder of its own, a second run finds the first one's table and adds nothing."""
+    first = jobs.order_line_history(spark, small_dir)
+    files = first.inputFiles()
+    again = jobs.order_line_history(spark, small_dir)
+    assert sorted(again.inputFiles()) == sorted(files)
+    assert rows_equal(jobs.weekly_sales_stream(spark, small_dir).collect(), jobs.weekly_sales_stream(spark, small_dir).collect())[0]
 
 
 def test_weekly_and_customer_streams_equal_batch(spark, small_dir, scratch):
@@ -136,7 +190,7 @@ def test_report_refresh_appends_one_snapshot_per_batch(spark, small_dir, scratch
     # a restart with no new files adds nothing; replaying batch 1 rewrites its own snapshot
     again = job()
     again.run(source, files_per_batch=1)
-    again.handle(spark.read.parquet(os.path.join(root, "line_log")).where("batch_id = 1").drop("batch_id"), 1)
+    again.handle(spark.read.parquet(paths[1]), 1)
     assert sorted(r.batch_id for r in again.snapshots_table().collect()) == [0, 1]
     latest = again.latest().collect()
     assert len(latest) == 1 and set(json.loads(latest[0].aggregated_data)) >= {"kpis", "segments", "words"}

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators.assembly import lasting_path, scratch_path, stage
+from .operators.assembly import lasting_path, stage
 from .plans import approx, backfill, backtest, baskets, calendar, churn, customers, forecast, kpis, repeats, report, restatement, segments, text
 from .plans import products as products_plan
 from .plans.sales import known_customer_lines as _known, paid_lines as _paid, sales_fact
@@ -20,7 +20,8 @@ from .sources.landing import land_order_lines as _land_lines, land_users as _lan
 from .sources import feed, views
 from .sources.tables import read_table, table_path as table_source
 from .streaming import refresh
-from .streaming.landing import LineLanding
+from .streaming.history import LineHistory
+from .streaming.landing import source_digest
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -489,17 +490,31 @@ def weekly_kpi_backfill(spark, data_dir, first=backfill.DEFAULT_FIRST, last=back
 # --- streams ----------------------------------------------------------------------------
 
 
+def _stream_folder(spark, name, data_dir, *parameters):
+    """Where a stream over ``data_dir`` goes on when it is started again with the same parameters."""
+    source = table_source(data_dir, "order_lines")
+    return lasting_path(prepare(spark), f"{name}-{source_digest(spark, source, *parameters)}")
+
+
+def _line_history(spark, data_dir, root, files_per_batch):
+    history = LineHistory(prepare(spark), root or _stream_folder(spark, "line_history", data_dir))
+    history.run(table_source(data_dir, "order_lines"), files_per_batch)
+    return history
+
+
 def land_order_lines_stream(spark, data_dir, root: str | None = None, files_per_batch: int | None = None):
-    """Stream ``order_lines`` into the keyed line table and return the table."""
-    root = root or scratch_path(prepare(spark), "land_order_lines_stream")
-    landing = LineLanding(spark, root)
-    landing.run(table_source(data_dir, "order_lines"), files_per_batch)
-    return landing.lines()
+    """Stream ``order_lines`` into a table keyed by line id and return the newest version of each line."""
+    return _line_history(spark, data_dir, root, files_per_batch).current()
+
+
+def order_line_history(spark, data_dir, root: str | None = None, files_per_batch: int | None = None):
+    """Every version of each line with the time it held, kept by a stream of small batches."""
+    return _line_history(spark, data_dir, root, files_per_batch).versions()
 
 
 def weekly_sales_stream(spark, data_dir, as_of=None, root: str | None = None, files_per_batch: int | None = None):
     """Weekly sales kept current from order-line files read as a stream."""
-    root = root or scratch_path(prepare(spark), "weekly_sales_stream")
+    root = root or _stream_folder(spark, "weekly_sales_stream", data_dir, as_of)
     landing = refresh.weekly_sales_stream(
         spark, table_source(data_dir, "order_lines"), table(spark, data_dir, "users"), root, as_of, files_per_batch
     )
@@ -508,7 +523,7 @@ def weekly_sales_stream(spark, data_dir, as_of=None, root: str | None = None, fi
 
 def customer_spend_stream(spark, data_dir, as_of=None, root: str | None = None, files_per_batch: int | None = None):
     """Per-customer spend kept current from order-line files read as a stream."""
-    root = root or scratch_path(prepare(spark), "customer_spend_stream")
+    root = root or _stream_folder(spark, "customer_spend_stream", data_dir, as_of)
     landing = refresh.customer_spend_stream(
         spark, table_source(data_dir, "order_lines"), table(spark, data_dir, "users"), root, as_of, files_per_batch
     )
@@ -524,7 +539,7 @@ def report_refresh_stream(
     ``available_now=False`` it goes on, looking for new files ``every`` so
     often, and the running stream is returned.
     """
-    root = root or scratch_path(prepare(spark), "report_refresh_stream")
+    root = root or _stream_folder(spark, "report_refresh_stream", data_dir)
     job = refresh.ReportRefresh(
         spark,
         root,

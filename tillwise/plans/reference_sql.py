@@ -1127,6 +1127,13 @@ SELECT w.m AS as_of,
 FROM windowed w JOIN last_week lw USING (m) JOIN yearly y USING (m) JOIN news n USING (m) LEFT JOIN days d USING (m)
 """
 
+ORDER_LINE_HISTORY_SQL = """
+SELECT * REPLACE (timezone('UTC', "timestamp") AS "timestamp", timezone('UTC', created) AS created,
+                  timezone('UTC', updated) AS updated),
+       lead(timezone('UTC', updated)) OVER (PARTITION BY id ORDER BY updated) AS known_until
+FROM (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY id, updated) = 1)
+"""
+
 BOUGHT_TOGETHER_SQL = SALES_CTE + """,
 baskets AS (SELECT DISTINCT order_id, product_ex_id AS product FROM sales WHERE product_ex_id IS NOT NULL),
 sold AS (SELECT product, count(*) AS orders FROM baskets GROUP BY product),
@@ -1270,4 +1277,5 @@ REFERENCE_SQL: dict[str, str] = {
     "bought_together": BOUGHT_TOGETHER_SQL,
     "week_restatement": WEEK_RESTATEMENT_SQL,
     "repeat_interval": REPEAT_INTERVAL_SQL,
+    "order_line_history": ORDER_LINE_HISTORY_SQL,
 }
