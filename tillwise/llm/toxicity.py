@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.assembly import stage
+
 from .samples import bounded_sample
 from .wordhash import WordHasher, chunks, string_bytes
 
@@ -117,8 +119,9 @@ def learn_examples(documents: DataFrame, labels: DataFrame, sample: int = 3000)
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = bounded_sample(labels, "toxic", "doc_id", sample)
-    rows = documents.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
-    rows = rows.select("doc_id", "text", "toxic", "group_rows")
+    # The sample's ids are few, whatever the number of labels, so texts need not be shuffled to meet them.
+    rows = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = stage(rows.select("doc_id", "text", "toxic", "group_rows"), "labelled_examples")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
