@@ -5,9 +5,9 @@ these lists from its best end at once and scores every vector it meets.  No
 vector further down can score more than the values just read allow, so the
 search ends when that bound cannot beat the worst of the best found so far.
 
-Candidates lie in blocks, each with its own lists.  A group of queries meets
-the blocks one after the other and carries its best results along, so later
-blocks end sooner.
+Candidates lie in blocks, each with its own lists.  A task takes a group of
+queries through a few blocks, one after the other, and carries its best results
+along, so later blocks end sooner.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK, QUERIES, STEP = 8192, 512, 16
+BLOCK, QUERIES = 8192, 512
+#: Entries first read from each list (twice as many each time after), and blocks that a task searches for a group of queries.
+STEP, BLOCKS_A_TASK = 64, 4
 
 
 def whole_numbers(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -67,24 +69,40 @@ class SortedLists:
         order = np.argsort(ids, kind="stable")
         self.ids, self.x = ids[order], x[order]
         self.down = np.argsort(-self.x, axis=0, kind="stable")
+        self.highest = int(np.abs(self.x).max(initial=0))
+        self.floats = self.x.astype(np.float64)
+
+    def scores(self, rows: np.ndarray, q: np.ndarray) -> np.ndarray:
+        """Inner products, in floating point where that is exact."""
+        if self.highest * int(np.abs(q).max(initial=0)) * len(q) < 1 << 53:
+            return (self.floats[rows] @ q.astype(np.float64)).astype(np.int64)
+        return self.x[rows] @ q
 
     def best(self, query: int, q: np.ndarray, k: int, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best of this block and of the results so far, ties by id."""
         n, dims = self.x.shape
         up, seen, axis = q < 0, np.zeros(n, bool), np.arange(dims)
-        for depth in range(0, n, STEP):
-            to = min(depth + STEP, n)
+        depth, step = 0, STEP
+        while depth < n:
+            to = min(depth + step, n)
             met = np.where(up, self.down[n - to : n - depth][::-1], self.down[depth:to])
-            new = np.unique(met)
-            new = new[~seen[new]]
-            seen[new] = True
+            new = np.zeros(n, bool)
+            new[met.ravel()] = True
+            new &= ~seen
+            seen |= new
+            new = np.flatnonzero(new)
             new = new[self.ids[new] != query]
-            ids, scores = np.append(ids, self.ids[new]), np.append(scores, self.x[new] @ q)
+            found = self.scores(new, q)
+            if len(found) > k:  # what scores less than the k-th of these is out
+                high = found >= np.partition(found, len(found) - k)[len(found) - k]
+                new, found = new[high], found[high]
+            ids, scores = np.append(ids, self.ids[new]), np.append(scores, found)
             order = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[order], scores[order]
             bound = int(self.x[met[-1], axis] @ q)
             if len(ids) == k and bound < scores[-1]:
                 break
+            depth, step = to, step * 2
         return ids, scores
 
 
@@ -100,10 +118,10 @@ def _search(k: int):
 
         for batch in batches:
             for row in batch.to_pylist():
-                if row["query_group"] != group:
+                if row["unit"] != group:
                     if best:
                         yield results()
-                    group, queries = row["query_group"], np.frombuffer(row["query_ids"], np.int64)
+                    group, queries = row["unit"], np.frombuffer(row["query_ids"], np.int64)
                     best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
                 q = np.frombuffer(row["q"], np.int64).reshape(len(queries), row["d"])
                 lists = SortedLists(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["x"], np.int64).reshape(-1, row["d"]))
@@ -134,7 +152,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, id_column:
     blocks, asked = packed(rows, BLOCK), packed(rows.where("is_query"), QUERIES)
     asked = asked.select("d", F.col("ids").alias("query_ids"), F.col("x").alias("q"), F.xxhash64("ids").alias("query_group"))
     # Both sides are blocks of many vectors: each group of queries meets each block once.
-    pairs = asked.join(blocks, "d").repartition("query_group").sortWithinPartitions("query_group")
+    parts = -(-rows.count() // (BLOCK * BLOCKS_A_TASK)) or 1
+    part = F.pmod(F.xxhash64("ids"), F.lit(parts))
+    pairs = asked.join(blocks, "d").withColumn("unit", F.xxhash64("query_group", part)).repartition("unit").sortWithinPartitions("unit")
     found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long").distinct()
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
