@@ -24,6 +24,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -109,6 +110,13 @@ def parse_record(data: bytes) -> dict:
     }
 
 
+def _deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packs ``html``, the last column, before rows are dealt out anew."""
+    for batch in batches:
+        packed = pa.array((zlib.compress(html.as_buffer(), 1) for html in batch.columns[-1]), pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], names=batch.schema.names)
+
+
 def _write(folder: str, date: str):
     """Writes the sorted rows of a task and returns its rows of the directory."""
 
@@ -133,7 +141,7 @@ def _write(folder: str, date: str):
 
             while first is not None:
                 for page, url, html, key, digest, revisit, original in zip(*(c.to_pylist() for c in first.columns)):
-                    data = record(page, url, html or b"", digest, revisit, original, date)
+                    data = record(page, url, zlib.decompress(html), digest, revisit, original, date)
                     packer = zlib.compressobj(5, zlib.DEFLATED, 31)
                     packed = packer.compress(data) + packer.flush()
                     archive.write(packed)
@@ -168,8 +176,9 @@ def write_archive(pages: DataFrame, date: datetime | None = None, folder: str |
         F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("html"), url_key("url").alias("key")
     ).withColumn("digest", F.sha1("html"))
     large = rows.where(F.octet_length("html") >= SMALLEST_REVISIT)
+    packed = rows.select("page_id", "url", "key", "digest", "html").mapInArrow(_deflate, "page_id long, url string, key string, digest string, html binary")
     originals = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(originals.drop("n"), "digest", "left")
+    rows = packed.join(originals.drop("n"), "digest", "left")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     rows = rows.select("page_id", "url", "html", "key", "digest", revisit.alias("revisit"), "original")
     rows = rows.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
@@ -189,15 +198,15 @@ def read_archive(spark: SparkSession, archive: Archive, urls: Iterable[str] | No
         keys = sorted({r[0] for r in spark.range(1).select(F.explode(F.array(*(url_key(F.lit(u)) for u in urls)))).collect()})
         blocks = blocks.where(F.exists(F.array(*map(F.lit, keys)), lambda k: k.between(F.col("first_key"), F.col("last_key"))))
 
-    def ranges(lines: list) -> Iterator[tuple[int, int]]:
-        """Offset and length of the wanted records; neighbours are read together."""
+    def ranges(lines: list) -> Iterator[tuple[int, list[int]]]:
+        """Offset and lengths of the wanted records; neighbours are read together."""
         if keys is None:
-            yield lines[0][1], sum(n for _, _, n in lines)
+            yield lines[0][1], [n for _, _, n in lines]
             return
         for key in keys:
             at = bisect_left(lines, key, key=lambda line: line[0])
             while at < len(lines) and lines[at][0] == key:
-                yield lines[at][1], lines[at][2]
+                yield lines[at][1], [lines[at][2]]
                 at += 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,16 +217,13 @@ def read_archive(spark: SparkSession, archive: Archive, urls: Iterable[str] | No
                 f.seek(row["offset"])
                 lines = [json.loads(x) for x in zlib.decompress(f.read(row["length"])).decode().split("\n")]
             with store.open_input_file(f"{path}/{row['index_file']}.warc.gz") as f:
-                for offset, length in ranges(lines):
+                for offset, lengths in ranges(lines):
                     f.seek(offset)
-                    data, found = f.read(length), []
-                    while data:
-                        member = zlib.decompressobj(31)
-                        found.append(parse_record(member.decompress(data)))
-                        data = member.unused_data
-                        if len(found) == 128 or not data:
-                            yield pa.RecordBatch.from_pylist(found, schema=kind)
-                            found = []
+                    data, ends = memoryview(f.read(sum(lengths))), [0, *accumulate(lengths)]
+                    for start in range(0, len(lengths), 128):
+                        cuts = ends[start : start + 129]
+                        found = [parse_record(zlib.decompress(data[a:b], 31)) for a, b in zip(cuts, cuts[1:])]
+                        yield pa.RecordBatch.from_pylist(found, schema=kind)
 
     # A row of the directory is small but stands for megabytes, so rows are dealt out by number.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
