@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from tillwise.llm import jaccard_join
 from tillwise.llm.jaccard_join import jaccard_components, signatures
 
 
@@ -38,8 +39,10 @@ def edited(rng, words, edits):
     return " ".join(out)
 
 
-@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
-def test_links_of_edited_copies(documents, words, percent):
+@pytest.mark.parametrize("words, percent, block", [(4, 85, 512), (5, 80, 512), (4, 85, 3)])
+def test_links_of_edited_copies(documents, monkeypatch, words, percent, block):
+    """With three sets a block, most links lie between blocks."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", block)
     rng = random.Random(words)
     rows = []
     for size in (3, 8, 12, 20, 45, 130, 400):

@@ -8,7 +8,8 @@ sets agree on ``n - k`` whole partitions at least.  A hash of each partition's
 n-grams is a signature, unless it is empty.  Documents with fewer than ``n - k`` signatures in
 common with others, less their empty partitions, cannot link and are left out; the rest form candidate
 groups, and inside these every pair is compared exactly, in blocks of bounded
-size.
+size.  Blocks are written once to the checkpoint folder, as sets of hashes, and the
+tasks that compare two of them read them from there.
 
 Equal sets are one node of the graph throughout, known by a 64-bit hash, so
 any number of copies costs one comparison.
@@ -17,22 +18,25 @@ any number of copies costs one comparison.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.assembly import stage
+from tillwise.operators.assembly import scratch_path, stage
 
 from .components import components
+from .warc import open_folder
 from .wordhash import WordHasher, chunks, mix, string_bytes
 
 BAND_RATIO = 1.5
 #: Most n-grams and most documents in one block of a candidate group.
-BLOCK_GRAMS, BLOCK_DOCS = 1 << 19, 1024
+BLOCK_GRAMS, BLOCK_DOCS = 1 << 18, 512
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -191,50 +195,97 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
-def _compare(words: int, percent: int):
-    """Of rows sorted by ``unit``: each node that links inside its unit, one node of its
-    class there, and the number of documents it links with."""
-
-    def links(rows: pa.Table, hasher: WordHasher) -> pa.RecordBatch | None:
-        # Rows that share an id bring texts of other nodes along.
-        sets = {}
-        for i, grams in enumerate(gram_sets(rows["text"].combine_chunks(), hasher, words)):
-            if set_key(grams) == rows["node"][i].as_py():
-                sets[set_key(grams)] = i, grams
-        rows = rows.take([i for i, _ in sets.values()])
-        node, copies, block = (rows[c].to_numpy() for c in ("node", "copies", "block"))
-        linked = _linked([grams for _, grams in sets.values()], percent)
-        if not rows["whole"][0].as_py():
-            linked &= block[:, None] != block[None, :]
-        root = np.arange(len(node))
-        while True:  # the least index reachable; a block's longest path bounds the steps
-            least = np.where(linked, root[None, :], len(node)).min(axis=1, initial=len(node))
-            after = np.minimum(root, least)
-            after = after[after]
-            if (after == root).all():
-                break
-            root = after
-        some = linked.any(axis=1)
-        if not some.any():
-            return None
-        return pa.record_batch(
-            {"node": node[some], "other": node[root[some]], "links": (linked @ copies)[some].astype(np.int64)}
-        )
+_BLOCKS = "component long, block int, file string, offset long, length long"
+
+
+def _store(folder: str, words: int):
+    """Writes the sets of rows sorted by component and block; returns where each block lies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, pending = WordHasher(), []
-        for batch in batches:
-            unit = batch.column("unit").to_numpy()
-            cuts = [0, *(np.flatnonzero(unit[1:] != unit[:-1]) + 1).tolist(), len(unit)]
-            for a, b in zip(cuts, cuts[1:]):
-                if pending and a < b and pending[-1].column("unit")[0].as_py() != unit[a]:
-                    if (out := links(pa.Table.from_batches(pending), hasher)) is not None:
-                        yield out
-                    pending = []
-                if a < b:
-                    pending.append(batch.slice(a, b - a))
-        if pending and (out := links(pa.Table.from_batches(pending), hasher)) is not None:
-            yield out
+        batches = (b for b in batches if len(b))
+        first = next(batches, None)
+        if first is None:
+            return
+        hasher, (store, path) = WordHasher(), open_folder(folder)
+        name, rows, at, block = uuid.uuid4().hex, [], 0, None
+        held: dict[int, tuple[int, np.ndarray]] = {}
+        with store.open_output_stream(f"{path}/{name}", compression=None) as file:
+
+            def end_block() -> None:
+                nonlocal at
+                if held:
+                    copies, sets = zip(*held.values())
+                    head = [np.array(x, np.int64) for x in ([len(held)], list(held), copies, [len(s) for s in sets])]
+                    data = b"".join(x.tobytes() for x in (*head, *sets))
+                    file.write(data)
+                    rows.append((*block, name, at, len(data)))
+                    at += len(data)
+                    held.clear()
+
+            for batch in chain([first], batches):
+                places = zip(*(batch.column(i).to_pylist() for i in range(4)))
+                for (component, number, node, copies), grams in zip(places, gram_sets(batch.column(4), hasher, words)):
+                    if block != (component, number):
+                        end_block()
+                        block = component, number
+                    # Rows that share an id bring texts of other nodes along.
+                    if set_key(grams) == node:
+                        held[node] = copies, grams
+            end_block()
+        if rows:
+            yield pa.record_batch([pa.array(c) for c in zip(*rows)], schema=pa.schema(
+                [("component", pa.int64()), ("block", pa.int32()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
+            ))
+
+    return run
+
+
+def _links_between(node: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], apart: int, percent: int) -> pa.RecordBatch | None:
+    """Each node that links with another, one node of its class here, and the number of documents it links with.
+
+    If ``apart`` is not 0, the sets before that place only meet those from it on.
+    """
+    linked = _linked(sets, percent)
+    if apart:
+        linked[:apart, :apart] = linked[apart:, apart:] = False
+    root = np.arange(len(node))
+    while True:  # the least index reachable; a block's longest path bounds the steps
+        least = np.where(linked, root[None, :], len(node)).min(axis=1, initial=len(node))
+        after = np.minimum(root, least)
+        after = after[after]
+        if (after == root).all():
+            break
+        root = after
+    some = linked.any(axis=1)
+    if not some.any():
+        return None
+    return pa.record_batch({"node": node[some], "other": node[root[some]], "links": (linked @ copies)[some].astype(np.int64)})
+
+
+def _compare(folder: str, percent: int):
+    """Links between the two blocks of each row, or inside one where both are the same."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_folder(folder)
+
+        @lru_cache(4)
+        def read(name: str, offset: int, length: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+            with store.open_input_file(f"{path}/{name}") as file:
+                file.seek(offset)
+                data = np.frombuffer(file.read(length), np.int64)
+            n = int(data[0])
+            node, copies, sizes = data[1:].reshape(-1)[: 3 * n].reshape(3, n)
+            return node, copies, np.split(data[3 * n + 1 :].view(np.uint64), np.cumsum(sizes)[:-1])
+
+        for row in (r for b in batches for r in b.to_pylist()):
+            node, copies, sets = read(*(row[c] for c in ("file", "offset", "length")))
+            apart = 0
+            if row["block"] != row["block_2"]:
+                apart = len(node)
+                node_2, copies_2, sets_2 = read(*(row[c] for c in ("file_2", "offset_2", "length_2")))
+                node, copies, sets = np.append(node, node_2), np.append(copies, copies_2), sets + sets_2
+            if (out := _links_between(node, copies, sets, apart, percent)) is not None:
+                yield out
 
     return run
 
@@ -294,10 +345,12 @@ def _links(docs: DataFrame, shared: DataFrame, classes: DataFrame, words: int, p
     )
     groups = groups.join(blocks, "component").withColumn("block", F.pmod(F.hash("node"), "blocks"))
     texts = docs.join(groups.withColumnRenamed("least", "id"), F.col("doc").eqNullSafe(F.col("id")))
-    pairs = texts.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select(
-        F.xxhash64("component", F.least("block", "partner"), F.greatest("block", "partner")).alias("unit"),
-        "node", "copies", "block", (F.col("block") == F.col("partner")).alias("whole"), "text",
-    )
-    pairs = pairs.repartition("unit").sortWithinPartitions("unit")
-    return pairs.mapInArrow(_compare(words, percent), "node long, other long, links long")
+    texts = texts.select("component", "block", "node", "copies", "text").repartition("component", "block").sortWithinPartitions("component", "block")
+    folder = scratch_path(docs.sparkSession, "blocks")
+    store, path = open_folder(folder)
+    store.create_dir(path, recursive=True)
+    first = stage(texts.mapInArrow(_store(folder, words), _BLOCKS), "block_places")
+    second = first.select("component", *(F.col(c).alias(f"{c}_2") for c in ("block", "file", "offset", "length")))
+    pairs = first.join(second, "component").where("block <= block_2")
+    pairs = pairs.repartition("component", "block", "block_2").sortWithinPartitions("component", "block", "block_2")
+    return pairs.mapInArrow(_compare(folder, percent), "node long, other long, links long")

@@ -49,7 +49,8 @@ class Archive:
     directory: str
 
 
-def _open(folder: str) -> tuple[FileSystem, str]:
+def open_folder(folder: str) -> tuple[FileSystem, str]:
+    """The store that holds a shared folder, and the folder's path there."""
     return FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", folder))
 
 
@@ -125,7 +126,7 @@ def _write(folder: str, date: str):
         first = next(batches, None)
         if first is None:
             return
-        store, path = _open(folder)
+        store, path = open_folder(folder)
         name, rows, lines, at, size, indexed = uuid.uuid4().hex, [], [], 0, 0, 0
         with (
             store.open_output_stream(f"{path}/{name}.warc.gz", compression=None) as archive,
@@ -170,7 +171,7 @@ def write_archive(pages: DataFrame, date: datetime | None = None, folder: str |
     """
     spark = pages.sparkSession
     folder = folder or scratch_path(spark, "archive")
-    store, path = _open(folder)
+    store, path = open_folder(folder)
     store.create_dir(f"{path}/files", recursive=True)
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("html"), url_key("url").alias("key")
@@ -212,7 +213,7 @@ def read_archive(spark: SparkSession, archive: Archive, urls: Iterable[str] | No
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([(f.split()[0], {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[f.split()[1]]) for f in _RECORD.split(", ")])
         for row in (r for b in batches for r in b.to_pylist()):
-            store, path = _open(archive.files)
+            store, path = open_folder(archive.files)
             with store.open_input_file(f"{path}/{row['index_file']}.idx") as f:
                 f.seek(row["offset"])
                 lines = [json.loads(x) for x in zlib.decompress(f.read(row["length"])).decode().split("\n")]
