@@ -352,5 +352,7 @@ def _links(docs: DataFrame, shared: DataFrame, classes: DataFrame, words: int, p
     first = stage(texts.mapInArrow(_store(folder, words), _BLOCKS), "block_places")
     second = first.select("component", *(F.col(c).alias(f"{c}_2") for c in ("block", "file", "offset", "length")))
     pairs = first.join(second, "component").where("block <= block_2")
-    pairs = pairs.repartition("component", "block", "block_2").sortWithinPartitions("component", "block", "block_2")
+    # A row is small but stands for two blocks of texts, so rows are dealt out by number, which keeps them from being merged.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(tasks, "component", "block", "block_2").sortWithinPartitions("component", "block", "block_2")
     return pairs.mapInArrow(_compare(folder, percent), "node long, other long, links long")
