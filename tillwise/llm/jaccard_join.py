@@ -169,8 +169,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which pairs of sets reach the similarity, as a matrix."""
+def _linked(sets: list[np.ndarray], percent: int, apart: int = 0) -> np.ndarray:
+    """Which pairs of sets reach the similarity, as a matrix.
+
+    If ``apart`` is not 0, the sets before that place only meet those from it on.
+    """
     n, size = len(sets), np.array([len(s) for s in sets])
     common = np.zeros((n, n), np.float32)
     if n <= 6:
@@ -188,10 +191,17 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
             a, b = np.searchsorted(gram, [first, first + 2048])
             has = np.zeros((n, 2048), np.float32)
             has[row[a:b], gram[a:b] - first] = 1
-            common += has @ has.T
+            if apart:
+                common[:apart, apart:] += has[:apart] @ has[apart:].T
+            else:
+                common += has @ has.T
+        if apart:
+            common[apart:, :apart] = common[:apart, apart:].T
     both = common.astype(np.int64)
     out = 100 * both >= percent * (size[:, None] + size[None, :] - both)
     np.fill_diagonal(out, False)
+    if apart:
+        out[:apart, :apart] = out[apart:, apart:] = False
     return out
 
 
@@ -241,13 +251,8 @@ def _store(folder: str, words: int):
 
 
 def _links_between(node: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], apart: int, percent: int) -> pa.RecordBatch | None:
-    """Each node that links with another, one node of its class here, and the number of documents it links with.
-
-    If ``apart`` is not 0, the sets before that place only meet those from it on.
-    """
-    linked = _linked(sets, percent)
-    if apart:
-        linked[:apart, :apart] = linked[apart:, apart:] = False
+    """Each node that links with another, one node of its class here, and the number of documents it links with."""
+    linked = _linked(sets, percent, apart)
     root = np.arange(len(node))
     while True:  # the least index reachable; a block's longest path bounds the steps
         least = np.where(linked, root[None, :], len(node)).min(axis=1, initial=len(node))
