@@ -25,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ from .wordhash import WordHasher, chunks, mix, string_bytes
 BAND_RATIO = 1.5
 #: Most n-grams and most documents in one block of a candidate group.
 BLOCK_GRAMS, BLOCK_DOCS = 1 << 18, 512
+#: Counters for the frequency of n-grams, 8 bytes each.
+SLOTS = 1 << 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -205,10 +208,77 @@ def _linked(sets: list[np.ndarray], percent: int, apart: int = 0) -> np.ndarray:
     return out
 
 
+def _sets(words: int):
+    """The sets of candidate documents, as bytes, for rows whose text is that of their node."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            nodes, sets = batch.column(1).to_pylist(), gram_sets(batch.column(3), hasher, words)
+            for start in range(0, len(nodes), 512):
+                found = list(zip(range(start, min(start + 512, len(nodes))), sets))
+                # Rows that share an id bring texts of other nodes along.
+                found = [(i, grams.tobytes()) for i, grams in found if set_key(grams) == nodes[i]]
+                if found:
+                    at, grams = zip(*found)
+                    rows = batch.select([0, 1, 2]).take(pa.array(at))
+                    yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(grams, pa.binary())], names=["component", "node", "copies", "grams"])
+
+    return run
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many n-grams of all sets fall into each slot."""
+    count = np.zeros(SLOTS, np.int64)
+    for grams in (g for b in batches for g in b.column(0)):
+        np.add.at(count, (np.frombuffer(grams.as_buffer(), np.uint64) % np.uint64(SLOTS)).astype(np.int64), 1)
+    slots = np.flatnonzero(count)
+    yield pa.record_batch({"slot": slots, "n": count[slots]})
+
+
+def _rarest(often: Broadcast, percent: int):
+    """The rarest n-grams of each set: as many as a linked set can lack, and one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = []
+            for data in batch.column(2):
+                grams = np.frombuffer(data.as_buffer(), np.uint64)
+                order = np.argsort(often.value[(grams % np.uint64(SLOTS)).astype(np.int64)], kind="stable")
+                rare.append(grams[order[: len(grams) * (100 - percent) // 100 + 1]].view(np.int64))
+            if rare:
+                row = pa.array(np.repeat(np.arange(len(rare)), [len(r) for r in rare]))
+                yield pa.record_batch(
+                    {"component": batch.column(0).take(row), "node": batch.column(1).take(row), "gram": np.concatenate(rare)}
+                )
+
+    return run
+
+
+def _split_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of smaller candidate groups, between which no sets link.
+
+    Signatures also match by chance where many texts share a passage, which
+    ties them to one large group.  With all n-grams in one order, linked sets
+    share one of their first: as many as one of them can lack, and one.  Rare ones
+    come first here, so a passage that many texts share ties none together.
+    Frequencies are counts of hash slots, an array of fixed size; they only
+    decide the order, so clashes cost time but lose no link.
+    """
+    slots = sets.select("grams").mapInArrow(_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(SLOTS, np.int64)
+    often[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+    often = sets.sparkSession.sparkContext.broadcast(often)
+    rare = sets.select("component", "node", "grams").mapInArrow(_rarest(often, percent), "component long, node long, gram long")
+    rare = stage(rare, "rare")
+    hubs = rare.groupBy("component", "gram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    return components(rare.join(hubs, ["component", "gram"]).select("node", "hub"))
+
+
 _BLOCKS = "component long, block int, file string, offset long, length long"
 
 
-def _store(folder: str, words: int):
+def _store(folder: str):
     """Writes the sets of rows sorted by component and block; returns where each block lies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,31 +286,28 @@ def _store(folder: str, words: int):
         first = next(batches, None)
         if first is None:
             return
-        hasher, (store, path) = WordHasher(), open_folder(folder)
+        store, path = open_folder(folder)
         name, rows, at, block = uuid.uuid4().hex, [], 0, None
-        held: dict[int, tuple[int, np.ndarray]] = {}
+        held: dict[int, tuple[int, bytes]] = {}
         with store.open_output_stream(f"{path}/{name}", compression=None) as file:
 
             def end_block() -> None:
                 nonlocal at
                 if held:
                     copies, sets = zip(*held.values())
-                    head = [np.array(x, np.int64) for x in ([len(held)], list(held), copies, [len(s) for s in sets])]
-                    data = b"".join(x.tobytes() for x in (*head, *sets))
+                    head = [np.array(x, np.int64) for x in ([len(held)], list(held), copies, [len(s) // 8 for s in sets])]
+                    data = b"".join((*(x.tobytes() for x in head), *sets))
                     file.write(data)
                     rows.append((*block, name, at, len(data)))
                     at += len(data)
                     held.clear()
 
             for batch in chain([first], batches):
-                places = zip(*(batch.column(i).to_pylist() for i in range(4)))
-                for (component, number, node, copies), grams in zip(places, gram_sets(batch.column(4), hasher, words)):
+                for component, number, node, copies, grams in zip(*(c.to_pylist() for c in batch.columns)):
                     if block != (component, number):
                         end_block()
                         block = component, number
-                    # Rows that share an id bring texts of other nodes along.
-                    if set_key(grams) == node:
-                        held[node] = copies, grams
+                    held[node] = copies, grams
             end_block()
         if rows:
             yield pa.record_batch([pa.array(c) for c in zip(*rows)], schema=pa.schema(
@@ -343,18 +410,22 @@ def _links(docs: DataFrame, shared: DataFrame, classes: DataFrame, words: int, p
     enough = shared.groupBy("node", "rule").agg(F.count("*").alias("n")).where("n >= floor(rule / 128)")
     shared = stage(shared.join(enough.select("node", "rule"), ["node", "rule"]).select("sig", "node"), "shared")
     hubs = shared.groupBy("sig").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    groups = components(shared.join(hubs.select("sig", "hub"), "sig").select("node", "hub"))
-    groups = groups.join(classes, "node")
+    groups = components(shared.join(hubs.select("sig", "hub"), "sig").select("node", "hub")).join(classes, "node")
+    texts = docs.join(groups.withColumnRenamed("least", "id"), F.col("doc").eqNullSafe(F.col("id")))
+    texts = texts.select("component", "node", "copies", "text")
+    sets = stage(texts.mapInArrow(_sets(words), "component long, node long, copies long, grams binary"), "sets")
+
+    groups = _split_groups(sets, percent).join(classes.select("node", "size"), "node")
     blocks = groups.groupBy("component").agg(
         F.ceil(F.greatest(F.sum("size") / BLOCK_GRAMS, F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks")
     )
-    groups = groups.join(blocks, "component").withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    texts = docs.join(groups.withColumnRenamed("least", "id"), F.col("doc").eqNullSafe(F.col("id")))
-    texts = texts.select("component", "block", "node", "copies", "text").repartition("component", "block").sortWithinPartitions("component", "block")
+    groups = groups.join(blocks, "component").select("component", F.pmod(F.hash("node"), "blocks").alias("block"), "node")
+    sets = groups.join(sets.drop("component"), "node").select("component", "block", "node", "copies", "grams")
+    sets = sets.repartition("component", "block").sortWithinPartitions("component", "block")
     folder = scratch_path(docs.sparkSession, "blocks")
     store, path = open_folder(folder)
     store.create_dir(path, recursive=True)
-    first = stage(texts.mapInArrow(_store(folder, words), _BLOCKS), "block_places")
+    first = stage(sets.mapInArrow(_store(folder), _BLOCKS), "block_places")
     second = first.select("component", *(F.col(c).alias(f"{c}_2") for c in ("block", "file", "offset", "length")))
     pairs = first.join(second, "component").where("block <= block_2")
     # A row is small but stands for two blocks of texts, so rows are dealt out by number, which keeps them from being merged.
