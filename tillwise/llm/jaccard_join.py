@@ -3,13 +3,17 @@
 Two documents link when the Jaccard similarity of their sets of word n-grams
 reaches a threshold.  Candidates come from partition signatures.  Sets are put
 into bands of similar size.  Within a band, linked sets differ in at most ``k``
-n-grams, so if the n-grams are dealt over ``n > k`` partitions by hash, linked
-sets agree on ``n - k`` whole partitions at least.  A hash of each partition's
-n-grams is a signature, unless it is empty.  Documents with fewer than ``n - k`` signatures in
-common with others, less their empty partitions, cannot link and are left out; the rest form candidate
-groups, and inside these every pair is compared exactly, in blocks of bounded
-size.  Blocks are written once to the checkpoint folder, as sets of hashes, and the
-tasks that compare two of them read them from there.
+n-grams.  N-grams are dealt by hash over more than ``k / 2`` partitions, so
+linked sets differ in at most one n-gram in some of them.  Each of these is cut
+into three parts, of which two at least agree there.  All subsets of two parts
+are enumerated, and a hash of each subset's n-grams is a signature, so linked
+sets share one.  Documents that share too few signatures with others to link
+are left out, and the rest form candidate groups.
+
+Groups are then split by their rarest n-grams, since chance ties many texts to
+each other where they share a passage.  Inside a group every pair is compared
+exactly, in blocks of bounded size.  Blocks are written once to the checkpoint
+folder, as sets of hashes, and the tasks that compare two of them read them there.
 
 Equal sets are one node of the graph throughout, known by a 64-bit hash, so
 any number of copies costs one comparison.
@@ -36,6 +40,8 @@ from .warc import open_folder
 from .wordhash import WordHasher, chunks, mix, string_bytes
 
 BAND_RATIO = 1.5
+#: Parts of a partition; each subset that lacks one of them is a signature.
+PARTS = 3
 #: Most n-grams and most documents in one block of a candidate group.
 BLOCK_GRAMS, BLOCK_DOCS = 1 << 18, 512
 #: Counters for the frequency of n-grams, 8 bytes each.
@@ -45,19 +51,19 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 @lru_cache
 def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Least set size, number of partitions, and partitions that linked sets agree on, by band.
+    """Least set size, number of partitions, and partitions where linked sets differ in one n-gram at most, by band.
 
     Sets of up to ``r`` n-grams with ``percent`` similarity differ in at most
-    ``(100 - percent) * 2r / (100 + percent)``.  The partitions beyond that are
-    there so that an empty partition, which many sets have, need not count.
+    ``(100 - percent) * 2r / (100 + percent)``.  The partitions beyond half of that
+    are there so that those with an empty subset, which many sets have, need not count.
     """
     rows, least = [], 1
     while least < 1 << 40:
         above = max(int(least * BAND_RATIO), least * 100 // percent) + 1
-        differ = (100 - percent) * 2 * (above - 1) // (100 + percent)
-        empty = (differ + 1) * math.exp(-least / (differ + 1))
-        spare = 1 + (math.ceil(1.3 * empty + 2.5 * math.sqrt(empty)) if differ else 0)
-        rows.append((least, differ + spare, spare))
+        half = (100 - percent) * 2 * (above - 1) // (100 + percent) // 2
+        empty = (half + 1) * PARTS * math.exp(-least * (PARTS - 1) / PARTS / (half + 1))
+        spare = 1 + math.ceil(1.3 * empty + 2.5 * math.sqrt(empty))
+        rows.append((least, half + spare, spare))
         least = above
     return tuple(np.array(x) for x in zip(*rows, strict=True))
 
@@ -95,23 +101,27 @@ def signatures(grams: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.n
     """Band, number of signatures that a linked set must share, and the signatures.
 
     A set takes part in its own band and, if large enough to link with a
-    larger set there, in the next.  Empty partitions give no signature.  A set
+    larger set there, in the next.  Empty subsets give no signature.  A set
     with so many of them that it may agree with another on nothing else also has
     its least n-grams as signatures: as many as a linked set can lack, and one.
     Two such sets that link share one of these.
     """
-    least, parts, agree = size_bands(percent)
+    least, partitions, agree = size_bands(percent)
     own = int(np.searchsorted(least, len(grams), side="right")) - 1
     for band in (own, own + 1):
+        n, need = int(partitions[band]), int(agree[band])
         if band > own and 100 * len(grams) < percent * least[band]:
             continue
-        n, need = int(parts[band]), int(agree[band])
-        part = ((grams >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
-        held = np.bincount(part, minlength=n)
-        total = np.zeros(n, np.uint64)
+        part = ((grams >> np.uint64(32)) * np.uint64(n * PARTS) >> np.uint64(32)).astype(np.int64)
+        held = np.bincount(part, minlength=n * PARTS).reshape(n, PARTS)
+        total = np.zeros(n * PARTS, np.uint64)
         np.add.at(total, part, mix(grams))
-        out = mix(total + np.arange(n, dtype=np.uint64) * _STEP + np.uint64(band))[held > 0]
-        need -= int((held == 0).sum())
+        total = total.reshape(n, PARTS)
+        # Every subset is a partition without one of its parts.
+        some = held.sum(axis=1, keepdims=True) > held
+        subset = (total.sum(axis=1, keepdims=True, dtype=np.uint64) - total).ravel()
+        out = mix(subset + np.arange(n * PARTS, dtype=np.uint64) * _STEP + np.uint64(band))[some.ravel()]
+        need -= int((~some).any(axis=1).sum())
         if need < 1:
             first = grams[: len(grams) * (100 - percent) // 100 + 1]
             out, need = np.append(out, mix(first * np.uint64(2 * band + 3))), 1
