@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import pytest
 
@@ -85,6 +86,29 @@ def test_long_articles_keep_their_short_parts(tag):
     assert got.startswith("T Eight") and got.endswith("more.")
 
 
+def test_names_inside_an_article():
+    """Ids made from headings and names of inline elements drop nothing; readers' comments and link lists go."""
+    page = """<article><h2 id="social-impact">Social impact</h2><p>It is large, we think.</p>
+    <section id="related-work"><h3>Related work</h3><p>Others did this, too.</p></section>
+    <p>A <span class="notice">b</span><img src=x>, c.</p><div id="related-posts"><h3>Related posts</h3><a>One more thing to read</a></div>
+    <div id="reader-comments"><h3>Reader comments</h3><p>I disagree, strongly.</p></div></article>"""
+    assert main_text(page) == "Social impact It is large, we think. Related work Others did this, too. A b, c."
+
+
+@pytest.mark.parametrize("piece", ["<a", "<a ", '<b ">" ', "<a '\"", "<!", "<li>", "<b></i>", "<script>", "<p id="])
+def test_broken_markup_takes_linear_time(piece):
+    """Markup broken on purpose for this test; with quadratic time, a page of this size would take minutes."""
+    start = time.process_time()
+    main_text(piece * (300_000 // len(piece)))
+    assert time.process_time() - start < 10
+
+
+def test_unfinished_tags_are_text():
+    assert main_text("<p>a <b") == "a <b"
+    assert main_text("<p>a<!-- b > c") == "a"
+    assert main_text('<p>a <i title="x>b</i> c</p>') == "a b c"
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, None, None), (None, "v", "<p>ü")], "page_id long, url string, html string")
     assert sorted(map(tuple, extract_text(pages).collect()), key=str) == [(1, "u", "A & B One two, threefour.", 25), (1, None, "", 0), (None, "v", "ü", 1)]

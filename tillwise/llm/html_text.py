@@ -24,9 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A comment or declaration, or a tag with its attributes; quotes may hold a ">".
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*'|["'])*)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_START = re.compile(r"<(?:(!--)|([!?])|/?[a-zA-Z])")
+#: A tag with its attributes; quotes may hold a ">".  No part gives back what it took, so the time is linear.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""")
+_UNQUOTED_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*))""", re.I)
 _WORD = re.compile(r"[A-Za-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 
@@ -35,7 +37,7 @@ RAW = frozenset("script style template noscript title textarea iframe svg".split
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that stand within a line of text.
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark picture q s samp small source span strike strong sub sup svg time tt u var wbr".split())
 #: Elements that are never part of an article.
 ASIDE = frozenset("nav header footer aside menu dialog button select".split())
 #: Words of a class, id or role that mark the same.
@@ -44,6 +46,9 @@ ASIDE_NAMES = frozenset(
     "header menu nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Those of them that mark what readers wrote.
+READERS = frozenset("comment comments disqus replies reply".split())
+HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold a region of a page.
 CONTAINER = frozenset("html body main article section div td center".split())
 #: Elements that hold an article, and those that no name makes an aside.
@@ -57,44 +62,116 @@ TEASER = 10
 
 @dataclass(slots=True)
 class Element:
-    """An element of a page; ``parent`` is a position in the page's list of elements."""
+    """An element of a page; ``parent`` is a position in the page's list of elements.
+
+    ``title`` has the words of an id that alone makes the element an aside, if they may come from its heading.
+    """
 
     tag: str
     parent: int
     named_aside: bool = False
+    title: tuple[str, ...] = ()
+
+
+def tags(html: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """Start, end and match of every tag; comments and declarations have no match.
+
+    Once a tag's quotes never end, quotes no longer count, and once no ``>``
+    follows, the rest is text.  The caller may send a position to go on from.
+    """
+    at, quotes = 0, True
+    while start := _START.search(html, at):
+        first, tag = start.start(), None
+        if start[1] or start[2]:
+            end = html.find("-->" if start[1] else ">", start.end())
+            if end < 0 and start[2]:
+                return
+            end = len(html) if end < 0 else end + (3 if start[1] else 1)
+        else:
+            tag = _TAG.match(html, first) if quotes else None
+            if tag is None:
+                quotes, tag = False, _UNQUOTED_TAG.match(html, first)
+            if tag is None:
+                return
+            end = tag.end()
+        at = (yield first, end, tag) or end
+
+
+def new_element(name: str, parent: int, attributes: str) -> Element:
+    """An element with what its names say; headings and parts of a line are never asides by name."""
+    if name in INLINE or name in HEADING:
+        return Element(name, parent)
+    found = [(m[1].lower(), tuple(w.lower() for w in _WORD.findall(m[2] or m[3] or m[4] or ""))) for m in _NAMES.finditer(attributes)]
+    marks = [(kind, words) for kind, words in found if not ASIDE_NAMES.isdisjoint(words)]
+    title = ()
+    if len(marks) == 1 and marks[0][0] == "id" and len(marks[0][1]) > 1 and READERS.isdisjoint(marks[0][1]):
+        title = marks[0][1]
+    return Element(name, parent, name == "form" or bool(marks), () if name == "form" else title)
 
 
 def read_page(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     """All elements, parents first, and the pieces of text as ``(block, element, text)``."""
     elements, stack, pieces, at, block = [Element("", 0)], [0], [], 0, 0
-    while True:
-        tag = _TAG.search(html, at)
-        piece = html[at : tag.start()] if tag else html[at:]
-        if piece:
-            pieces.append((block, stack[-1], piece))
-        if tag is None:
-            return elements, pieces
-        at = tag.end()
-        name = tag[2].lower() if tag[2] else ""
+    places: dict[str, list[int]] = defaultdict(list)  # where the open elements of each tag are on the stack
+
+    def close(place: int) -> None:
+        while len(stack) > place:
+            places[elements[stack.pop()].tag].pop()
+
+    found = tags(html)
+    item = next(found, None)
+    while item:
+        start, end, tag = item
+        if start > at:
+            pieces.append((block, stack[-1], html[at:start]))
+        at, name = end, tag[2].lower() if tag else ""
+        if name:
+            block += name not in INLINE
         if not name:
-            continue
-        block += name not in INLINE
-        if tag[1]:
-            open_at = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == name), None)
-            if open_at is not None:
-                del stack[open_at:]
+            pass
+        elif tag[1]:
+            if places[name]:
+                close(places[name][-1])
         elif name in RAW and not tag[3].endswith("/"):
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            last = re.compile(rf"</{re.escape(name)}\s*+>", re.I).search(html, at)
+            at = last.end() if last else len(html)
         elif name not in VOID and not tag[3].endswith("/"):
-            if name not in INLINE:  # a new block ends an open paragraph
-                tags = ((i, elements[stack[i]].tag) for i in range(len(stack) - 1, 0, -1))
-                i, ends = next(((i, t) for i, t in tags if t == "p" or t in CONTAINER), (0, ""))
-                if ends == "p":
-                    del stack[i:]
-            names = (w.lower() for m in _NAMES.finditer(tag[3]) for w in _WORD.findall(m[1] or m[2] or m[3] or ""))
-            elements.append(Element(name, stack[-1], name == "form" or not ASIDE_NAMES.isdisjoint(names)))
+            if name not in INLINE and places["p"]:  # a new block ends an open paragraph
+                if places["p"][-1] > max((places[c][-1] for c in CONTAINER if places[c]), default=0):
+                    close(places["p"][-1])
+            elements.append(new_element(name, stack[-1], tag[3]))
+            places[name].append(len(stack))
             stack.append(len(elements) - 1)
+        try:
+            item = found.send(at)
+        except StopIteration:
+            item = None
+    if at < len(html):
+        pieces.append((block, stack[-1], html[at:]))
+    return elements, pieces
+
+
+def free_titled_sections(elements: list[Element], pieces: list[tuple[int, int, str]]) -> None:
+    """Sections whose id only repeats their heading, like "related-work", are no asides unless most of their text is links."""
+    if not any(x.title for x in elements):
+        return
+    heading, link = [0] * len(elements), [False] * len(elements)
+    for e, x in enumerate(elements[1:], 1):
+        heading[e] = e if x.tag in HEADING else heading[x.parent]
+        link[e] = link[x.parent] or x.tag == "a"
+    size, linked, words = [0] * len(elements), [0] * len(elements), defaultdict(list)
+    for _, e, piece in pieces:
+        size[e] += len(piece.strip())
+        linked[e] += len(piece.strip()) * link[e]
+        if heading[e]:
+            words[heading[e]] += (w.lower() for w in _WORD.findall(unescape(piece)))
+    for e in range(len(elements) - 1, 0, -1):
+        size[elements[e].parent] += size[e]
+        linked[elements[e].parent] += linked[e]
+    for h, said in words.items():
+        section = elements[elements[h].parent]
+        if section.title == tuple(said) and 2 * linked[elements[h].parent] < size[elements[h].parent]:
+            section.named_aside = False
 
 
 def asides(elements: list[Element], pieces: list[tuple[int, int, str]]) -> list[bool]:
@@ -157,6 +234,7 @@ def _around(elements: list[Element], blocks: list[tuple[int, str, bool]], holder
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by one space."""
     elements, pieces = read_page(html or "")
+    free_titled_sections(elements, pieces)
     out = asides(elements, pieces)
     # By element: the tag path of its region, the region's own element, the outermost article and whether it is in a link.
     path, region, holder, article, link = ([0] * len(elements) for _ in range(5))
