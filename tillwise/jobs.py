@@ -5,19 +5,27 @@ holds one Parquet dataset per table (``order_lines.parquet``, ``users.parquet``,
 ``products.parquet``, ...).  Jobs pin the session to UTC (see
 ``tillwise.session``) and default the as-of instant ``T`` to
 2024-12-30 00:00 UTC.
+
+Jobs that leave a table behind write it to ``target``, a path where nothing may
+exist yet, or else to a new folder under the checkpoint directory, and return
+the table as written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators.assembly import lasting_path, stage
-from .plans import approx, backfill, backtest, baskets, calendar, churn, customers, forecast, kpis, repeats, report, restatement, segments, text
+from .operators.assembly import lasting_path, scratch_path, stage
+from .plans import (
+    approx, backfill, backtest, baskets, calendar, channels, churn, customers, forecast, kpis, reconciliation, repeats, report, restatement,
+    segments, stock, text,
+)
 from .plans import products as products_plan
 from .plans.sales import known_customer_lines as _known, paid_lines as _paid, sales_fact
 from .session import prepare
 from .sources.landing import land_order_lines as _land_lines, land_users as _land_users
-from .sources import feed, views
+from .sources import feed, rules, views
 from .sources.tables import read_table, table_path as table_source
 from .streaming import refresh
 from .streaming.history import LineHistory
@@ -43,14 +51,14 @@ def staged_sales(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 # --- landing and the sales fact -------------------------------------------------
 
 
-def land_order_lines(spark, data_dir):
-    """One row per line id: the version with the greatest ``updated``, all 31 columns unchanged."""
-    return _land_lines(table(spark, data_dir, "order_lines"))
+def land_order_lines(spark, data_dir, target: str | None = None):
+    """Writes one row per line id: the version with the greatest ``updated``, all 31 columns unchanged."""
+    return stage(_land_lines(table(spark, data_dir, "order_lines")), "order_lines", target)
 
 
-def land_users(spark, data_dir):
-    """One row per user id; repeated copies collapse."""
-    return _land_users(table(spark, data_dir, "users"))
+def land_users(spark, data_dir, target: str | None = None):
+    """Writes one row per user id; repeated copies collapse."""
+    return stage(_land_users(table(spark, data_dir, "users")), "users", target)
 
 
 def known_customer_lines(spark, data_dir):
@@ -113,7 +121,7 @@ def yearly_order_value(spark, data_dir, as_of=None):
 
 def recent_week_ranking(spark, data_dir, as_of=None):
     """Revenue rank of the latest 20 complete weeks, marking the latest."""
-    return kpis.recent_week_ranking(dense_weeks(spark, data_dir, as_of))
+    return kpis.recent_week_ranking(kpis.dense_weeks(sales(spark, data_dir, as_of), as_of, figures=("revenue",)))
 
 
 # --- forecast ------------------------------------------------------------------------
@@ -121,7 +129,7 @@ def recent_week_ranking(spark, data_dir, as_of=None):
 
 def _fit(spark, data_dir, as_of=None, by=(), sales_df=None):
     s = sales_df if sales_df is not None else sales(spark, data_dir, as_of)
-    weeks = stage(kpis.dense_weeks(s, as_of, by=by), "dense_weeks")
+    weeks = stage(kpis.dense_weeks(s, as_of, by=by, figures=("revenue",)), "dense_weeks")
     return s, weeks, forecast.Fit(weeks, by)
 
 
@@ -209,8 +217,6 @@ def weekly_sales_by_category(spark, data_dir, as_of=None):
 
 def categorised_sales(spark, data_dir, as_of=None):
     """Sales with the product's category (null for unknown products)."""
-    from pyspark.sql import functions as F
-
     cats = table(spark, data_dir, "products").select(F.col("product_id").alias("product_ex_id"), "category")
     return sales(spark, data_dir, as_of).join(cats, "product_ex_id", "left")
 
@@ -224,8 +230,6 @@ def category_weekly_forecast(spark, data_dir, as_of=None):
 
 def product_weekly_forecast(spark, data_dir, as_of=None):
     """The forecast with bands for every product sold, in one job."""
-    from pyspark.sql import functions as F
-
     s = sales(spark, data_dir, as_of).where(F.col("product_ex_id").isNotNull())
     _, weeks, fit = _fit(spark, data_dir, as_of, by=["product_ex_id"], sales_df=s)
     return forecast.prediction_intervals(weeks, as_of, by=["product_ex_id"], fit=fit)
@@ -402,14 +406,20 @@ def word_cloud(spark, data_dir, as_of=None):
 # --- ingest, views and calendars -----------------------------------------------------
 
 
-def conform_order_feed(spark, data_dir):
-    """Typed order lines from the string export rows that parse and pass range checks."""
-    return feed.conform_order_feed(table(spark, data_dir, "order_feed"))
+def conform_order_feed(spark, data_dir, target: str | None = None):
+    """Writes typed order lines from the export rows that parse and pass range checks, and counts per field.
+
+    The lines lie in the folder ``lines`` of the target, the counts in ``profile``.
+    """
+    target = target or scratch_path(prepare(spark), "order_feed")
+    rows = table(spark, data_dir, "order_feed")
+    stage(feed.order_feed_profile(rows), "profile", f"{target}/profile")
+    return stage(feed.conform_order_feed(rows), "lines", f"{target}/lines")
 
 
-def order_feed_rejects(spark, data_dir):
-    """Export rows that fail, with the reasons and raw texts."""
-    return feed.order_feed_rejects(table(spark, data_dir, "order_feed"))
+def order_feed_rejects(spark, data_dir, target: str | None = None):
+    """Writes the export rows that fail, with the reasons and raw texts."""
+    return stage(feed.order_feed_rejects(table(spark, data_dir, "order_feed")), "order_feed_rejects", target)
 
 
 def order_feed_profile(spark, data_dir):
@@ -482,9 +492,10 @@ def customer_spend_quantiles_approx(spark, data_dir, as_of=None):
     return approx.spend_quantiles(customers.customer_spend(sales(spark, data_dir, as_of), as_of))
 
 
-def weekly_kpi_backfill(spark, data_dir, first=backfill.DEFAULT_FIRST, last=backfill.DEFAULT_LAST):
-    """The KPI section for every Monday from ``first`` to ``last``."""
-    return backfill.weekly_kpi_backfill(staged_sales(spark, data_dir, backfill.backfill_as_of(last)), first, last)
+def weekly_kpi_backfill(spark, data_dir, first=backfill.DEFAULT_FIRST, last=backfill.DEFAULT_LAST, target: str | None = None):
+    """Writes the KPI section for every Monday from ``first`` to ``last``."""
+    history = backfill.weekly_kpi_backfill(staged_sales(spark, data_dir, backfill.backfill_as_of(last)), first, last)
+    return stage(history, "weekly_kpis", target)
 
 
 # --- streams ----------------------------------------------------------------------------
@@ -593,3 +604,45 @@ def week_restatement(spark, data_dir, as_of=None):
 def repeat_interval(spark, data_dir, as_of=None):
     """Per product, the median days between a customer's consecutive orders of it."""
     return repeats.repeat_interval(staged_sales(spark, data_dir, as_of), table(spark, data_dir, "products"))
+
+
+# --- accounting for lines, stock and channels ------------------------------------------------
+
+
+def sales_reconciliation(spark, data_dir, as_of=None):
+    """How many lines and how much value the sales figures count, and why they leave out the rest."""
+    return reconciliation.sales_reconciliation(table(spark, data_dir, "order_lines"), table(spark, data_dir, "users"), as_of)
+
+
+def product_returns(spark, data_dir, as_of=None):
+    """Per product, how much of what was sold came back."""
+    return reconciliation.product_returns(known_customer_lines(spark, data_dir), table(spark, data_dir, "products"), as_of)
+
+
+def stockout_forecast(spark, data_dir, as_of=None):
+    """Each product's expected unit sales and the week in which its stock runs out."""
+    return stock.stockout_forecast(staged_sales(spark, data_dir, as_of), table(spark, data_dir, "products"), as_of)
+
+
+def channel_sales(spark, data_dir, as_of=None, target: str | None = None):
+    """Weekly sales of the shop, of the second channel's export, and of both together.
+
+    Writes both channels' lines to the folder ``lines`` of the target, and the
+    export's rejected rows with their reasons to ``rejects``.
+    """
+    target = target or scratch_path(prepare(spark), "channels")
+    rows = table(spark, data_dir, "order_feed")
+    stage(feed.order_feed_rejects(rows), "rejects", f"{target}/rejects")
+    lines = channels.channel_lines(table(spark, data_dir, "order_lines"), feed.conform_order_feed(rows))
+    return channels.channel_sales(stage(lines, "lines", f"{target}/lines"), table(spark, data_dir, "users"), as_of)
+
+
+def conform_by_rules(spark, data_dir, source: str = "order_feed", by=rules.ORDER_FEED_RULES, key: str = "feed_row", target: str | None = None):
+    """A table of texts conformed by the rules ``by``, with the fields of each row that break them.
+
+    Writes rows without failures to the folder ``accepted`` of the target and the others to ``rejected``.
+    """
+    target = target or scratch_path(prepare(spark), "conformed")
+    rows = stage(rules.conform_rows(table(spark, data_dir, source), by, key), "conformed_rows")
+    accepted = stage(rows.where(F.size("failures") == 0), "accepted", f"{target}/accepted")
+    return accepted.unionByName(stage(rows.where(F.size("failures") > 0), "rejected", f"{target}/rejected"))

@@ -87,9 +87,22 @@ def lasting_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "tillwise", name)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` once and return a frame that reads the stored copy."""
+#: Lets Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stage(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Materialise ``df`` once and return a frame that reads the stored copy.
+
+    The copy lies at ``path``, where nothing may exist yet, or in a fresh
+    folder of the checkpoint directory.
+    """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
+    path = path or scratch_path(spark, name)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -85,20 +85,25 @@ def average_daily_sales(sales: DataFrame, as_of=None, days: int = 7) -> DataFram
     )
 
 
-def weekly_sales(sales: DataFrame, by: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Orders, customers, items, revenue and distinct products per week with sales."""
-    keys = [*by, "week_date"]
-    return sales.groupBy(*keys).agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct("customer_id").alias("customers"),
-        F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("items"),
-        money_sum("total_value").alias("revenue"),
-        F.countDistinct("product_ex_id").alias("products"),
-    )
+def weekly_sales(sales: DataFrame, by: tuple[str, ...] | list[str] = (), figures: tuple[str, ...] = WEEK_MEASURES) -> DataFrame:
+    """Orders, customers, items, revenue and distinct products per week with sales, or only some of these ``figures``."""
+    how = {
+        "orders": F.countDistinct("order_id"),
+        "customers": F.countDistinct("customer_id"),
+        "items": F.coalesce(F.sum("qty"), F.lit(0)).cast("long"),
+        "revenue": money_sum("total_value"),
+        "products": F.countDistinct("product_ex_id"),
+    }
+    return sales.groupBy(*by, "week_date").agg(*[how[f].alias(f) for f in figures])
 
 
 def dense_weeks(
-    sales: DataFrame, as_of=None, keep: int = 52, by: tuple[str, ...] | list[str] = (), weekly: DataFrame | None = None
+    sales: DataFrame,
+    as_of=None,
+    keep: int = 52,
+    by: tuple[str, ...] | list[str] = (),
+    weekly: DataFrame | None = None,
+    figures: tuple[str, ...] = WEEK_MEASURES,
 ) -> DataFrame:
     """The latest ``keep`` complete weeks before ``T``, gap-free and zero-filled.
 
@@ -111,8 +116,8 @@ def dense_weeks(
     t = as_instant(as_of)
     last = latest_complete_week(t)
     first_allowed = last - timedelta(weeks=keep - 1)
-    weekly = weekly if weekly is not None else weekly_sales(sales, by)
-    keys, figures = list(by), ["orders", "customers", "items", "revenue", "products"]
+    weekly = weekly if weekly is not None else weekly_sales(sales, by, figures)
+    keys = list(by)
     lo, hi = lit_date(first_allowed), lit_date(last)
     shown = F.when(F.col("week_date").between(lo, hi), F.struct("week_date", F.struct(*figures)))
     series = weekly.groupBy(*keys).agg(

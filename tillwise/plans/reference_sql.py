@@ -1206,6 +1206,85 @@ LEFT JOIN typical USING (product_ex_id)
 LEFT JOIN products ON product_id = product_ex_id
 """
 
+SALES_RECONCILIATION_SQL = SALES_CTE + f"""
+, reasons AS (
+    SELECT *, CASE
+        WHEN customer_id IS NULL THEN 'NO_CUSTOMER'
+        WHEN customer_id NOT IN (SELECT user_id FROM users)
+            THEN CASE WHEN lower(trim(customer_id)) IN (SELECT lower(trim(user_id)) FROM users)
+                      THEN 'CUSTOMER_FORMAT' ELSE 'UNKNOWN_CUSTOMER' END
+        WHEN "timestamp" IS NULL THEN 'NO_TIME'
+        WHEN timezone('UTC', "timestamp") >= {T} THEN 'LATER'
+        WHEN coalesce(trim(status), '') = '' THEN 'NO_STATUS'
+        WHEN id IN (SELECT id FROM sales) THEN 'COUNTED'
+        WHEN upper(trim(status)) IN ('PAID', 'PARTIALLY_PAID', 'PARTIALLY_REFUNDED') THEN 'STATUS_FORMAT'
+        ELSE 'NOT_PAID' END AS reason
+    FROM current_lines
+)
+SELECT reason, count(id) AS lines, count(DISTINCT order_id) AS orders,
+       coalesce(sum(CAST(coalesce(line_value_including_tax, line_value_excluding_tax, 0) * coalesce(qty, 1)
+                         AS DECIMAL(38,2))), 0) AS value
+FROM unnest(['NO_CUSTOMER', 'CUSTOMER_FORMAT', 'UNKNOWN_CUSTOMER', 'NO_TIME', 'LATER', 'NO_STATUS', 'STATUS_FORMAT',
+             'NOT_PAID', 'COUNTED']) AS r(reason)
+LEFT JOIN reasons USING (reason)
+GROUP BY reason
+"""
+
+PRODUCT_RETURNS_SQL = SALES_CTE + f"""
+, ended AS (
+    SELECT product_ex_id, upper(status) = 'RETURNED' AS back,
+           CAST(coalesce(line_value_including_tax, line_value_excluding_tax, 0) * coalesce(qty, 1) AS DECIMAL(38,2)) AS v
+    FROM known_lines
+    WHERE timezone('UTC', "timestamp") < {T}
+      AND upper(status) IN ('RETURNED', 'PAID', 'PARTIALLY_PAID', 'PARTIALLY_REFUNDED')
+)
+SELECT e.product_ex_id, any_value(p.name) AS name, count(*) FILTER (NOT back) AS kept_lines,
+       count(*) FILTER (back) AS returned_lines, coalesce(sum(v) FILTER (NOT back), 0) AS kept_value,
+       coalesce(sum(v) FILTER (back), 0) AS returned_value, 100.0 * avg(CAST(back AS INT)) AS return_percent
+FROM ended e LEFT JOIN products p ON p.product_id = e.product_ex_id
+GROUP BY e.product_ex_id
+"""
+
+CHANNEL_SALES_SQL = FEED_CTE + f"""
+, fed AS (
+    SELECT * FROM checked
+    WHERE NOT (bad_id OR bad_ts OR bad_qty OR bad_excl OR bad_incl) AND id NOT IN (SELECT id FROM order_lines)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY feed_row DESC) = 1
+), shop AS (
+    SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC) = 1
+), both_channels AS (
+    SELECT 'SHOP' AS channel, order_id, customer_id, qty, timezone('UTC', "timestamp") AS ordered, status,
+           coalesce(line_value_including_tax, line_value_excluding_tax, 0) AS price FROM shop
+    UNION ALL
+    SELECT 'FEED', order_id, customer_id, qty_v, ts_v, status, coalesce(incl_v, excl_v, 0) FROM fed
+), sold AS (
+    SELECT *, CAST(date_trunc('week', ordered) AS DATE) AS week_date, CAST(price * coalesce(qty, 1) AS DECIMAL(38,2)) AS v
+    FROM both_channels
+    WHERE customer_id IN (SELECT user_id FROM users) AND ordered < {T}
+      AND upper(status) IN ('PAID', 'PARTIALLY_PAID', 'PARTIALLY_REFUNDED')
+)
+SELECT coalesce(channel, 'ALL') AS channel, week_date, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_id) AS customers, sum(v) AS revenue
+FROM sold GROUP BY GROUPING SETS ((channel, week_date), (week_date))
+"""
+
+CONFORM_BY_RULES_SQL = """
+WITH t AS (
+    SELECT DISTINCT ON (feed_row) feed_row, nullif(trim(order_id, ' ' || chr(9)), '') AS o,
+           nullif(trim(product_ex_id, ' ' || chr(9)), '') AS p, nullif(trim(qty, ' ' || chr(9)), '') AS q
+    FROM order_feed
+), f AS (
+    SELECT feed_row, CASE WHEN o IS NOT NULL OR p IS NOT NULL THEN concat_ws('_', o, p) END AS line_ref,
+           left(upper(o), 8) AS order_code,
+           CASE WHEN regexp_full_match(q, '-?[0-9]+') AND TRY_CAST(q AS BIGINT) BETWEEN 1 AND 3 THEN TRY_CAST(q AS BIGINT) END AS qty
+    FROM t
+)
+SELECT *, list_filter([CASE WHEN line_ref IS NULL THEN 'line_ref' END, CASE WHEN qty IS NULL THEN 'qty' END],
+                      lambda x: x IS NOT NULL) AS failures
+FROM f
+"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "land_order_lines": LAND_ORDER_LINES_SQL,
     "land_users": LAND_USERS_SQL,
@@ -1278,4 +1357,8 @@ REFERENCE_SQL: dict[str, str] = {
     "week_restatement": WEEK_RESTATEMENT_SQL,
     "repeat_interval": REPEAT_INTERVAL_SQL,
     "order_line_history": ORDER_LINE_HISTORY_SQL,
+    "sales_reconciliation": SALES_RECONCILIATION_SQL,
+    "product_returns": PRODUCT_RETURNS_SQL,
+    "channel_sales": CHANNEL_SALES_SQL,
+    "conform_by_rules": CONFORM_BY_RULES_SQL,
 }
