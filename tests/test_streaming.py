@@ -8,7 +8,7 @@ from comparison import rows_equal
 from pyspark.sql import functions as F
 from tillwise import jobs
 from tillwise.plans import customers, kpis
-from tillwise.plans.sales import sales_fact
+from tillwise.plans.sales import LINE_COLUMNS, sales_fact
 from tillwise.streaming import refresh
 from tillwise.streaming.history import LineHistory
 
@@ -167,6 +167,14 @@ def test_weekly_stream_applies_corrections_and_ignores_stale_versions(spark, scr
     assert after == {"2024-06-10": 12}
 
 
+def test_line_log_holds_what_sales_need(spark, small_dir, scratch):
+    """Addresses and contacts are neither shuffled nor kept for figures that do not show them."""
+    users, lines = jobs.table(spark, small_dir, "users"), jobs.table(spark, small_dir, "order_lines")
+    for job in (refresh.CustomerSpendRefresh(spark, os.path.join(scratch, "c"), users),):
+        job.handle(lines, 0)
+        assert set(spark.read.parquet(job.log_path).columns) == {*LINE_COLUMNS, "updated", "batch_id"}
+
+
 def test_report_refresh_appends_one_snapshot_per_batch(spark, small_dir, scratch):
     import json
 
