@@ -112,3 +112,18 @@ def test_repeat_interval_counts_a_guest_account_once(spark):
     products = spark.createDataFrame([("p", "Pan")], "product_id string, name string")
     got = {r.product_ex_id: tuple(r)[1:] for r in repeats.repeat_interval(spark.createDataFrame(rows, SALES), products).collect()}
     assert got == {"p": ("Pan", 3, 23, 1.0, 3.0), "q": (None, 0, 0, None, None)}
+
+
+def test_order_intervals_across_months(spark):
+    """Made-up orders over two years, some at one instant; no join of the orders with themselves is needed."""
+    rng = random.Random(7)
+    start, times = dt.datetime(2023, 1, 1, tzinfo=UTC), {}
+    for i in range(400):
+        times.setdefault(rng.choice("aaab") + rng.choice("pq"), []).append(rng.choice([rng.randrange(700), 90, 91, 400]))
+    rows = [(f"{k}{i}", f"{k}{i}", k[0], k[1], 1, start + dt.timedelta(days=d), None, None) for k, days in times.items() for i, d in enumerate(days)]
+    want = [(k[1], k[0], b - a) for k, days in times.items() for a, b in zip(sorted(days), sorted(days)[1:])]
+    found = repeats.order_intervals(spark.createDataFrame(rows, SALES))
+    got = [(r.product_ex_id, r.customer_id, r.micros // repeats.MICROS_A_DAY) for r in found.where("micros is not null").collect()]
+    assert sorted(got) == sorted(want)
+    assert found.count() == len(rows)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
