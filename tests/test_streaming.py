@@ -170,7 +170,7 @@ def test_weekly_stream_applies_corrections_and_ignores_stale_versions(spark, scr
 def test_line_log_holds_what_sales_need(spark, small_dir, scratch):
     """Addresses and contacts are neither shuffled nor kept for figures that do not show them."""
     users, lines = jobs.table(spark, small_dir, "users"), jobs.table(spark, small_dir, "order_lines")
-    for job in (refresh.CustomerSpendRefresh(spark, os.path.join(scratch, "c"), users),):
+    for job in (refresh.WeeklySalesRefresh(spark, os.path.join(scratch, "w"), users), refresh.CustomerSpendRefresh(spark, os.path.join(scratch, "c"), users)):
         job.handle(lines, 0)
         assert set(spark.read.parquet(job.log_path).columns) == {*LINE_COLUMNS, "updated", "batch_id"}
 
