@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tillwise import jobs
+from tillwise.plans import customers
 
 
 def _plan(df) -> str:
@@ -36,6 +39,15 @@ def test_dense_weeks_reads_the_order_log_once(spark, small_dir):
     assert sum("FileScan parquet" in line and "order_lines" in line for line in plan.splitlines()) == 1
 
 
+def test_customer_facts_group_orders_once(spark, small_dir):
+    """The loyalty flag equals that of the counts by quarter, without grouping all orders again."""
+    sales = jobs.sales(spark, small_dir)
+    facts = customers.customer_facts(sales)
+    counts = customers.customer_loyalty(sales, customers.customer_tenure(sales))
+    assert sorted(facts.select("customer_id", "loyal").collect()) == sorted(counts.select("customer_id", "loyal").collect())
+    assert not re.search(r"Aggregate \[customer_id#\d+, order_id#", facts._jdf.queryExecution().optimizedPlan().toString())
+
+
 @pytest.mark.parametrize("name", ["value_segments", "product_ranking", "repeat_purchases", "segment_history"])
 def test_results_do_not_depend_on_partitioning(spark, odd_dir, name):
     def run(partitions: str, merge: str):
