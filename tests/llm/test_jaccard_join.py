@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillwise.llm import jaccard_join
@@ -95,3 +96,21 @@ def test_empty_partitions_are_no_signatures():
         own = {int(x) for _, _, s in signatures(np.unique(rng.integers(0, 1 << 64, n, np.uint64)), 80) for x in s}
         assert seen.isdisjoint(own)
         seen |= own
+
+
+def test_signatures_are_few():
+    """They are sorted and shuffled, so there must be fewer of them than n-grams."""
+    rng = np.random.default_rng(2)
+    for n in (50, 330, 2000, 13000):
+        grams = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+        assert sum(len(s) for _, _, s in signatures(grams, 80)) < 0.7 * n
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 100])
+def test_shared_signatures_across_batches(size):
+    """Copies of one node share nothing; a signature's nodes meet wherever a batch ends."""
+    rows = [(1, 5), (1, 5), (2, 4), (2, 4), (2, 6), (2, 7), (2, 7), (3, 8), (4, 1), (4, 9)]
+    sig, node = (pa.array(c, pa.int64()) for c in zip(*rows))
+    table = pa.table({"sig": sig, "node": node, "rule": pa.array([128] * len(rows)), "doc": pa.nulls(len(rows), pa.int64())})
+    got = [tuple(r.values()) for b in jaccard_join._shared(iter(table.to_batches(size))) for r in b.to_pylist()]
+    assert got == [(4, 128, 4), (6, 128, 4), (7, 128, 4), (1, 128, 1), (9, 128, 1)]

@@ -1,19 +1,19 @@
 """Which documents share most of their word n-grams, exactly and for all pairs.
 
 Two documents link when the Jaccard similarity of their sets of word n-grams
-reaches a threshold.  Candidates come from partition signatures.  Sets are put
-into bands of similar size.  Within a band, linked sets differ in at most ``k``
-n-grams.  N-grams are dealt by hash over more than ``k / 2`` partitions, so
-linked sets differ in at most one n-gram in some of them.  Each of these is cut
-into three parts, of which two at least agree there.  All subsets of two parts
-are enumerated, and a hash of each subset's n-grams is a signature, so linked
-sets share one.  Documents that share too few signatures with others to link
-are left out, and the rest form candidate groups.
-
-Groups are then split by their rarest n-grams, since chance ties many texts to
-each other where they share a passage.  Inside a group every pair is compared
-exactly, in blocks of bounded size.  Blocks are written once to the checkpoint
-folder, as sets of hashes, and the tasks that compare two of them read them there.
+reaches a threshold.  With all n-grams in one order, linked sets have some of
+their first ones in common: if ``m`` is the most that one of them can lack, they
+share ``k`` of the first ``m + k``.  So these are a set's signatures, and a
+document that shares fewer than ``k`` with all others together links with none.
+
+This is done twice.  First n-grams are in the order of their hashes, which takes
+one look at each text and leaves out most documents.  For the rest the rarest
+n-grams come first, so a passage that many texts share ties none together, and
+those that still share enough form candidate groups.
+
+Inside a group every pair is compared exactly, in blocks of bounded size.
+Blocks are written once to the checkpoint folder, as sets of hashes, and the
+tasks that compare two of them read them there.
 
 Equal sets are one node of the graph throughout, known by a 64-bit hash, so
 any number of copies costs one comparison.
@@ -21,7 +21,6 @@ any number of copies costs one comparison.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,9 +38,10 @@ from .components import components
 from .warc import open_folder
 from .wordhash import WordHasher, chunks, mix, string_bytes
 
-BAND_RATIO = 1.5
-#: Parts of a partition; each subset that lacks one of them is a signature.
-PARTS = 3
+#: Sets share signatures only with sets of similar size; the greatest of a band has so many times the n-grams of the least.
+BAND_RATIO = 4
+#: Signatures to share are about one in so many of the n-grams that linked sets share.
+SHARE = 8
 #: Most n-grams and most documents in one block of a candidate group.
 BLOCK_GRAMS, BLOCK_DOCS = 1 << 18, 512
 #: Counters for the frequency of n-grams, 8 bytes each.
@@ -50,22 +50,12 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache
-def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Least set size, number of partitions, and partitions where linked sets differ in one n-gram at most, by band.
-
-    Sets of up to ``r`` n-grams with ``percent`` similarity differ in at most
-    ``(100 - percent) * 2r / (100 + percent)``.  The partitions beyond half of that
-    are there so that those with an empty subset, which many sets have, need not count.
-    """
-    rows, least = [], 1
-    while least < 1 << 40:
-        above = max(int(least * BAND_RATIO), least * 100 // percent) + 1
-        half = (100 - percent) * 2 * (above - 1) // (100 + percent) // 2
-        empty = (half + 1) * PARTS * math.exp(-least * (PARTS - 1) / PARTS / (half + 1))
-        spare = 1 + math.ceil(1.3 * empty + 2.5 * math.sqrt(empty))
-        rows.append((least, half + spare, spare))
-        least = above
-    return tuple(np.array(x) for x in zip(*rows, strict=True))
+def size_bands(percent: int) -> np.ndarray:
+    """Least set size of each band.  Linked sets lie in one band or in two that adjoin."""
+    least = [1]
+    while least[-1] < 1 << 40:
+        least.append(max(least[-1] * BAND_RATIO, least[-1] * 100 // percent + 1))
+    return np.array(least)
 
 
 def gram_sets(texts: pa.Array, hasher: WordHasher, words: int) -> Iterator[np.ndarray]:
@@ -100,64 +90,64 @@ def set_key(grams: np.ndarray) -> int:
 def signatures(grams: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """Band, number of signatures that a linked set must share, and the signatures.
 
-    A set takes part in its own band and, if large enough to link with a
-    larger set there, in the next.  Empty subsets give no signature.  A set
-    with so many of them that it may agree with another on nothing else also has
-    its least n-grams as signatures: as many as a linked set can lack, and one.
-    Two such sets that link share one of these.
+    ``grams`` are in an order that all sets have in common.  A set takes part in
+    its own band and, if large enough to link with a larger set there, in the next.
     """
-    least, partitions, agree = size_bands(percent)
-    own = int(np.searchsorted(least, len(grams), side="right")) - 1
+    size = len(grams)
+    least = size_bands(percent)
+    own = int(np.searchsorted(least, size, side="right")) - 1
+    first = grams[: size * (100 - percent) // 100 + 1 + size * percent // (100 * SHARE)]
+    # The smallest set that links with this one has the fewest signatures to share.
+    need = 1 + -(-size * percent // 100) * percent // (100 * SHARE)
     for band in (own, own + 1):
-        n, need = int(partitions[band]), int(agree[band])
-        if band > own and 100 * len(grams) < percent * least[band]:
-            continue
-        part = ((grams >> np.uint64(32)) * np.uint64(n * PARTS) >> np.uint64(32)).astype(np.int64)
-        held = np.bincount(part, minlength=n * PARTS).reshape(n, PARTS)
-        total = np.zeros(n * PARTS, np.uint64)
-        np.add.at(total, part, mix(grams))
-        total = total.reshape(n, PARTS)
-        # Every subset is a partition without one of its parts.
-        some = held.sum(axis=1, keepdims=True) > held
-        subset = (total.sum(axis=1, keepdims=True, dtype=np.uint64) - total).ravel()
-        out = mix(subset + np.arange(n * PARTS, dtype=np.uint64) * _STEP + np.uint64(band))[some.ravel()]
-        need -= int((~some).any(axis=1).sum())
-        if need < 1:
-            first = grams[: len(grams) * (100 - percent) // 100 + 1]
-            out, need = np.append(out, mix(first * np.uint64(2 * band + 3))), 1
-        yield band, need, out.view(np.int64)
+        if band == own or 100 * size >= percent * least[band]:
+            yield band, need, mix(first * np.uint64(2 * band + 3)).view(np.int64)
+
+
+_SIGNATURES = "sig long, node long, rule long, doc long"
+_SHARED = "node long, rule long, other long"
+
+
+def _rules(sets: list[tuple[int, np.ndarray]], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signature, node, and needed number and band as one number, for each signature of the sets."""
+    sig, node, rule = [np.zeros(0, np.int64)], [], []
+    for key, grams in sets:
+        for band, need, found in signatures(grams, percent):
+            sig.append(found)
+            node.append(key)
+            rule.append(need * 128 + band)
+    times = [len(found) for found in sig[1:]]
+    return np.concatenate(sig), np.repeat(np.array(node, np.int64), times), np.repeat(np.array(rule, np.int64), times)
 
 
 def _signature_rows(words: int, percent: int):
-    """Per document a row with its set's key and size, and for each new set its signatures."""
+    """Per document a row with its set's key and, as ``-1 - rule``, size; for each new set its signatures."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
+        seen: set[int] = set()
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
-            seen: set[int] = set()
             sets = gram_sets(texts, hasher, words)
             for start in range(0, len(ids), 512):
-                keys, sizes, sig, node, rule = [], [], [], [], []
+                keys, sizes, new = [], [], []
                 for _, grams in zip(range(min(512, len(ids) - start)), sets):
                     key = set_key(grams)
                     keys.append(key)
                     sizes.append(len(grams))
                     if len(grams) and key not in seen:
                         seen.add(key)
-                        for band, need, found in signatures(grams, percent):
-                            sig.append(found)
-                            node.append(np.full(len(found), key))
-                            rule.append(np.full(len(found), need * 128 + band))
-                n, docs = sum(map(len, sig)), len(keys)
-                none = np.zeros(n, np.int64)
+                        new.append((key, grams))
+                sig, node, rule = _rules(new, percent)
+                keys = np.array(keys, np.int64)
+                # Copies have one key, so their rows are dealt out by place as well.
+                place = mix(keys.view(np.uint64) + np.arange(start, start + len(keys), dtype=np.uint64)).view(np.int64)
                 yield pa.record_batch(
                     {
-                        "sig": np.concatenate([np.array(keys, np.int64), *sig]),
-                        "node": np.concatenate([np.array(keys, np.int64), *node]),
-                        "rule": np.concatenate([np.full(docs, -1), *rule]),
-                        "size": np.concatenate([np.array(sizes, np.int64), none]),
-                        "doc": pa.concat_arrays([ids.slice(start, docs).cast(pa.int64()), pa.nulls(n, pa.int64())]),
+                        "sig": np.concatenate([place, sig]),
+                        "node": np.concatenate([keys, node]),
+                        "rule": np.concatenate([-1 - np.array(sizes, np.int64), rule]),
+                        "doc": pa.concat_arrays([ids.slice(start, len(keys)).cast(pa.int64()), pa.nulls(len(sig), pa.int64())]),
                     }
                 )
 
@@ -165,21 +155,43 @@ def _signature_rows(words: int, percent: int):
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by ``sig``: the document rows, and signatures that occur more than once."""
-    held, equal = None, False
+    """Of rows sorted by ``sig`` and ``node``: the document rows, and each signature that several nodes have.
+
+    ``other`` is the document's id, or the least node with the signature.
+    """
+    # The last row is held back until the next shows whether another node has its signature.
+    held, least, tied = np.zeros((3, 0), np.int64), 0, False
     for batch in batches:
-        if not len(batch):
+        is_doc = batch.column(2).to_numpy() < 0
+        if is_doc.any():
+            docs = batch.filter(pa.array(is_doc))
+            yield pa.record_batch([docs.column(1), docs.column(2), docs.column(3)], names=["node", "rule", "other"])
+        rows = np.stack([batch.column(i).to_numpy()[~is_doc] for i in range(3)])
+        rows = np.concatenate([held, rows], axis=1)
+        if not rows.shape[1]:
             continue
-        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        sig = rows["sig"].to_numpy()
-        same = np.zeros(len(sig) + 1, bool)
-        same[0], same[1:-1] = equal, sig[1:] == sig[:-1]
-        keep = same[:-1] | same[1:] | (rows["rule"].to_numpy() < 0)
-        equal = bool(same[-2])
-        held = rows.slice(len(sig) - 1).to_batches()[0]
-        yield from rows.slice(0, len(sig) - 1).filter(pa.array(keep[:-1])).to_batches()
-    if held is not None and (equal or held.column("rule")[0].as_py() < 0):
-        yield held
+        # Copies of a text in several tasks bring its signatures more than once.
+        rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
+        sig, node, rule = rows
+        same = np.append(False, sig[1:] == sig[:-1])
+        start = np.maximum.accumulate(np.where(same, 0, np.arange(len(sig))))
+        other = node[start]
+        if held.shape[1]:
+            other[start == 0], same[0] = least, tied
+        keep = np.flatnonzero(same[:-1] | (sig[1:] == sig[:-1]))
+        yield pa.record_batch({"node": node[keep], "rule": rule[keep], "other": other[keep]})
+        held, least, tied = rows[:, -1:], other[-1], bool(same[-1])
+    if tied:
+        yield pa.record_batch({"node": held[1], "rule": held[2], "other": np.array([least])})
+
+
+def _shared_signatures(rows: DataFrame) -> DataFrame:
+    return rows.repartition("sig").sortWithinPartitions("sig", "node").mapInArrow(_shared, _SHARED)
+
+
+def _enough(shared: DataFrame) -> DataFrame:
+    """``node`` and ``rule`` where a node shares as many signatures as a linked one must."""
+    return shared.groupBy("node", "rule").agg(F.count("*").alias("n")).where("n >= floor(rule / 128)").select("node", "rule")
 
 
 def _linked(sets: list[np.ndarray], percent: int, apart: int = 0) -> np.ndarray:
@@ -224,15 +236,15 @@ def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            nodes, sets = batch.column(1).to_pylist(), gram_sets(batch.column(3), hasher, words)
+            nodes, sets = batch.column(0).to_pylist(), gram_sets(batch.column(2), hasher, words)
             for start in range(0, len(nodes), 512):
                 found = list(zip(range(start, min(start + 512, len(nodes))), sets))
                 # Rows that share an id bring texts of other nodes along.
                 found = [(i, grams.tobytes()) for i, grams in found if set_key(grams) == nodes[i]]
                 if found:
                     at, grams = zip(*found)
-                    rows = batch.select([0, 1, 2]).take(pa.array(at))
-                    yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(grams, pa.binary())], names=["component", "node", "copies", "grams"])
+                    rows = batch.select([0, 1]).take(pa.array(at))
+                    yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(grams, pa.binary())], names=["node", "copies", "grams"])
 
     return run
 
@@ -247,31 +259,25 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest(often: Broadcast, percent: int):
-    """The rarest n-grams of each set: as many as a linked set can lack, and one."""
+    """The signatures of each set with its rarest n-grams first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare = []
-            for data in batch.column(2):
-                grams = np.frombuffer(data.as_buffer(), np.uint64)
-                order = np.argsort(often.value[(grams % np.uint64(SLOTS)).astype(np.int64)], kind="stable")
-                rare.append(grams[order[: len(grams) * (100 - percent) // 100 + 1]].view(np.int64))
-            if rare:
-                row = pa.array(np.repeat(np.arange(len(rare)), [len(r) for r in rare]))
-                yield pa.record_batch(
-                    {"component": batch.column(0).take(row), "node": batch.column(1).take(row), "gram": np.concatenate(rare)}
-                )
+            for start in range(0, len(batch), 512):
+                sets = []
+                for key, data in zip(batch.column(0).slice(start, 512).to_pylist(), batch.column(1).slice(start, 512)):
+                    grams = np.frombuffer(data.as_buffer(), np.uint64)
+                    order = np.argsort(often.value[(grams % np.uint64(SLOTS)).astype(np.int64)], kind="stable")
+                    sets.append((key, grams[order]))
+                sig, node, rule = _rules(sets, percent)
+                yield pa.record_batch({"sig": sig, "node": node, "rule": rule, "doc": pa.nulls(len(sig), pa.int64())})
 
     return run
 
 
-def _split_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of smaller candidate groups, between which no sets link.
+def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of candidate groups, between which no sets link.
 
-    Signatures also match by chance where many texts share a passage, which
-    ties them to one large group.  With all n-grams in one order, linked sets
-    share one of their first: as many as one of them can lack, and one.  Rare ones
-    come first here, so a passage that many texts share ties none together.
     Frequencies are counts of hash slots, an array of fixed size; they only
     decide the order, so clashes cost time but lose no link.
     """
@@ -279,10 +285,9 @@ def _split_groups(sets: DataFrame, percent: int) -> DataFrame:
     often = np.zeros(SLOTS, np.int64)
     often[slots["slot"].to_numpy()] = slots["n"].to_numpy()
     often = sets.sparkSession.sparkContext.broadcast(often)
-    rare = sets.select("component", "node", "grams").mapInArrow(_rarest(often, percent), "component long, node long, gram long")
-    rare = stage(rare, "rare")
-    hubs = rare.groupBy("component", "gram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    return components(rare.join(hubs, ["component", "gram"]).select("node", "hub"))
+    rare = sets.select("node", "grams").mapInArrow(_rarest(often, percent), _SIGNATURES)
+    shared = stage(_shared_signatures(rare), "rare")
+    return components(shared.join(_enough(shared), ["node", "rule"]).select("node", "other"))
 
 
 _BLOCKS = "component long, block int, file string, offset long, length long"
@@ -387,11 +392,10 @@ def jaccard_components(
     table gives no rows.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    rows = docs.mapInArrow(_signature_rows(words, percent), "sig long, node long, rule long, size long, doc long")
-    rows = rows.repartition("sig").sortWithinPartitions("sig")
-    rows = stage(rows.mapInArrow(_shared, rows.schema), "signatures")
+    rows = _shared_signatures(docs.mapInArrow(_signature_rows(words, percent), _SIGNATURES))
+    rows = stage(rows.select("node", "rule", F.when(F.col("rule") < 0, F.col("other")).alias("doc")), "signatures")
 
-    members = rows.where("rule < 0").select("doc", "node", "size")
+    members = rows.where("rule < 0").select("doc", "node", (-1 - F.col("rule")).alias("size"))
     classes = members.where("size > 0").groupBy("node").agg(
         F.min("doc").alias("least"), F.first("size").alias("size"), F.count("*").alias("copies")
     )
@@ -416,21 +420,16 @@ def jaccard_components(
 
 def _links(docs: DataFrame, shared: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of linked nodes that connect every component, with each node's links."""
-    shared = shared.select("sig", "node", "rule").distinct()
-    enough = shared.groupBy("node", "rule").agg(F.count("*").alias("n")).where("n >= floor(rule / 128)")
-    shared = stage(shared.join(enough.select("node", "rule"), ["node", "rule"]).select("sig", "node"), "shared")
-    hubs = shared.groupBy("sig").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    groups = components(shared.join(hubs.select("sig", "hub"), "sig").select("node", "hub")).join(classes, "node")
-    texts = docs.join(groups.withColumnRenamed("least", "id"), F.col("doc").eqNullSafe(F.col("id")))
-    texts = texts.select("component", "node", "copies", "text")
-    sets = stage(texts.mapInArrow(_sets(words), "component long, node long, copies long, grams binary"), "sets")
-
-    groups = _split_groups(sets, percent).join(classes.select("node", "size"), "node")
+    near = _enough(shared).select("node").distinct().join(classes, "node").select("node", "copies", F.col("least").alias("id"))
+    texts = docs.join(near, F.col("doc").eqNullSafe(F.col("id"))).select("node", "copies", "text")
+    sets = stage(texts.mapInArrow(_sets(words), "node long, copies long, grams binary"), "sets")
+
+    groups = _candidate_groups(sets, percent).join(classes.select("node", "size"), "node")
     blocks = groups.groupBy("component").agg(
         F.ceil(F.greatest(F.sum("size") / BLOCK_GRAMS, F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks")
     )
     groups = groups.join(blocks, "component").select("component", F.pmod(F.hash("node"), "blocks").alias("block"), "node")
-    sets = groups.join(sets.drop("component"), "node").select("component", "block", "node", "copies", "grams")
+    sets = groups.join(sets, "node").select("component", "block", "node", "copies", "grams")
     sets = sets.repartition("component", "block").sortWithinPartitions("component", "block")
     folder = scratch_path(docs.sparkSession, "blocks")
     store, path = open_folder(folder)
