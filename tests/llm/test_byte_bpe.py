@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from tillwise.llm.byte_bpe import CorpusEncoder, MergeReplay, decode, encode
+from tillwise.llm.byte_bpe import SHORT, CorpusEncoder, MergeReplay, decode, encode
 
 FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 
@@ -42,11 +42,20 @@ def test_long_words(encoder):
     assert wrong(encoder, ["ab" * 50_000, "a" * 30_001, " " * 30_000 + "x"]) == []
 
 
+def test_short_words_are_merged_side_by_side(encoder, monkeypatch):
+    """Many short words at once, of all lengths up to the limit, need no replay of their own and equal the library's."""
+    monkeypatch.setattr(encoder.replay, "_replay", None)
+    chance = random.Random(5)
+    words = ["".join(chance.choices("etaoinshr", k=1 + i % SHORT)) for i in range(3000)]
+    assert wrong(encoder, words) == []
+
+
 def test_a_merge_that_makes_an_earlier_one_possible():
     """Made-up ranks in which joining "ab" lets "abcd" form before the next "ab" of the word."""
     ranks = {bytes([b]): b for b in range(256)} | {b"cd": 256, b"abcd": 257, b"ab": 258, b"abcdab": 259}
     assert np.frombuffer(MergeReplay(ranks).encode([b"abcdab"])[0], "<u4").tolist() == [259]
     assert np.frombuffer(MergeReplay(ranks).encode([b"abab"])[0], "<u4").tolist() == [258, 258]
+    assert np.frombuffer(MergeReplay(ranks).encode([b"abcdab" * SHORT])[0], "<u4").tolist() == [259] * SHORT
 
 
 def test_round_trip_over_a_table(documents):

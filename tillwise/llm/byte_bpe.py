@@ -1,10 +1,14 @@
 """Byte-level byte-pair encoding by replaying merges over a whole part of the corpus.
 
-A task gathers the words of many documents, each distinct one once, and lays
-their bytes out in one row.  An index lists, for every pair of neighbouring
-tokens, the places where it stands in any word.  The merges are then replayed in
-rank order, each at all its places at once; a merge touches only the pairs beside
-it, and moves those in the index.
+A task gathers the words of many documents, each distinct one once.  Nearly all
+are short, and are merged side by side: words of as many tokens lie in one table,
+and each takes its first merge by rank in the same step, which leaves it one token
+shorter.
+
+The bytes of long words are laid out in one row.  An index lists, for every pair of
+neighbouring tokens, the places where it stands in any word.  The merges are then
+replayed in rank order, each at all its places at once; a merge touches only the
+pairs beside it, and moves those in the index.
 
 Works with rank files in the form that the ``tiktoken`` library reads: one
 base64 token and its rank per line.
@@ -28,6 +32,8 @@ from pyspark.sql import functions as F
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text that share one replay, and of remembered words, at most (a single longer text is taken whole).
 REPLAYED, REMEMBERED = 1 << 22, 1 << 25
+#: Bytes of a word up to which it is merged side by side with others; the work for a word grows with their square.
+SHORT = 64
 ROWS_OUT = 256
 
 
@@ -48,9 +54,61 @@ class MergeReplay:
         self.tokens[-1] = bytes(max(map(len, ranks)))
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.first_pairs = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)], np.int64)
+        # Every two tokens that make a third, as one number, and the rank of that one; the last entry is above all numbers.
+        halves = [
+            (ranks[token[:i]] * len(self.tokens) + ranks[token[i:]], rank)
+            for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
+        ]
+        self.halves, self.wholes = np.array([*sorted(halves), (len(self.tokens) ** 2, -1)], np.int64).T.copy()
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as little-endian unsigned 32-bit integers; words must not be empty."""
+        short = iter(self._encode_short([w for w in words if len(w) <= SHORT]))
+        long = iter(self._encode_long([w for w in words if len(w) > SHORT]))
+        return [next(short if len(w) <= SHORT else long) for w in words]
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each two tokens' merge, or -1."""
+        both = left.astype(np.int64) * len(self.tokens) + right
+        at = np.searchsorted(self.halves, both)
+        return np.where(self.halves[at] == both, self.wholes[at], -1)
+
+    def _encode_short(self, words: list[bytes]) -> list[bytes]:
+        out = [b""] * len(words)
+        by_length: dict[int, list[int]] = {}
+        for i, w in enumerate(words):
+            by_length.setdefault(len(w), []).append(i)
+        width = max(by_length, default=0)
+        # A row for each word: its tokens, then the end of the word.  As unsigned numbers, pairs of rank -1 come last.
+        number, ids, pairs = np.zeros(0, np.int64), np.zeros((0, width + 1), np.uint32), np.zeros((0, width + 1), np.uint32)
+        never = np.uint32(0xFFFFFFFF)
+        while width:
+            new = by_length.get(width, [])
+            text = np.frombuffer(b"".join([words[i] for i in new]), np.uint8).reshape(-1, width).astype(np.int64)
+            new_ids, new_pairs = np.full((2, len(new), width + 1), never)
+            new_ids[:, :-1], new_ids[:, -1] = self.byte_ids[text], len(self.tokens) - 1
+            new_pairs[:, :-2] = self.first_pairs[text[:, :-1] * 256 + text[:, 1:]].astype(np.uint32)
+            number, ids, pairs = np.append(number, np.array(new, np.int64)), np.concatenate([ids, new_ids]), np.concatenate([pairs, new_pairs])
+
+            here = pairs.argmin(axis=1)
+            merged = pairs[np.arange(len(here)), here]
+            left = merged != never
+            packed = ids[~left, :-1].astype("<u4").tobytes()
+            for nth, i in enumerate(number[~left].tolist()):
+                out[i] = packed[nth * width * 4 : (nth + 1) * width * 4]
+
+            number, here, merged = number[left], here[left], merged[left]
+            stays = np.arange(width + 1) != here[:, None] + 1
+            ids, pairs = ids[left][stays].reshape(-1, width), pairs[left][stays].reshape(-1, width)
+            row = np.arange(len(here))
+            ids[row, here] = merged
+            # Before the first token comes column -1, the end of the word, which joins with nothing.
+            pairs[row, here] = self._joined(merged, ids[row, here + 1]).astype(np.uint32)
+            pairs[row, here - 1] = self._joined(ids[row, here - 1], merged).astype(np.uint32)
+            width -= 1
+        return out
+
+    def _encode_long(self, words: list[bytes]) -> list[bytes]:
         if not words:
             return []
         row = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
@@ -148,21 +206,27 @@ class CorpusEncoder:
 
     def _learn(self, runs: Iterable[str]) -> None:
         """Finds the ids of runs of words that are not yet known."""
+        alone: list[str] = []
         split: dict[str, list[str]] = {}
         for run in runs:
             if not run.isascii() and self.unassigned.search(run):
                 # Only the library can say what a character is that Python's tables don't know yet.
                 self.run_ids[run] = np.array(self.library.encode_ordinary(run), "<u4").tobytes()
             else:
-                split[run] = self.words.findall(run)
+                words = self.words.findall(run)
+                if words == [run]:
+                    alone.append(run)
+                else:
+                    split[run] = words
             self.remembered += len(run)
-        new = list(set().union(*split.values()).difference(self.word_ids))
+        new = list(set(alone).union(*split.values()).difference(self.word_ids))
         encoded = [w.encode() for w in new]
-        self.word_ids.update((w, np.array([self.ranks[b]], "<u4").tobytes()) for w, b in zip(new, encoded) if b in self.ranks)
+        self.word_ids.update((w, self.ranks[b].to_bytes(4, "little")) for w, b in zip(new, encoded) if b in self.ranks)
         rest = [(w, b) for w, b in zip(new, encoded) if b not in self.ranks]
         self.word_ids.update(zip([w for w, _ in rest], self.replay.encode([b for _, b in rest])))
         self.remembered += sum(map(len, new))
         ids = self.word_ids.__getitem__
+        self.run_ids.update(zip(alone, map(ids, alone)))
         for run, words in split.items():
             self.run_ids[run] = b"".join(map(ids, words))
 
