@@ -6,14 +6,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillwise.llm.language import detect_language, learn_profiles
 from tillwise.llm.mixing import mix_sources
 from tillwise.llm.quality_rules import judge_quality
-from tillwise.llm.toxicity import NEIGHBOURS, learn_examples, score_toxicity
+from tillwise.llm.toxicity import NEIGHBOURS, learn_examples, score_toxicity, term_counts
 from tillwise.llm.vector_search import SortedLists, nearest_vectors
+from tillwise.llm.wordhash import WordHasher
 
 COMMON = "the of and to in is that it was for on are as with his they at be this have from".split()
 
@@ -25,6 +27,22 @@ def made_up(rng, insults=0):
     return " ".join(words)
 
 
+def test_terms_are_counted_in_small_parts():
+    """However many texts arrive at once, little of them is hashed at a time, and each text's terms stay its own."""
+    sizes = []
+
+    class Watched(WordHasher):
+        def words(self, data, *others):
+            sizes.append(len(data))
+            return super().words(data, *others)
+
+    texts = [f"Word{i} another {i} " * 500 for i in range(300)]
+    together = list(term_counts(pa.array(texts), Watched()))
+    assert max(sizes) <= 1 << 18 < sum(sizes)
+    alone = [next(term_counts(pa.array([t]), WordHasher())) for t in texts]
+    assert all((a == b).all() for x, y in zip(together, alone, strict=True) for a, b in zip(x, y, strict=True))
+
+
 def test_toxicity(spark, documents):
     rng = random.Random(1)
     rows = [(i, made_up(rng, 4 if i % 8 == 0 else 0)) for i in range(400)]

@@ -28,6 +28,8 @@ from .wordhash import WordHasher, chunks, string_bytes
 STEMS = (4, 5, 6, 7)
 MOST_TERMS = 4096
 NEIGHBOURS, BLOCK = 15, 512
+#: Bytes of text whose terms a task holds at once (a single longer text is taken whole), and rows that it returns at once.
+TEXT_BYTES, ROWS_OUT = 1 << 18, 256
 
 #: ASCII characters other than letters and digits end a word.
 _BREAKS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
@@ -36,12 +38,12 @@ _SAME = np.arange(256, dtype=np.uint8)
 
 def term_counts(texts: pa.Array, hasher: WordHasher, known: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct terms and their counts for each text; with ``known`` (sorted), only those."""
-    texts = pc.utf8_lower(texts.cast(pa.large_string()))
+    texts = texts.cast(pa.large_string())
     if known is not None:
         maybe = np.zeros(1 << 20, bool)
         maybe[known >> np.uint64(44)] = True
-    for start, stop in chunks(texts):
-        word, text, *stems = hasher.words(*string_bytes(texts.slice(start, stop - start)), STEMS)
+    for start, stop in chunks(texts, TEXT_BYTES):
+        word, text, *stems = hasher.words(*string_bytes(pc.utf8_lower(texts.slice(start, stop - start))), STEMS)
         terms, owner = [], []
         for column in (word, *stems):
             keep = column > 0 if known is None else maybe[column >> np.uint64(44)]
@@ -194,16 +196,19 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, text_column: str =
     the rate of label 1 among examples without them.
     """
 
+    kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("cosine", pa.float64())]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_column))
-            found = [index.judge(*x) for x in term_counts(texts, hasher, index.terms)]
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("cosine", pa.float64())]))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], kind)],
-                names=[*batch.schema.names, "toxicity", "evidence"],
-            )
+            for start in range(0, len(batch), ROWS_OUT):
+                part = batch.slice(start, ROWS_OUT)
+                texts = part.column(part.schema.get_field_index(text_column))
+                found = [index.judge(*x) for x in term_counts(texts, hasher, index.terms)]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], kind)],
+                    names=[*part.schema.names, "toxicity", "evidence"],
+                )
 
     rows = documents.drop("toxicity", "evidence")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)

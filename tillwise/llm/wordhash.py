@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 5
 _UNBASE = pow(_BASE, -1, 1 << 64)
 _CHAR = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
