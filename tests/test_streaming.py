@@ -7,10 +7,11 @@ import os
 from comparison import rows_equal
 from pyspark.sql import functions as F
 from tillwise import jobs
+from tillwise.operators.assembly import laid_out
 from tillwise.plans import customers, kpis
 from tillwise.plans.sales import LINE_COLUMNS, sales_fact
 from tillwise.streaming import refresh
-from tillwise.streaming.history import LineHistory
+from tillwise.streaming.history import LineHistory, with_ends
 
 
 def _split(spark, small_dir, folder, parts=4):
@@ -77,6 +78,19 @@ def test_a_small_batch_leaves_other_buckets_alone(spark, small_dir, scratch):
     assert history.current().where("status = 'RETURNED'").join(one, "id", "left_semi").count() == 1
 
 
+def test_versions_are_told_apart_without_shuffling_whole_lines(spark, small_dir, scratch):
+    lines = jobs.table(spark, small_dir, "order_lines")
+    with laid_out(lines.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(3)).cast("int")), "bucket", 12, scratch) as known:
+        ended = with_ends(known)
+        assert "Exchange" not in ended._jdf.queryExecution().executedPlan().toString()
+        assert ended.count() == lines.select("id", "updated").distinct().count()
+        assert ended.where("is_current").count() == lines.select("id").distinct().count()
+    assert os.listdir(scratch) == []
+    LineHistory(spark, scratch).merge(lines, 0)
+    assert sorted(os.listdir(scratch)) == ["data", "list"]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("laid_out")]
+
+
 def test_history_of_versions_that_arrive_late_and_after_a_failure(spark, scratch):
     """Made-up versions of two lines, the middle one of the first arriving last."""
     from datetime import datetime, timezone
